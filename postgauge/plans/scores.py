@@ -218,3 +218,65 @@ def party_summary(ranked: DataFrame, meta: DataFrame) -> DataFrame:
 
 def party_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return party_summary(ranked_authors(spark, data_dir), read_table(spark, data_dir, "author_meta"))
+
+
+# --- clusters of authors ---------------------------------------------------------------------
+
+CLUSTER_FEATURES = ["scaled_non_irony", "scaled_not_hate", "scaled_not_offensive"]
+CLUSTER_SEED = 42
+
+
+def cluster_features(features: DataFrame, k: int = 4, seed: int = CLUSTER_SEED) -> DataFrame:
+    """The feature table with a ``cluster`` column (NULL for rows missing a feature)."""
+    from postgauge.operators.clustering import assign_clusters, fit_kmeans
+
+    centers = fit_kmeans(features, CLUSTER_FEATURES, k, seed)
+    return assign_clusters(features, CLUSTER_FEATURES, centers)
+
+
+def cluster_job(features_path: str, spark: SparkSession, k: int = 4, seed: int = CLUSTER_SEED) -> DataFrame:
+    """Cluster the stored feature table and write the cluster column back into it. The
+    result is checkpointed first so the table it was read from can be replaced."""
+    features = spark.read.parquet(features_path)
+    clustered = cluster_features(features, k, seed).checkpoint(eager=True)
+    clustered.write.mode("overwrite").parquet(features_path)
+    return spark.read.parquet(features_path)
+
+
+def clustered_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    out = run_folder(spark, "clusters")
+    leaderboard_job(ranked_authors(spark, data_dir), out)
+    return cluster_job(f"{out}/features", spark)
+
+
+def cluster_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    return clustered_authors(spark, data_dir).select("user_id", "cluster")
+
+
+def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with a known name per cluster (NULL cluster included)."""
+    return clustered_authors(spark, data_dir).groupBy("cluster").agg(F.count("name").alias("n_names"))
+
+
+def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED) -> DataFrame:
+    """Within-cluster sum of squares for each k up to the number of distinct points."""
+    from postgauge.operators.clustering import cost, distinct_points, fit_kmeans, single_cluster_cost
+
+    data = features.select(*CLUSTER_FEATURES).persist()
+    try:
+        n = distinct_points(data, CLUSTER_FEATURES)
+        rows = []
+        for k in ks:
+            if k > n:
+                break
+            if k == 1:
+                rows.append((1, single_cluster_cost(data, CLUSTER_FEATURES)))
+            else:
+                rows.append((k, cost(data, CLUSTER_FEATURES, fit_kmeans(data, CLUSTER_FEATURES, k, seed))))
+    finally:
+        data.unpersist()
+    return features.sparkSession.createDataFrame(rows, "k int, cost double")
+
+
+def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    return elbow(ranked_authors(spark, data_dir))

@@ -40,3 +40,12 @@ def validate_sql_query(spark: SparkSession, data_dir: str, sql: str = AUTHOR_OVE
 
 def read_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return parse_class_labels(read_table(spark, data_dir, "class_labels"))
+
+
+# --- reference SQL (DuckDB) over the raw table, used to check the job above ---------------
+
+READ_CLASS_LABELS_SQL = """
+SELECT task, split_part(line, chr(9), 1)::INTEGER AS class_id, split_part(line, chr(9), 2) AS label
+FROM class_labels
+WHERE len(string_split(line, chr(9))) >= 2 AND regexp_full_match(split_part(line, chr(9), 1), '[+-]?[0-9]+')
+"""

@@ -106,3 +106,40 @@ def remove_opted_out_authors(spark: SparkSession, data_dir: str) -> DataFrame:
         clean_exports(read_table(spark, data_dir, "post_exports")),
         timeline_posts(spark, data_dir),
     )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
+
+ROSTER_HANDLES_CTE = """
+_nobom AS (
+  SELECT file_name, line_no, line,
+         CASE WHEN starts_with(line, chr(65279)) THEN substr(line, 2) ELSE line END AS _l
+  FROM roster_lines
+  WHERE NOT starts_with(string_split(file_name, '/')[-1], '.')
+),
+_handles AS (
+  SELECT file_name, line_no,
+         CASE WHEN ends_with(_l, chr(13)) THEN substr(_l, 1, length(_l) - 1) ELSE _l END AS handle
+  FROM _nobom
+)
+"""
+
+LOAD_ROSTERS_SQL = "WITH " + ROSTER_HANDLES_CTE + "SELECT * FROM _handles WHERE handle IS NOT NULL AND handle <> ''"
+
+AUDIT_ROSTER_FILES_SQL = """
+SELECT file_name, count(*) AS n_lines,
+       coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS has_bom,
+       count(*) FILTER (WHERE ends_with(line, chr(13))) AS crlf_lines,
+       coalesce(bool_or(regexp_matches(
+         CASE WHEN ends_with(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END,
+         '[\\x00-\\x1f]')), false) AS has_control,
+       starts_with(string_split(file_name, '/')[-1], '.') AS hidden
+FROM roster_lines GROUP BY file_name
+"""
+
+LOOKUP_HANDLE_BATCHES_SQL = "WITH " + ROSTER_HANDLES_CTE + """,
+_distinct AS (SELECT DISTINCT handle FROM _handles WHERE handle IS NOT NULL AND handle <> ''),
+_pos AS (SELECT handle, row_number() OVER (ORDER BY handle) AS p FROM _distinct)
+SELECT ((p - 1) // 100)::BIGINT AS batch_no, count(*)::INTEGER AS n_keys, string_agg(handle, ',' ORDER BY p) AS keys
+FROM _pos GROUP BY 1
+"""

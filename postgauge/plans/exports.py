@@ -188,3 +188,60 @@ def lookup_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post IDs in numeric order, in comma-joined lookup batches of at most 100."""
     ids = post_ids(clean_exports(read_table(spark, data_dir, "post_exports")))
     return key_batches(ids, "post_id", [digit_sort_key(F.col("post_id"))], size=100)
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
+
+LINK_SQL_PATTERN = r"\b(https?|ftp|file)://[-A-Za-z0-9+&@#/%?=~_|!:,.;]*[-A-Za-z0-9+&@#/%=~_|]"
+
+DEDUPLICATED_EXPORTS_CTE = """
+_ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY source
+    ORDER BY organization_name NULLS FIRST, username NULLS FIRST, address NULLS FIRST, created NULLS FIRST,
+             hashtags NULLS FIRST, homepage NULLS FIRST, text NULLS FIRST, org_type NULLS FIRST,
+             ein NULLS FIRST, post_type NULLS FIRST) AS _rn,
+    count(*) OVER (PARTITION BY source) AS _copies
+  FROM post_exports
+),
+_dedup AS (SELECT * FROM _ranked WHERE _rn = 1),
+_kept AS (SELECT * FROM _dedup WHERE organization_name IS DISTINCT FROM 'Organization Name'),
+_clean AS (
+  SELECT nullif(regexp_extract(source, '[0-9]+$'), '') AS post_id,
+         organization_name AS name, username, address AS state, created AS created_at, hashtags, homepage,
+         regexp_replace(text, '{link}', '', 'g') AS text,
+         nullif(regexp_extract(text, '{link}'), '') AS url
+  FROM _kept
+)
+""".replace("{link}", LINK_SQL_PATTERN)
+
+CLEAN_POST_EXPORTS_SQL = "WITH " + DEDUPLICATED_EXPORTS_CTE + "SELECT * FROM _clean"
+
+EXPORT_CLEAN_AUDIT_SQL = "WITH " + DEDUPLICATED_EXPORTS_CTE + """
+SELECT 'input' AS stage, '*' AS column_name, (SELECT count(*) FROM post_exports) AS n
+UNION ALL SELECT 'deduplicated', '*', (SELECT count(*) FROM _dedup)
+UNION ALL SELECT 'headers_dropped', '*', (SELECT count(*) FROM _kept)
+UNION ALL SELECT 'output', '*', (SELECT count(*) FROM _clean)
+UNION ALL SELECT 'output', 'post_id', (SELECT count(post_id) FROM _clean)
+UNION ALL SELECT 'output', 'name', (SELECT count(name) FROM _clean)
+UNION ALL SELECT 'output', 'username', (SELECT count(username) FROM _clean)
+UNION ALL SELECT 'output', 'state', (SELECT count(state) FROM _clean)
+UNION ALL SELECT 'output', 'created_at', (SELECT count(created_at) FROM _clean)
+UNION ALL SELECT 'output', 'hashtags', (SELECT count(hashtags) FROM _clean)
+UNION ALL SELECT 'output', 'homepage', (SELECT count(homepage) FROM _clean)
+UNION ALL SELECT 'output', 'text', (SELECT count(text) FROM _clean)
+UNION ALL SELECT 'output', 'url', (SELECT count(url) FROM _clean)
+"""
+
+POST_ID_LIST_SQL = "WITH " + DEDUPLICATED_EXPORTS_CTE + "SELECT DISTINCT post_id FROM _clean WHERE post_id IS NOT NULL"
+
+LOOKUP_BATCHES_SQL = "WITH " + DEDUPLICATED_EXPORTS_CTE + """,
+_ids AS (SELECT DISTINCT post_id FROM _clean WHERE post_id IS NOT NULL),
+_pos AS (
+  SELECT post_id, row_number() OVER (
+    ORDER BY length(ltrim(post_id, '0')), ltrim(post_id, '0'), post_id) AS p
+  FROM _ids
+)
+SELECT ((p - 1) // 100)::BIGINT AS batch_no, count(*)::INTEGER AS n_keys, string_agg(post_id, ',' ORDER BY p) AS keys
+FROM _pos GROUP BY 1
+"""

@@ -280,3 +280,110 @@ def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED) -> Dat
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return elbow(ranked_authors(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
+
+ROUTED_CTE = """
+_routed AS (
+  SELECT *, CASE
+    WHEN contains(path, 'tweets_score_hate') THEN 'tweets_score_hate'
+    WHEN contains(path, 'tweets_score_irony') THEN 'tweets_score_irony'
+    WHEN contains(path, 'tweets_score_offensive') THEN 'tweets_score_offensive'
+    WHEN contains(path, 'users_score_hate') THEN 'users_score_hate'
+    WHEN contains(path, 'users_score_irony') THEN 'users_score_irony'
+    WHEN contains(path, 'users_score_offensive') THEN 'users_score_offensive'
+    ELSE 'other' END AS table_name
+  FROM score_files
+),
+_latest AS (
+  SELECT r.* FROM _routed r
+  JOIN (SELECT path, max(landed_at) AS landed_at FROM score_files GROUP BY path) m USING (path, landed_at)
+),
+_loaded AS (
+  SELECT table_name, split_part(table_name, '_', 3) AS task, path, row_no, c1 AS user_id,
+         CASE WHEN table_name LIKE 'tweets_%' THEN c2 END AS tweet_id,
+         CASE WHEN regexp_full_match(CASE WHEN table_name LIKE 'tweets_%' THEN c3 ELSE c2 END,
+                                     '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?')
+              THEN (CASE WHEN table_name LIKE 'tweets_%' THEN c3 ELSE c2 END)::DOUBLE END AS score,
+         CASE WHEN table_name LIKE 'users_%' THEN c3 END AS evidence
+  FROM _latest WHERE table_name <> 'other' AND row_no > 1
+),
+_post_rows AS (SELECT * FROM _loaded WHERE table_name LIKE 'tweets_%'),
+_means AS (
+  SELECT task, user_id, count(*) AS n_posts, count(score) AS n_scored, round(avg(score), 4) AS score
+  FROM _post_rows WHERE user_id IS NOT NULL GROUP BY task, user_id
+),
+_combined AS (
+  SELECT user_id,
+         max(CASE WHEN task = 'irony' THEN score END) AS non_irony,
+         max(CASE WHEN task = 'hate' THEN score END) AS not_hate,
+         max(CASE WHEN task = 'offensive' THEN score END) AS not_offensive
+  FROM _means GROUP BY user_id
+)
+"""
+
+ROUTE_SCORE_FILES_SQL = "WITH " + ROUTED_CTE + """
+SELECT path, any_value(table_name) AS table_name, count(DISTINCT landed_at) AS landings, max(landed_at) AS latest_landed_at
+FROM _routed GROUP BY path
+"""
+
+LOAD_SCORE_TABLES_SQL = "WITH " + ROUTED_CTE + "SELECT * FROM _loaded"
+
+SCORE_FILE_QUARANTINE_SQL = "WITH " + ROUTED_CTE + """
+SELECT path, row_no, CASE WHEN table_name = 'other' THEN 'unrouted' ELSE 'bad_score' END AS reason
+FROM _latest
+WHERE row_no > 1 AND (table_name = 'other' OR NOT coalesce(regexp_full_match(
+  CASE WHEN table_name LIKE 'tweets_%' THEN c3 ELSE c2 END,
+  '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'), false))
+"""
+
+AUTHOR_SCORE_HISTORY_SQL = "WITH " + ROUTED_CTE + """
+SELECT path, landed_at, split_part(table_name, '_', 3) AS task, c1 AS user_id,
+       CASE WHEN regexp_full_match(c2, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') THEN c2::DOUBLE END AS score,
+       row_number() OVER (PARTITION BY path ORDER BY landed_at)::INTEGER AS version
+FROM _routed WHERE row_no = 2 AND table_name LIKE 'users_%'
+"""
+
+AUTHOR_MEAN_SCORES_SQL = "WITH " + ROUTED_CTE + "SELECT * FROM _means"
+
+COMBINE_AUTHOR_SCORES_SQL = "WITH " + ROUTED_CTE + "SELECT * FROM _combined"
+
+STANDARDIZE_AUTHOR_SCORES_SQL = "WITH " + ROUTED_CTE + """,
+_st AS (SELECT avg(non_irony) AS m1, stddev_pop(non_irony) AS s1, avg(not_hate) AS m2, stddev_pop(not_hate) AS s2,
+               avg(not_offensive) AS m3, stddev_pop(not_offensive) AS s3 FROM _combined)
+SELECT user_id, non_irony, not_hate, not_offensive,
+       CASE WHEN non_irony IS NULL THEN NULL WHEN s1 = 0 THEN 0.0 ELSE (non_irony - m1) / s1 END AS scaled_non_irony,
+       CASE WHEN not_hate IS NULL THEN NULL WHEN s2 = 0 THEN 0.0 ELSE (not_hate - m2) / s2 END AS scaled_not_hate,
+       CASE WHEN not_offensive IS NULL THEN NULL WHEN s3 = 0 THEN 0.0 ELSE (not_offensive - m3) / s3 END
+         AS scaled_not_offensive
+FROM _combined, _st
+"""
+
+MODEL_AGREEMENT_SQL = "WITH " + ROUTED_CTE + """,
+_pairs AS (
+  SELECT 'non_irony' AS model_a, 'not_hate' AS model_b, non_irony AS a, not_hate AS b FROM _combined
+  UNION ALL SELECT 'non_irony', 'not_offensive', non_irony, not_offensive FROM _combined
+  UNION ALL SELECT 'not_hate', 'not_offensive', not_hate, not_offensive FROM _combined
+)
+SELECT model_a, model_b, count(*) AS n_authors,
+       CASE WHEN count(*) >= 2 AND stddev_pop(a) <> 0 AND stddev_pop(b) <> 0
+            THEN covar_pop(a, b) / (stddev_pop(a) * stddev_pop(b)) END AS correlation
+FROM _pairs WHERE a IS NOT NULL AND b IS NOT NULL GROUP BY model_a, model_b
+"""
+
+AUTHOR_PERCENTILES_SQL = "WITH " + ROUTED_CTE + """
+SELECT task, user_id, score,
+       CASE WHEN count(*) OVER (PARTITION BY task) = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY task ORDER BY score) - 1) / (count(*) OVER (PARTITION BY task) - 1) END
+         AS percentile
+FROM _means WHERE score IS NOT NULL
+"""
+
+POST_PERCENTILES_SQL = "WITH " + ROUTED_CTE + """
+SELECT task, user_id, tweet_id, score,
+       CASE WHEN count(*) OVER (PARTITION BY task) = 1 THEN 0.0
+            ELSE (rank() OVER (PARTITION BY task ORDER BY score) - 1) / (count(*) OVER (PARTITION BY task) - 1) END
+         AS percentile
+FROM _post_rows WHERE score IS NOT NULL
+"""

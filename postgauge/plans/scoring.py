@@ -438,3 +438,20 @@ def rater_gap(ratings: DataFrame) -> DataFrame:
 
 def inter_rater_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return rater_gap(read_table(spark, data_dir, "ratings"))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
+
+RATER_VALUES_CTE = """
+_rv AS (
+  SELECT post_id, task, rater_id, avg(rating) AS rating
+  FROM (SELECT DISTINCT * FROM ratings) WHERE rating IS NOT NULL
+  GROUP BY post_id, task, rater_id
+)
+"""
+
+INTER_RATER_GAP_SQL = "WITH " + RATER_VALUES_CTE + """
+SELECT a.task, count(*) AS n_pairs, avg(abs(a.rating - b.rating)) AS mean_abs_gap
+FROM _rv a JOIN _rv b ON a.post_id = b.post_id AND a.task = b.task AND a.rater_id < b.rater_id
+GROUP BY a.task
+"""

@@ -8,8 +8,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgauge.operators.ranking import key_batches
-from postgauge.plans.exports import clean_exports
-from postgauge.plans.posts import current_profiles, timeline_posts, unify_posts
+from postgauge.plans.exports import DEDUPLICATED_EXPORTS_CTE, clean_exports
+from postgauge.plans.posts import (
+    DECODED_POSTS_CTE,
+    PROFILES_CTE,
+    UNIFIED_POSTS_CTE,
+    current_profiles,
+    timeline_posts,
+    unify_posts,
+)
 from postgauge.sources.rosters import audit_files, clean_roster_lines
 from postgauge.tables import read_table
 
@@ -94,9 +101,17 @@ def remove_authors(posts: DataFrame, handles: DataFrame, author_ids: DataFrame,
 
 
 def remove_opted_out(opt_outs: DataFrame, profiles: DataFrame, exports_clean: DataFrame, api_posts: DataFrame):
+    """The unified post table without the posts of authors who asked to be removed."""
     handles, ids = opted_out(opt_outs, profiles, exports_clean)
     posts = unify_posts(exports_clean, api_posts, profiles)
-    return remove_authors(posts, handles, ids)
+    return remove_authors(posts, handles, ids).select("post_id", "author_id", "username", "created_at", "text", "origin")
+
+
+def remove_from_scores(loaded: DataFrame, opt_outs: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Loaded score rows without the opted-out authors; z-scores and percentiles computed
+    from the result no longer count them."""
+    handles, ids = opted_out(opt_outs, profiles, None)
+    return remove_authors(loaded, handles, ids, id_col="user_id", name_col=None)
 
 
 def remove_opted_out_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -143,3 +158,26 @@ _pos AS (SELECT handle, row_number() OVER (ORDER BY handle) AS p FROM _distinct)
 SELECT ((p - 1) // 100)::BIGINT AS batch_no, count(*)::INTEGER AS n_keys, string_agg(handle, ',' ORDER BY p) AS keys
 FROM _pos GROUP BY 1
 """
+
+RESOLVE_ROSTER_HANDLES_SQL = "WITH " + ROSTER_HANDLES_CTE + "," + PROFILES_CTE + """
+SELECT k.handle_key, pr.id AS author_id, pr.username, pr.name
+FROM (SELECT DISTINCT lower(handle) AS handle_key FROM _handles WHERE handle IS NOT NULL AND handle <> '') k
+JOIN profiles pr ON lower(pr.username) = k.handle_key
+"""
+
+AUTHORS_WITH_METADATA_SQL = "WITH " + PROFILES_CTE + """,
+_meta AS (SELECT DISTINCT handle, party, office, state, district FROM author_meta)
+SELECT pr.id, pr.username, pr.name, m.party, m.office, m.state, m.district
+FROM profiles pr LEFT JOIN _meta m ON lower(m.handle) = lower(pr.username)
+"""
+
+REMOVE_OPTED_OUT_AUTHORS_SQL = (
+    "WITH " + DEDUPLICATED_EXPORTS_CTE + "," + DECODED_POSTS_CTE + "," + PROFILES_CTE + UNIFIED_POSTS_CTE
+    + """,
+_oh AS (SELECT DISTINCT lower(handle) AS h FROM opt_outs),
+_oid AS (SELECT id FROM profiles WHERE lower(username) IN (SELECT h FROM _oh))
+SELECT post_id, author_id, username, created_at, text, origin FROM unified
+WHERE NOT coalesce(author_id IN (SELECT id FROM _oid), false)
+  AND NOT coalesce(lower(username) IN (SELECT h FROM _oh), false)
+"""
+)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 
 from postgauge.functions.text import digit_sort_key
 from postgauge.operators.ranking import top_k_per_group
-from postgauge.plans.exports import clean_exports
+from postgauge.plans.exports import DEDUPLICATED_EXPORTS_CTE, clean_exports
 from postgauge.session import run_folder
 from postgauge.sources import dumps as D
 from postgauge.sources.sinks import read_ndjson, write_ndjson
@@ -300,3 +300,209 @@ POST_SCHEMA = T.StructType(
         T.StructField("text", T.StringType()),
     ]
 )
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
+
+# Decodes the dumps independently of Spark: the same literal-splitting rule, DuckDB's JSON
+# functions for both decoding steps, then the newest copy of each post.
+DECODED_POSTS_CTE = """
+_lit AS (
+  SELECT path, fetched_at, body,
+         '[' || replace(body, '}""{', '}","{') || ']' AS _arr,
+         1 + (length(body) - length(replace(body, '}""{', ''))) // 4 AS _n
+  FROM timeline_dumps
+),
+_accepted AS (
+  SELECT path, fetched_at, from_json(_arr, '["VARCHAR"]') AS _pages
+  FROM _lit
+  WHERE body IS NOT NULL AND starts_with(body, '"') AND json_valid(_arr)
+    AND json_array_length(_arr::JSON) = _n
+),
+_ok AS (
+  SELECT * FROM _accepted
+  WHERE list_bool_and(list_transform(_pages, lambda s: json_valid(s) AND json_type(s) = 'OBJECT'))
+),
+_page AS (SELECT path, fetched_at, unnest(_pages) AS page FROM _ok),
+_copy AS (SELECT path, fetched_at, unnest(json_extract(page, '$.data[*]')) AS p FROM _page),
+_flat AS (
+  SELECT json_extract_string(p, '$.id') AS post_id,
+         json_extract_string(p, '$.author_id') AS author_id,
+         json_extract_string(p, '$.conversation_id') AS conversation_id,
+         json_extract_string(p, '$.in_reply_to_user_id') AS in_reply_to_user_id,
+         try_cast(json_extract_string(p, '$.created_at') AS TIMESTAMPTZ) AS created_at,
+         json_extract_string(p, '$.lang') AS lang,
+         json_extract_string(p, '$.text') AS text,
+         coalesce(json_extract_string(p, '$.entities.mentions[*].username'), []) AS mentions,
+         coalesce(json_extract_string(p, '$.entities.hashtags[*].tag'), []) AS hashtags,
+         coalesce(json_extract_string(p, '$.entities.urls[*].expanded_url'), []) AS urls,
+         coalesce(json_extract_string(p, '$.context_annotations[*].entity.name'), []) AS topics,
+         coalesce(json_extract_string(p, '$.entities.annotations[*].normalized_text'), []) AS annotations,
+         fetched_at, path
+  FROM _copy
+),
+_posts_full AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id ORDER BY fetched_at DESC, path ASC) AS _rn
+    FROM _flat WHERE post_id IS NOT NULL)
+  WHERE _rn = 1
+),
+posts AS (
+  SELECT post_id, author_id, conversation_id, in_reply_to_user_id, created_at, lang, text,
+         mentions, hashtags, urls, topics, fetched_at, path
+  FROM _posts_full
+)
+"""
+
+PROFILES_CTE = """
+_plit AS (
+  SELECT path, fetched_at, body,
+         '[' || replace(body, '}""{', '}","{') || ']' AS _arr,
+         1 + (length(body) - length(replace(body, '}""{', ''))) // 4 AS _n
+  FROM profile_dumps
+),
+_paccepted AS (
+  SELECT path, fetched_at, from_json(_arr, '["VARCHAR"]') AS _pages
+  FROM _plit
+  WHERE body IS NOT NULL AND starts_with(body, '"') AND json_valid(_arr) AND json_array_length(_arr::JSON) = _n
+),
+_pok AS (
+  SELECT * FROM _paccepted
+  WHERE list_bool_and(list_transform(_pages, lambda s: json_valid(s) AND json_type(s) = 'OBJECT'))
+),
+_ppage AS (SELECT path, fetched_at, unnest(_pages) AS page FROM _pok),
+_prec AS (SELECT path, fetched_at, unnest(json_extract(page, '$.data[*]')) AS r FROM _ppage),
+profiles_all AS (
+  SELECT json_extract_string(r, '$.id') AS id,
+         json_extract_string(r, '$.username') AS username,
+         json_extract_string(r, '$.name') AS name,
+         try_cast(json_extract_string(r, '$.created_at') AS TIMESTAMPTZ) AS created_at,
+         json_extract_string(r, '$.description') AS description,
+         json_extract_string(r, '$.location') AS location,
+         json_extract_string(r, '$.url') AS url,
+         json_extract_string(r, '$.profile_image_url') AS profile_image_url,
+         json_extract_string(r, '$.pinned_tweet_id') AS pinned_tweet_id,
+         try_cast(json_extract(r, '$.verified') AS BOOLEAN) AS verified,
+         json_extract_string(r, '$.verified_type') AS verified_type,
+         try_cast(json_extract(r, '$.protected') AS BOOLEAN) AS protected,
+         try_cast(json_extract(r, '$.public_metrics.followers_count') AS BIGINT) AS followers_count,
+         try_cast(json_extract(r, '$.public_metrics.following_count') AS BIGINT) AS following_count,
+         try_cast(json_extract(r, '$.public_metrics.tweet_count') AS BIGINT) AS tweet_count,
+         try_cast(json_extract(r, '$.public_metrics.listed_count') AS BIGINT) AS listed_count,
+         fetched_at, path
+  FROM _prec
+),
+profiles AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY id ORDER BY fetched_at DESC, path DESC) AS _rn
+    FROM profiles_all WHERE id IS NOT NULL)
+  WHERE _rn = 1
+)
+"""
+
+INGEST_TIMELINE_DUMPS_SQL = "WITH " + DECODED_POSTS_CTE + "SELECT * FROM posts"
+
+INGEST_PROFILE_DUMPS_SQL = "WITH " + PROFILES_CTE + "SELECT * FROM profiles_all"
+
+LATEST_PROFILES_SQL = "WITH " + PROFILES_CTE + """
+SELECT id, username, name, created_at, verified, followers_count, following_count, tweet_count, listed_count,
+       fetched_at
+FROM profiles
+"""
+
+TIME_SLICE_POSTS_SQL = "WITH " + DECODED_POSTS_CTE + """
+SELECT post_id, author_id, created_at, text FROM posts
+WHERE created_at BETWEEN TIMESTAMPTZ '2023-01-01 00:00:00+00' AND TIMESTAMPTZ '2023-06-30 23:59:59+00'
+"""
+
+LATEST_POSTS_SQL = "WITH " + DECODED_POSTS_CTE + """
+SELECT * FROM (
+  SELECT author_id, row_number() OVER (
+      PARTITION BY author_id ORDER BY created_at DESC NULLS LAST,
+      length(ltrim(post_id, '0')) DESC, ltrim(post_id, '0') DESC, post_id DESC)::INTEGER AS rank,
+    post_id, created_at
+  FROM posts WHERE author_id IS NOT NULL)
+WHERE rank <= 100
+"""
+
+PREVIEW_POSTS_SQL = "WITH " + DECODED_POSTS_CTE + """
+SELECT row_number() OVER (ORDER BY created_at ASC NULLS LAST, post_id ASC)::INTEGER AS position,
+       post_id, author_id, created_at, text
+FROM posts ORDER BY created_at ASC NULLS LAST, post_id ASC LIMIT 20
+"""
+
+POSTS_WITH_AUTHORS_SQL = "WITH " + DECODED_POSTS_CTE + "," + PROFILES_CTE + """
+SELECT p.post_id, p.author_id, p.created_at, pr.username, pr.name, pr.followers_count
+FROM posts p LEFT JOIN profiles pr ON pr.id = p.author_id
+"""
+
+UNIFIED_POSTS_CTE = """,
+_exp AS (
+  SELECT c.post_id,
+         (SELECT min(id) FROM profiles pr WHERE lower(pr.username) = lower(c.username)) AS author_id,
+         c.username, try_strptime(c.created_at, '%Y-%m-%d %H:%M:%S')::TIMESTAMP AT TIME ZONE 'UTC' AS created_at,
+         c.text
+  FROM _clean c WHERE c.post_id IS NOT NULL
+),
+_exp_best AS (
+  SELECT * EXCLUDE (_rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY post_id
+      ORDER BY username NULLS FIRST, created_at NULLS FIRST, text NULLS FIRST, author_id NULLS FIRST) AS _rn
+    FROM _exp)
+  WHERE _rn = 1
+),
+_api AS (
+  SELECT p.post_id, p.author_id, pr.username, p.created_at, p.text
+  FROM posts p LEFT JOIN profiles pr ON pr.id = p.author_id
+),
+unified AS (
+  SELECT post_id, author_id, username, created_at, text, 'api' AS origin FROM _api
+  UNION ALL
+  SELECT post_id, author_id, username, created_at, text, 'export' AS origin FROM _exp_best
+  WHERE post_id NOT IN (SELECT post_id FROM _api)
+)
+"""
+
+TOP_THEMES_SQL = "WITH " + DECODED_POSTS_CTE + """,
+_t AS (SELECT post_id, unnest(list_distinct(topics)) AS topic FROM posts),
+_c AS (SELECT topic, count(*) AS n_posts FROM _t WHERE topic IS NOT NULL GROUP BY topic)
+SELECT row_number() OVER (ORDER BY n_posts DESC, topic ASC)::INTEGER AS rank, topic, n_posts
+FROM _c ORDER BY n_posts DESC, topic ASC LIMIT 10
+"""
+
+TOP_SUBJECTS_SQL = "WITH " + DECODED_POSTS_CTE + """,
+_s AS (
+  SELECT 'mention' AS kind, post_id, unnest(list_distinct(list_transform(mentions, lambda m: lower(m)))) AS subject
+  FROM _posts_full
+  UNION ALL
+  SELECT 'entity', post_id, unnest(list_distinct(annotations)) FROM _posts_full
+),
+_c AS (SELECT kind, subject, count(*) AS n_posts FROM _s WHERE subject IS NOT NULL GROUP BY kind, subject)
+SELECT * FROM (
+  SELECT kind, row_number() OVER (PARTITION BY kind ORDER BY n_posts DESC, subject ASC)::INTEGER AS rank,
+         subject, n_posts
+  FROM _c)
+WHERE rank <= 10
+"""
+
+HYDRATE_POSTS_SQL = "WITH " + DEDUPLICATED_EXPORTS_CTE + "," + DECODED_POSTS_CTE + """
+SELECT post_id, author_id, created_at, text FROM posts
+WHERE post_id IN (SELECT post_id FROM _clean WHERE post_id IS NOT NULL)
+"""
+
+UNIFIED_POSTS_SQL = (
+    "WITH " + DEDUPLICATED_EXPORTS_CTE + "," + DECODED_POSTS_CTE + "," + PROFILES_CTE + UNIFIED_POSTS_CTE
+    + "SELECT * FROM unified"
+)
+
+POSTING_RATE_SQL = (
+    "WITH " + DEDUPLICATED_EXPORTS_CTE + "," + DECODED_POSTS_CTE + "," + PROFILES_CTE + UNIFIED_POSTS_CTE
+    + """,
+_ay AS (
+  SELECT author_id, year(created_at AT TIME ZONE 'UTC') AS y, count(*) AS n
+  FROM unified WHERE author_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
+)
+SELECT count(*) AS n_author_years, avg(n) AS avg_posts_per_author_year, coalesce(sum(n), 0)::BIGINT AS n_posts
+FROM _ay
+"""
+)

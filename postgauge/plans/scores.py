@@ -10,7 +10,7 @@ from postgauge.functions.text import digit_sort_key
 from postgauge.operators.ranking import global_positions, percent_rank_approx, percent_rank_exact, top_k_per_group
 from postgauge.operators.reports import lowest_posts
 from postgauge.operators.standardize import standardize
-from postgauge.plans.posts import current_profiles, timeline_posts
+from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
 from postgauge.schemas import BINARY_TASKS, TASK_SCORE_COLUMN
 from postgauge.session import run_folder
 from postgauge.sources import score_files as SF
@@ -387,3 +387,76 @@ SELECT task, user_id, tweet_id, score,
          AS percentile
 FROM _post_rows WHERE score IS NOT NULL
 """
+
+PENDING_AUTHORS_SQL = "WITH " + ROUTED_CTE + "," + DECODED_POSTS_CTE + """,
+_authors AS (SELECT DISTINCT author_id FROM posts WHERE author_id IS NOT NULL AND text IS NOT NULL AND text <> ''),
+_tasks AS (SELECT unnest(['hate', 'irony', 'offensive']) AS task)
+SELECT t.task, a.author_id FROM _authors a JOIN _tasks t ON true
+WHERE NOT EXISTS (
+  SELECT 1 FROM _loaded l WHERE l.table_name LIKE 'users_%' AND l.task = t.task AND l.user_id = a.author_id)
+"""
+
+LOWEST_SCORING_POSTS_SQL = "WITH " + ROUTED_CTE + "," + DECODED_POSTS_CTE + """,
+_r AS (
+  SELECT task, user_id, row_number() OVER (PARTITION BY task, user_id ORDER BY score, tweet_id)::INTEGER AS rank,
+         tweet_id, score
+  FROM _post_rows WHERE score IS NOT NULL AND user_id IS NOT NULL
+)
+SELECT r.task, r.user_id, r.rank, r.tweet_id, r.score, p.text
+FROM _r r LEFT JOIN posts p ON p.post_id = r.tweet_id WHERE r.rank <= 3
+"""
+
+SCORE_DISTRIBUTION_SQL = "WITH " + ROUTED_CTE + "," + DECODED_POSTS_CTE + """,
+_pct AS (
+  SELECT task, user_id, tweet_id, score,
+         CASE WHEN count(*) OVER (PARTITION BY task) = 1 THEN 0.0
+              ELSE (rank() OVER (PARTITION BY task ORDER BY score) - 1) / (count(*) OVER (PARTITION BY task) - 1) END
+           AS percentile
+  FROM _post_rows WHERE score IS NOT NULL
+),
+_newest AS (
+  SELECT c.*, row_number() OVER (PARTITION BY c.task, c.user_id ORDER BY p.created_at DESC NULLS LAST,
+         length(ltrim(c.tweet_id, '0')) DESC, ltrim(c.tweet_id, '0') DESC, c.tweet_id DESC) AS rn
+  FROM _pct c JOIN posts p ON p.post_id = c.tweet_id
+)
+SELECT task, user_id, least(floor(percentile * 10) + 1, 10)::INTEGER AS bucket, count(*) AS n_posts
+FROM _newest WHERE rn <= 100 GROUP BY 1, 2, 3
+"""
+
+RANKED_AUTHORS_CTE = ROUTED_CTE + "," + PROFILES_CTE + """,
+_j AS (
+  SELECT c.user_id, pr.name, pr.username, pr.followers_count, pr.following_count, c.non_irony, c.not_hate,
+         c.not_offensive
+  FROM _combined c JOIN profiles pr ON try_cast(c.user_id AS BIGINT) = try_cast(pr.id AS BIGINT)
+),
+_jst AS (
+  SELECT avg(non_irony) AS m1, stddev_pop(non_irony) AS s1, avg(not_hate) AS m2, stddev_pop(not_hate) AS s2,
+         avg(not_offensive) AS m3, stddev_pop(not_offensive) AS s3 FROM _j
+),
+_z AS (
+  SELECT _j.*,
+         CASE WHEN non_irony IS NULL THEN NULL WHEN s1 = 0 THEN 0.0 ELSE (non_irony - m1) / s1 END AS scaled_non_irony,
+         CASE WHEN not_hate IS NULL THEN NULL WHEN s2 = 0 THEN 0.0 ELSE (not_hate - m2) / s2 END AS scaled_not_hate,
+         CASE WHEN not_offensive IS NULL THEN NULL WHEN s3 = 0 THEN 0.0 ELSE (not_offensive - m3) / s3 END
+           AS scaled_not_offensive
+  FROM _j, _jst
+),
+ranked AS (
+  SELECT *, coalesce(scaled_non_irony, 0) + coalesce(scaled_not_hate, 0) + coalesce(scaled_not_offensive, 0)
+           AS scores_summed
+  FROM _z
+)
+"""
+
+RANK_AUTHORS_SQL = "WITH " + RANKED_AUTHORS_CTE + """
+SELECT *, row_number() OVER (ORDER BY scores_summed DESC, length(ltrim(user_id, '0')), ltrim(user_id, '0'),
+                             user_id)::INTEGER AS position
+FROM ranked
+"""
+
+PARTY_SCORE_SUMMARY_SQL = "WITH " + RANKED_AUTHORS_CTE + """,
+_party AS (SELECT lower(handle) AS h, min(party) AS party FROM author_meta GROUP BY 1)
+SELECT p.party, count(*) AS n_authors, avg(r.scores_summed) AS mean_scores_summed,
+       min(r.scores_summed) AS min_scores_summed, max(r.scores_summed) AS max_scores_summed
+FROM ranked r LEFT JOIN _party p ON p.h = lower(r.username) GROUP BY p.party
+"""

@@ -8,12 +8,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from postgauge.functions.text import mask_mentions_links as mask_expr
 from postgauge.operators.linear_model import class_probabilities, class_probability, task_columns
 from postgauge.operators.reports import author_report
 from postgauge.operators.standardize import attach_totals
-from postgauge.plans.posts import current_profiles, timeline_posts
+from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
 from postgauge.schemas import BINARY_TASKS, TASK_SCORE_COLUMN
 from postgauge.session import run_folder
 from postgauge.sources.labels import parse_class_labels
@@ -184,9 +185,10 @@ def score_report_job(posts: DataFrame, weights: DataFrame, out_dir: str, tasks="
     report = author_scores(stored.select("task", "post_id", "author_id", "score"), base)
     write_bucketed(report.withColumn("bucket", author_bucket("author_id", n_buckets)), f"{out_dir}/author_scores",
                    ["task", "bucket"], fmt="json")
-    schema = report.schema
-    out = spark.read.schema(schema.add("bucket", "int")).json(f"{out_dir}/author_scores")
-    return out.where(F.col("task").isin(wanted)).select(*[f.name for f in schema.fields if f.name != "bucket"])
+    fields = report.schema.fields
+    schema = T.StructType([*fields, T.StructField("bucket", T.IntegerType())])
+    out = spark.read.schema(schema).json(f"{out_dir}/author_scores")
+    return out.where(F.col("task").isin(wanted)).select(*[f.name for f in fields])
 
 
 def report_with_profiles(report: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -455,3 +457,171 @@ SELECT a.task, count(*) AS n_pairs, avg(abs(a.rating - b.rating)) AS mean_abs_ga
 FROM _rv a JOIN _rv b ON a.post_id = b.post_id AND a.task = b.task AND a.rater_id < b.rater_id
 GROUP BY a.task
 """
+
+
+MODEL_CTE = DECODED_POSTS_CTE + """,
+_labels AS (
+  SELECT task, split_part(line, chr(9), 1)::INTEGER AS class_id, split_part(line, chr(9), 2) AS label
+  FROM class_labels
+  WHERE len(string_split(line, chr(9))) >= 2 AND regexp_full_match(split_part(line, chr(9), 1), '[+-]?[0-9]+')
+),
+_w AS (
+  SELECT task, class_id, term, any_value(weight) AS weight FROM term_weights WHERE class_id IS NOT NULL
+  GROUP BY task, class_id, term
+),
+_classes AS (
+  SELECT task, class_id, coalesce(sum(weight) FILTER (WHERE term IS NULL), 0.0) AS bias FROM _w GROUP BY task, class_id
+),
+_tok AS (SELECT post_id, unnest(regexp_extract_all(lower(text), '[a-z]+')) AS term FROM posts WHERE text IS NOT NULL),
+_sum AS (
+  SELECT t.post_id, w.task, w.class_id, sum(w.weight) AS s FROM _tok t JOIN _w w ON w.term = t.term
+  GROUP BY t.post_id, w.task, w.class_id
+),
+_logit AS (
+  SELECT p.post_id, c.task, c.class_id, c.bias + coalesce(s.s, 0.0) AS logit
+  FROM posts p JOIN _classes c ON true
+  LEFT JOIN _sum s ON s.post_id = p.post_id AND s.task = c.task AND s.class_id = c.class_id
+  WHERE p.text IS NOT NULL
+),
+_mx AS (SELECT *, max(logit) OVER (PARTITION BY post_id, task) AS _m FROM _logit),
+probs AS (
+  SELECT post_id, task, class_id, exp(logit - _m) / sum(exp(logit - _m)) OVER (PARTITION BY post_id, task) AS p
+  FROM _mx
+),
+_binary AS (
+  SELECT t.task, p.post_id, p.author_id, p.text, pr.p AS score
+  FROM posts p JOIN (SELECT unnest(['hate', 'irony', 'offensive']) AS task) t ON true
+  LEFT JOIN probs pr ON pr.post_id = p.post_id AND pr.task = t.task AND pr.class_id = 0
+),
+_sentiment AS (
+  SELECT p.post_id, p.author_id,
+         max(CASE WHEN l.label = 'negative' THEN pr.p END) AS negative,
+         max(CASE WHEN l.label = 'neutral' THEN pr.p END) AS neutral,
+         max(CASE WHEN l.label = 'positive' THEN pr.p END) AS positive
+  FROM posts p
+  LEFT JOIN probs pr ON pr.post_id = p.post_id AND pr.task = 'sentiment'
+  LEFT JOIN _labels l ON l.task = 'sentiment' AND l.class_id = pr.class_id
+  GROUP BY p.post_id, p.author_id
+),
+_real AS (
+  SELECT pr.post_id, max(pr.p) AS real FROM probs pr JOIN _labels l ON l.task = pr.task AND l.class_id = pr.class_id
+  WHERE pr.task = 'real' AND l.label = 'real' GROUP BY pr.post_id
+),
+_sheet AS (
+  SELECT p.post_id, p.author_id, p.created_at, p.text,
+         h.score AS not_hate, i.score AS non_irony, o.score AS not_offensive,
+         s.negative, s.neutral, s.positive, r.real
+  FROM posts p
+  LEFT JOIN _binary h ON h.post_id = p.post_id AND h.task = 'hate'
+  LEFT JOIN _binary i ON i.post_id = p.post_id AND i.task = 'irony'
+  LEFT JOIN _binary o ON o.post_id = p.post_id AND o.task = 'offensive'
+  LEFT JOIN _sentiment s ON s.post_id = p.post_id
+  LEFT JOIN _real r ON r.post_id = p.post_id
+),
+_report AS (
+  SELECT task, author_id, round(avg(score), 4) AS score, count(*) AS n_posts,
+         list(struct_pack(score := score, post_id := post_id, text := text) ORDER BY score, post_id)[1:3] AS evidence
+  FROM _binary WHERE text IS NOT NULL AND text <> '' AND score IS NOT NULL
+  GROUP BY task, author_id
+)
+"""
+
+SCORE_POSTS_BINARY_SQL = "WITH " + MODEL_CTE + "SELECT task, post_id, author_id, score FROM _binary"
+
+SCORE_SENTIMENT_SQL = "WITH " + MODEL_CTE + "SELECT * FROM _sentiment"
+
+SCORE_EMOTION_CLASSES_SQL = "WITH " + MODEL_CTE + """
+SELECT pr.task, pr.post_id, pr.class_id, l.label, pr.p AS probability
+FROM probs pr LEFT JOIN _labels l ON l.task = pr.task AND l.class_id = pr.class_id
+WHERE pr.task IN ('emotion', 'real')
+"""
+
+RANK_CLASS_LABELS_SQL = "WITH " + MODEL_CTE + """,
+_u AS (
+  SELECT s.post_id, l.class_id, l.label, round(CASE l.label WHEN 'negative' THEN s.negative
+                                                        WHEN 'neutral' THEN s.neutral ELSE s.positive END, 4) AS probability
+  FROM _sentiment s JOIN _labels l ON l.task = 'sentiment' AND l.label IN ('negative', 'neutral', 'positive')
+  WHERE s.negative IS NOT NULL AND s.neutral IS NOT NULL AND s.positive IS NOT NULL
+)
+SELECT post_id, row_number() OVER (PARTITION BY post_id ORDER BY probability DESC, class_id)::INTEGER AS rank,
+       label, probability
+FROM _u
+"""
+
+SCORED_POSTS_EXPORT_SQL = "WITH " + MODEL_CTE + "SELECT * FROM _sheet"
+
+SCORE_AUTHOR_REPORT_SQL = "WITH " + MODEL_CTE + "SELECT * FROM _report"
+
+AUTHORS_TO_SCORE_SQL = "WITH " + DECODED_POSTS_CTE + """
+SELECT author_id, count(*) AS n_posts FROM posts
+WHERE author_id IS NOT NULL AND text IS NOT NULL AND text <> '' GROUP BY author_id
+"""
+
+MASK_MENTIONS_LINKS_SQL = "WITH " + DECODED_POSTS_CTE + """
+SELECT post_id, array_to_string(list_transform(string_split(text, ' '), lambda x:
+         CASE WHEN starts_with(x, '@') AND length(x) > 1 THEN '@user'
+              WHEN starts_with(x, 'http') THEN 'http' ELSE x END), ' ') AS masked_text
+FROM posts
+"""
+
+SENTIMENT_SEGMENTS_SQL = "WITH " + MODEL_CTE + """,
+_m AS (
+  SELECT author_id, avg(negative) AS negative, avg(neutral) AS neutral, avg(positive) AS positive
+  FROM _sentiment WHERE negative IS NOT NULL AND neutral IS NOT NULL AND positive IS NOT NULL GROUP BY author_id
+)
+SELECT *, CASE
+  WHEN (negative = greatest(negative, neutral, positive))::INT + (neutral = greatest(negative, neutral, positive))::INT
+       + (positive = greatest(negative, neutral, positive))::INT > 1 THEN 'neutral'
+  WHEN negative = greatest(negative, neutral, positive) THEN 'negative'
+  WHEN positive = greatest(negative, neutral, positive) THEN 'positive'
+  ELSE 'neutral' END AS segment
+FROM _m
+"""
+
+POST_COMPOSITE_SCORES_SQL = "WITH " + MODEL_CTE + """,
+_st AS (
+  SELECT avg(not_hate) m1, stddev_pop(not_hate) s1, avg(non_irony) m2, stddev_pop(non_irony) s2,
+         avg(not_offensive) m3, stddev_pop(not_offensive) s3, avg(positive) m4, stddev_pop(positive) s4,
+         avg(real) m5, stddev_pop(real) s5
+  FROM _sheet
+),
+_z AS (
+  SELECT author_id,
+         CASE WHEN s1 = 0 THEN 0.0 ELSE (not_hate - m1) / s1 END AS z1,
+         CASE WHEN s2 = 0 THEN 0.0 ELSE (non_irony - m2) / s2 END AS z2,
+         CASE WHEN s3 = 0 THEN 0.0 ELSE (not_offensive - m3) / s3 END AS z3,
+         CASE WHEN s4 = 0 THEN 0.0 ELSE (positive - m4) / s4 END AS z4,
+         CASE WHEN s5 = 0 THEN 0.0 ELSE (real - m5) / s5 END AS z5,
+         not_hate, non_irony, not_offensive, positive, real
+  FROM _sheet, _st
+),
+_c AS (
+  SELECT author_id, CASE WHEN coalesce(not_hate, non_irony, not_offensive, positive, real) IS NULL THEN NULL
+    ELSE coalesce(CASE WHEN not_hate IS NOT NULL THEN z1 END, 0) + coalesce(CASE WHEN non_irony IS NOT NULL THEN z2 END, 0)
+       + coalesce(CASE WHEN not_offensive IS NOT NULL THEN z3 END, 0) + coalesce(CASE WHEN positive IS NOT NULL THEN z4 END, 0)
+       + coalesce(CASE WHEN real IS NOT NULL THEN z5 END, 0) END AS composite
+  FROM _z
+)
+SELECT author_id, count(*) AS n_posts, avg(composite) AS composite
+FROM _c WHERE author_id IS NOT NULL AND composite IS NOT NULL GROUP BY author_id
+"""
+
+HUMAN_MODEL_GAP_SQL = "WITH " + MODEL_CTE + "," + RATER_VALUES_CTE + """,
+_h AS (SELECT post_id, task, avg(rating) AS human FROM _rv GROUP BY post_id, task),
+_m AS (
+  SELECT post_id, 'not_hate' AS task, not_hate AS model FROM _sheet
+  UNION ALL SELECT post_id, 'positive', positive FROM _sheet
+  UNION ALL SELECT post_id, 'real', real FROM _sheet
+)
+SELECT h.task, count(*) AS n_posts, avg(abs(m.model - h.human)) AS mean_abs_gap
+FROM _h h JOIN _m m ON m.post_id = h.post_id AND m.task = h.task WHERE m.model IS NOT NULL GROUP BY h.task
+"""
+
+AUTHOR_PROFILE_REPORT_SQL = "WITH " + MODEL_CTE + "," + PROFILES_CTE + """,
+_evid AS (
+  SELECT author_id, score, unnest(evidence) AS e, unnest(generate_series(1, len(evidence))) AS rank
+  FROM _report WHERE task = 'hate'
+)
+SELECT f.author_id, pr.name, f.score, f.rank::INTEGER AS rank, f.e.post_id AS post_id
+FROM _evid f JOIN profiles pr ON try_cast(f.author_id AS BIGINT) = try_cast(pr.id AS BIGINT)
+"""

@@ -10,14 +10,34 @@ from pyspark.sql import functions as F
 from postgauge.functions import text as TX
 from postgauge.operators import embeddings as E
 from postgauge.operators import neural as N
-from postgauge.plans.posts import timeline_posts
+from postgauge.plans.posts import DECODED_POSTS_CTE, timeline_posts
 from postgauge.tables import read_table
 
 VECTOR_DIM = 50
 
 
+# Spark's standard English stop list (the 181 words of StopWordsRemover's "english" list),
+# in its own order.
+ENGLISH_STOP_WORDS = """
+i me my myself we our ours ourselves you your yours yourself yourselves he him his himself she her hers herself it
+its itself they them their theirs themselves what which who whom this that these those am is are was were be been
+being have has had having do does did doing a an the and but if or because as until while of at by for with about
+against between into through during before after above below to from up down in out on off over under again further
+then once here there when where why how all any both each few more most other some such no nor not only own same so
+than too very s t can will just don should now i'll you'll he'll she'll we'll they'll i'd you'd he'd she'd we'd
+they'd i'm you're he's she's it's we're they're i've we've you've they've isn't aren't wasn't weren't haven't hasn't
+hadn't don't doesn't didn't won't wouldn't shan't shouldn't mustn't can't couldn't cannot could here's how's let's
+ought that's there's what's when's where's who's why's would
+""".split()
+
+
 def english_stop_words() -> list[str]:
-    """Spark's standard English stop list (181 words)."""
+    """The engine's standard English stop list (181 words)."""
+    return list(ENGLISH_STOP_WORDS)
+
+
+def engine_stop_words() -> list[str]:
+    """The same list as loaded from Spark MLlib (needs an active session)."""
     return StopWordsRemover.loadDefaultStopWords("english")
 
 
@@ -112,3 +132,57 @@ def greedy_links(posts: DataFrame) -> DataFrame:
 
 def strip_links_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     return greedy_links(timeline_posts(spark, data_dir))
+
+
+# --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
+
+_PUNCT_SQL = "[!\"#$%&''()*+,\\-./:;<=>?@\\[\\\\\\]^_`{|}~]"
+_STOP_SQL = "[" + ", ".join("'" + w.replace("'", "''") + "'" for w in ENGLISH_STOP_WORDS) + "]"
+
+TOKEN_TABLES_CTE = DECODED_POSTS_CTE + f""",
+_alnum AS (
+  SELECT post_id, list_transform(string_split(text, ' '), lambda x: regexp_replace(x, '[^A-Za-z0-9]', '', 'g'))
+    AS tokens
+  FROM posts
+),
+_norm AS (
+  SELECT post_id, string_split(regexp_replace(lower(text), '{_PUNCT_SQL}', '', 'g'), ' ') AS tokens FROM posts
+),
+_content AS (
+  SELECT post_id, list_filter(tokens, lambda t: NOT list_contains({_STOP_SQL}, t)) AS tokens FROM _norm
+)
+"""
+
+ALNUM_TOKENS_SQL = "WITH " + TOKEN_TABLES_CTE + "SELECT * FROM _alnum"
+NORMALIZE_TOKENS_SQL = "WITH " + TOKEN_TABLES_CTE + "SELECT * FROM _norm"
+CONTENT_TOKENS_SQL = "WITH " + TOKEN_TABLES_CTE + "SELECT * FROM _content"
+
+STRIP_LINKS_GREEDY_SQL = "WITH " + DECODED_POSTS_CTE + """
+SELECT post_id, nullif(regexp_extract(text, '{p}'), '') AS url, regexp_replace(text, '{p}', '', 'g') AS text
+FROM posts
+""".replace("{p}", TX.LINK_GREEDY)
+
+EMBED_POST_WORDS_SQL = "WITH " + TOKEN_TABLES_CTE + """,
+_pos AS (
+  SELECT post_id, (generate_subscripts(tokens, 1) - 1)::INTEGER AS position, unnest(tokens) AS token
+  FROM _alnum WHERE tokens IS NOT NULL
+)
+SELECT p.post_id, p.position, p.token,
+       coalesce(v.vector, list_transform(range(50), lambda i: 0.0::FLOAT)) AS vector
+FROM _pos p LEFT JOIN word_vectors v ON v.word = p.token
+"""
+
+EMBED_POSTS_MEAN_SQL = "WITH " + TOKEN_TABLES_CTE + """,
+_tok AS (SELECT post_id, unnest(tokens) AS token FROM _content),
+_known AS (SELECT t.post_id, v.vector FROM _tok t JOIN word_vectors v ON v.word = t.token),
+_n AS (SELECT post_id, count(*)::INTEGER AS n_known FROM _known GROUP BY post_id),
+_el AS (
+  SELECT post_id, generate_subscripts(vector, 1) AS i, unnest(vector)::DOUBLE AS x FROM _known
+),
+_mean AS (
+  SELECT post_id, list(m ORDER BY i) AS vector FROM (SELECT post_id, i, avg(x) AS m FROM _el GROUP BY post_id, i)
+  GROUP BY post_id
+)
+SELECT c.post_id, coalesce(n.n_known, 0)::INTEGER AS n_known, m.vector
+FROM _content c LEFT JOIN _n n USING (post_id) LEFT JOIN _mean m USING (post_id)
+"""

@@ -29,7 +29,7 @@ def read_roster(spark: SparkSession, folder: str) -> DataFrame:
     Files are read whole, one row per file, and split into lines on executors, so line
     numbers are exact; hidden files are dropped by :func:`clean_roster_lines`.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(folder)
+    files = spark.read.option("recursiveFileLookup", True).text(folder, wholetext=True)
     files = files.select(F.col("_metadata.file_path").alias("file_name"), F.split(F.col("value"), "\n", -1).alias("_l"))
     lines = files.select("file_name", F.size("_l").alias("_n"), F.posexplode("_l").alias("_i", "line"))
     # A file ending in a line break has no line after it.

@@ -38,11 +38,7 @@ def timeline_ingest_job(dumps: DataFrame, out_dir: str) -> DataFrame:
     classified.where(F.col("reject_reason").isNotNull()).select(
         "path", "fetched_at", F.col("reject_reason").alias("reason")
     ).write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    pages = (
-        classified.where(F.col("reject_reason").isNull())
-        .select("path", "fetched_at", F.posexplode("pages").alias("page_no", "page_json"))
-        .select("path", "fetched_at", "page_no", F.from_json("page_json", D.POST_PAGE).alias("page"))
-    )
+    pages = D.pages_of(classified, D.POST_PAGE)
     mismatches = D.page_count_mismatches(pages)
     mismatches.write.mode("overwrite").parquet(f"{out_dir}/page_count_mismatches")
     posts = D.latest_copy(D.flatten_posts(pages)).select(*D.POST_COLUMNS)

@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from postgauge.schemas import POST_PAGE, PROFILE_PAGE
+from postgauge.tables import spread
 
 _BOUNDARY = '}""{'
 
@@ -47,7 +48,7 @@ def classify_dumps(dumps: DataFrame, body: str = "body") -> DataFrame:
             F.lit("a literal does not hold a JSON object"),
         )
     )
-    return dumps.withColumn("reject_reason", reason).withColumn(
+    return spread(dumps).withColumn("reject_reason", reason).withColumn(
         "pages", F.when(F.col("reject_reason").isNull(), lits)
     )
 
@@ -61,16 +62,24 @@ def rejected_dumps(dumps: DataFrame) -> DataFrame:
     )
 
 
-def decode_pages(dumps: DataFrame, page_schema) -> DataFrame:
-    """One row per page of every accepted dump: ``path, fetched_at, page_no, page``."""
+def pages_of(classified: DataFrame, page_schema) -> DataFrame:
+    """One row per page of every accepted dump: ``path, fetched_at, page_no, page``.
+
+    Rejected dumps have NULL ``pages`` and explode to nothing, so no filter on the
+    decoded value is needed; the outer generators add no inferred filters either, so
+    each JSON text is parsed exactly once, after the rows have been spread.
+    """
     return (
-        classify_dumps(dumps)
-        .where(F.col("reject_reason").isNull())
-        .select("path", "fetched_at", F.posexplode("pages").alias("page_no", "page_json"))
+        classified.select("path", "fetched_at", F.posexplode_outer("pages").alias("page_no", "page_json"))
+        .where(F.col("page_json").isNotNull())
         .select("path", "fetched_at", "page_no", F.from_json("page_json", page_schema).alias("page"))
     )
 
 
+def decode_pages(dumps: DataFrame, page_schema) -> DataFrame:
+    return pages_of(classify_dumps(dumps), page_schema)
+
+
 def post_pages(dumps: DataFrame) -> DataFrame:
     return decode_pages(dumps, POST_PAGE)
 
@@ -104,7 +113,8 @@ def flatten_posts(pages: DataFrame) -> DataFrame:
     absent; ``annotations`` keeps the named-entity texts for subject counts.
     """
     p = F.col("post")
-    return pages.select("path", "fetched_at", F.explode("page.data").alias("post")).select(
+    records = pages.select("path", "fetched_at", F.explode_outer("page.data").alias("post"))
+    return records.where(F.col("post").isNotNull()).select(
         p["id"].alias("post_id"),
         p["author_id"].alias("author_id"),
         p["conversation_id"].alias("conversation_id"),
@@ -191,7 +201,8 @@ def flatten_profiles(pages: DataFrame) -> DataFrame:
     """Every profile record of every page, public metrics lifted to top-level columns."""
     r = F.col("r")
     m = r["public_metrics"]
-    return pages.select("path", "fetched_at", F.explode("page.data").alias("r")).select(
+    records = pages.select("path", "fetched_at", F.explode_outer("page.data").alias("r"))
+    return records.where(F.col("r").isNotNull()).select(
         r["id"].alias("id"),
         r["username"].alias("username"),
         r["name"].alias("name"),

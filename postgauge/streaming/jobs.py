@@ -153,11 +153,7 @@ def stream_timeline(
             "path", "fetched_at", F.col("reject_reason").alias("reason")
         )
         write_batch_rows(rejected, quarantine, batch_id)
-        pages = (
-            classified.where(F.col("reject_reason").isNull())
-            .select("path", "fetched_at", F.posexplode("pages").alias("page_no", "page_json"))
-            .select("path", "fetched_at", "page_no", F.from_json("page_json", D.POST_PAGE).alias("page"))
-        )
+        pages = D.pages_of(classified, D.POST_PAGE)
         copies = D.flatten_posts(pages).select(*D.POST_COLUMNS).where(F.col("post_id").isNotNull())
         upsert_buckets(spark, posts, copies, ["post_id"], D.latest_copy, n_buckets)
         classified.unpersist()

@@ -96,3 +96,14 @@ def test_sql_is_checked_before_it_runs(spark):
 
     with pytest.raises(AnalysisException):
         query_tables(spark, "SELECT missing_column FROM posts", posts=posts)
+
+
+def test_encoding_audit(spark, scratch):
+    from postgauge.sources.encodings import audit_encodings
+
+    write(f"{scratch}/enc/bom.csv", "\ufeffRepA\r\n")
+    with open(f"{scratch}/enc/bad.bin", "wb") as f:
+        f.write(b"\xff\xfe\x00x")
+    got = {os.path.basename(r["path"]): r for r in audit_encodings(spark, f"{scratch}/enc").collect()}
+    assert got["bom.csv"]["has_bom"] and got["bom.csv"]["valid_utf8"] and got["bom.csv"]["has_carriage_return"]
+    assert not got["bad.bin"]["valid_utf8"] and got["bad.bin"]["has_nul"]

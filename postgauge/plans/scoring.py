@@ -16,7 +16,7 @@ from postgauge.operators.reports import author_report
 from postgauge.operators.standardize import attach_totals
 from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
 from postgauge.schemas import BINARY_TASKS, TASK_SCORE_COLUMN
-from postgauge.session import run_folder
+from postgauge.session import checkpoint_root, run_folder
 from postgauge.sources.labels import parse_class_labels
 from postgauge.sources.sinks import append_table, author_bucket, replace_table, write_bucketed
 from postgauge.tables import read_table
@@ -162,27 +162,38 @@ def author_scores(post_scores: DataFrame, posts: DataFrame | None = None) -> Dat
     )
 
 
+def scored_once(posts: DataFrame, weights: DataFrame, tasks: list[str]) -> DataFrame:
+    """Scores of every scorable post (with its text), computed once and checkpointed into
+    the shared checkpoint folder: the mean and the evidence both read them, so the model
+    runs once per post however many roll-ups follow."""
+    base = scorable(posts).select("post_id", "author_id", "text")
+    return binary_scores(base, weights, tasks, keep=("text",)).checkpoint(eager=True)
+
+
 def score_report(posts: DataFrame, weights: DataFrame, tasks="all") -> DataFrame:
     """Validate the request, then score every scorable post and report per author."""
     wanted = resolve_tasks(tasks)
     validate_posts(posts)
-    base = scorable(posts).select("post_id", "author_id", "text")
-    return author_scores(binary_scores(base, weights, wanted, keep=("text",)))
+    checkpoint_root(posts.sparkSession)
+    return author_scores(scored_once(posts, weights, wanted))
 
 
-def score_report_job(posts: DataFrame, weights: DataFrame, out_dir: str, tasks="all", n_buckets: int = 64) -> DataFrame:
+def score_report_job(
+    posts: DataFrame, weights: DataFrame, out_dir: str, tasks="all", n_buckets: int | None = None
+) -> DataFrame:
     """The scoring job with its outputs: post scores per task, then author scores per task
-    with evidence as JSON, both laid out by task and author bucket. Rewriting replaces only
-    the buckets written. Author results are computed from the stored post scores, so the
+    with evidence as JSON, both laid out by task and author bucket (as many buckets as
+    shuffle partitions unless given). Rewriting replaces only the buckets written; the
     model runs once per post."""
     spark = posts.sparkSession
     wanted = resolve_tasks(tasks)
     validate_posts(posts)
-    base = scorable(posts).select("post_id", "author_id", "text")
-    scores = binary_scores(base, weights, wanted).withColumn("bucket", author_bucket("author_id", n_buckets))
-    write_bucketed(scores, f"{out_dir}/post_scores", ["task", "bucket"])
-    stored = spark.read.parquet(f"{out_dir}/post_scores").where(F.col("task").isin(wanted))
-    report = author_scores(stored.select("task", "post_id", "author_id", "score"), base)
+    checkpoint_root(spark)
+    n_buckets = n_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    scores = scored_once(posts, weights, wanted)
+    write_bucketed(scores.drop("text").withColumn("bucket", author_bucket("author_id", n_buckets)),
+                   f"{out_dir}/post_scores", ["task", "bucket"])
+    report = author_scores(scores)
     write_bucketed(report.withColumn("bucket", author_bucket("author_id", n_buckets)), f"{out_dir}/author_scores",
                    ["task", "bucket"], fmt="json")
     fields = report.schema.fields
@@ -365,8 +376,11 @@ def post_composites(sheet: DataFrame, cols: list[str] = COMPOSITE_SCORES, signs:
 
 
 def post_composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The other composite; the score sheet is checkpointed because the standardization
+    reads it twice (statistics, then values)."""
     posts, weights, labels = model_inputs(spark, data_dir)
-    return post_composites(score_sheet(posts, weights, labels))
+    checkpoint_root(spark)
+    return post_composites(score_sheet(posts, weights, labels).checkpoint(eager=True))
 
 
 # --- agreement with human raters -----------------------------------------------------------

@@ -18,6 +18,7 @@ from postgauge.plans.posts import (
     unify_posts,
 )
 from postgauge.sources.rosters import audit_files, clean_roster_lines
+from postgauge.session import run_folder
 from postgauge.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -81,8 +82,9 @@ def authors_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return attach_metadata(current_profiles(spark, data_dir), read_table(spark, data_dir, "author_meta"))
 
 
-def opted_out(opt_outs: DataFrame, profiles: DataFrame, exports_clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The opted-out handles (lower case) and the author IDs they belong to."""
+def opted_out(opt_outs: DataFrame, profiles: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The opted-out handles (lower case) and the author IDs they belong to. Export rows
+    find their author through the same lower-cased username, so the profiles name them."""
     handles = opt_outs.select(F.lower("handle").alias("_h")).distinct()
     by_profile = profiles.join(handles, F.lower(F.col("username")) == F.col("_h"), "left_semi").select(
         F.col("id").alias("author_id")
@@ -102,7 +104,7 @@ def remove_authors(posts: DataFrame, handles: DataFrame, author_ids: DataFrame,
 
 def remove_opted_out(opt_outs: DataFrame, profiles: DataFrame, exports_clean: DataFrame, api_posts: DataFrame):
     """The unified post table without the posts of authors who asked to be removed."""
-    handles, ids = opted_out(opt_outs, profiles, exports_clean)
+    handles, ids = opted_out(opt_outs, profiles)
     posts = unify_posts(exports_clean, api_posts, profiles)
     return remove_authors(posts, handles, ids).select("post_id", "author_id", "username", "created_at", "text", "origin")
 
@@ -110,17 +112,40 @@ def remove_opted_out(opt_outs: DataFrame, profiles: DataFrame, exports_clean: Da
 def remove_from_scores(loaded: DataFrame, opt_outs: DataFrame, profiles: DataFrame) -> DataFrame:
     """Loaded score rows without the opted-out authors; z-scores and percentiles computed
     from the result no longer count them."""
-    handles, ids = opted_out(opt_outs, profiles, None)
+    handles, ids = opted_out(opt_outs, profiles)
     return remove_authors(loaded, handles, ids, id_col="user_id", name_col=None)
 
 
-def remove_opted_out_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    return remove_opted_out(
-        read_table(spark, data_dir, "opt_outs"),
-        current_profiles(spark, data_dir),
-        clean_exports(read_table(spark, data_dir, "post_exports")),
-        timeline_posts(spark, data_dir),
+def purge_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Remove opted-out authors everywhere before reports are built: the unified posts,
+    the loaded score tables, and the z-scores (leaderboard) and post percentiles computed
+    again from what remains. Each result is written below ``out_dir``; returns the posts."""
+    from postgauge.operators.ranking import percent_rank_exact
+    from postgauge.plans.scores import author_means, combine, leaderboard, loaded_scores
+    from postgauge.sources.score_files import post_score_rows
+
+    opt_outs = read_table(spark, data_dir, "opt_outs")
+    profiles = current_profiles(spark, data_dir)
+    exports_clean = clean_exports(read_table(spark, data_dir, "post_exports"))
+    remove_opted_out(opt_outs, profiles, exports_clean, timeline_posts(spark, data_dir)).write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/posts")
+    remove_from_scores(loaded_scores(spark, data_dir), opt_outs, profiles).write.mode("overwrite").parquet(
+        f"{out_dir}/score_tables"
     )
+    kept = spark.read.parquet(f"{out_dir}/score_tables")
+    post_rows = post_score_rows(kept)
+    leaderboard(combine(author_means(post_rows)), profiles).write.mode("overwrite").parquet(f"{out_dir}/leaderboard")
+    percent_rank_exact(post_rows.select("task", "user_id", "tweet_id", "score"), ["task"], "score").write.mode(
+        "overwrite"
+    ).parquet(f"{out_dir}/post_percentiles")
+    return spark.read.parquet(f"{out_dir}/posts")
+
+
+def remove_opted_out_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts without opted-out authors; the purge also rewrites the score tables and the
+    z-scores and percentiles derived from them (see :func:`purge_job`)."""
+    return purge_job(spark, data_dir, run_folder(spark, "opt_out_purge"))
 
 
 # --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------

@@ -107,3 +107,16 @@ def test_encoding_audit(spark, scratch):
     got = {os.path.basename(r["path"]): r for r in audit_encodings(spark, f"{scratch}/enc").collect()}
     assert got["bom.csv"]["has_bom"] and got["bom.csv"]["valid_utf8"] and got["bom.csv"]["has_carriage_return"]
     assert not got["bad.bin"]["valid_utf8"] and got["bad.bin"]["has_nul"]
+
+
+def test_purge_removes_opted_out_authors_everywhere(spark, data_root, scratch):
+    from postgauge.plans.authors import purge_job
+
+    d = os.path.join(data_root, "sf0.001")
+    posts = purge_job(spark, d, scratch)
+    handles = {r["handle"].lower() for r in spark.read.parquet(f"{d}/opt_outs.parquet").collect()}
+    assert not [r for r in posts.collect() if r["username"] and r["username"].lower() in handles]
+    board = spark.read.parquet(f"{scratch}/leaderboard")
+    assert not [r for r in board.collect() if r["username"] and r["username"].lower() in handles]
+    scaled = [r["scaled_not_hate"] for r in board.collect() if r["scaled_not_hate"] is not None]
+    assert abs(sum(scaled) / len(scaled)) < 1e-9

@@ -298,6 +298,36 @@ POST_SCHEMA = T.StructType(
 )
 
 
+def quarantine_of(timeline: DataFrame, profiles: DataFrame) -> DataFrame:
+    """Every timeline or profile dump that does not decode, with the reason."""
+    t = D.rejected_dumps(timeline).withColumn("dump", F.lit("timeline"))
+    p = D.rejected_dumps(profiles).withColumn("dump", F.lit("profile"))
+    return t.unionByName(p).select("dump", "path", "fetched_at", "reason")
+
+
+def dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    return quarantine_of(read_table(spark, data_dir, "timeline_dumps"), read_table(spark, data_dir, "profile_dumps"))
+
+
+def page_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline pages whose number of posts differs from the count the page states."""
+    return D.page_count_mismatches(D.post_pages(read_table(spark, data_dir, "timeline_dumps")))
+
+
+def monthly_activity(posts: DataFrame) -> DataFrame:
+    """Posts per author and UTC calendar month, split by where the copy came from."""
+    rows = posts.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
+    return rows.groupBy("author_id", F.date_format("created_at", "yyyy-MM").alias("month")).agg(
+        F.count(F.lit(1)).alias("n_posts"),
+        F.count(F.when(F.col("origin") == "api", F.lit(1))).alias("n_api"),
+        F.count(F.when(F.col("origin") == "export", F.lit(1))).alias("n_export"),
+    )
+
+
+def author_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return monthly_activity(unified(spark, data_dir))
+
+
 # --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
 
 # Decodes the dumps independently of Spark: the same literal-splitting rule, DuckDB's JSON
@@ -502,3 +532,49 @@ SELECT count(*) AS n_author_years, avg(n) AS avg_posts_per_author_year, coalesce
 FROM _ay
 """
 )
+
+DUMP_QUARANTINE_SQL = """
+WITH _d AS (
+  SELECT 'timeline' AS dump, path, fetched_at, body FROM timeline_dumps
+  UNION ALL SELECT 'profile', path, fetched_at, body FROM profile_dumps
+),
+_l AS (
+  SELECT *, '[' || replace(body, '}""{', '}","{') || ']' AS _arr,
+         1 + (length(body) - length(replace(body, '}""{', ''))) // 4 AS _n
+  FROM _d
+),
+_r AS (
+  SELECT dump, path, fetched_at, CASE
+    WHEN body IS NULL OR body = '' THEN 'empty body'
+    WHEN NOT starts_with(body, '"') OR NOT json_valid(_arr) OR json_array_length(_arr::JSON) <> _n
+      THEN 'not a run of JSON string literals'
+    WHEN NOT list_bool_and(list_transform(from_json(_arr, '["VARCHAR"]'),
+                                          lambda s: json_valid(s) AND json_type(s) = 'OBJECT'))
+      THEN 'a literal does not hold a JSON object'
+    END AS reason
+  FROM _l
+)
+SELECT * FROM _r WHERE reason IS NOT NULL
+"""
+
+PAGE_COUNT_MISMATCHES_SQL = "WITH " + DECODED_POSTS_CTE + """,
+_pg AS (
+  SELECT path, generate_subscripts(_pages, 1) - 1 AS page_no, unnest(_pages) AS page FROM _ok
+),
+_c AS (
+  SELECT path, page_no::INTEGER AS page_no, coalesce(json_array_length(json_extract(page, '$.data')), 0)::INTEGER
+           AS n_records,
+         try_cast(json_extract(page, '$.meta.result_count') AS BIGINT) AS result_count
+  FROM _pg
+)
+SELECT * FROM _c WHERE result_count IS NULL OR n_records <> result_count
+"""
+
+AUTHOR_MONTHLY_ACTIVITY_SQL = (
+    "WITH " + DEDUPLICATED_EXPORTS_CTE + "," + DECODED_POSTS_CTE + "," + PROFILES_CTE + UNIFIED_POSTS_CTE
+    + """
+SELECT author_id, strftime(created_at AT TIME ZONE 'UTC', '%Y-%m') AS month, count(*) AS n_posts,
+       count(*) FILTER (WHERE origin = 'api') AS n_api, count(*) FILTER (WHERE origin = 'export') AS n_export
+FROM unified WHERE author_id IS NOT NULL AND created_at IS NOT NULL GROUP BY 1, 2
+"""
+)

@@ -106,3 +106,27 @@ def test_matches_python_decoder_on_the_tables(spark, data_root):
                     expected[post["id"]] = (key, post["text"])
     got = {r["post_id"]: r["text"] for r in D.ingest_timeline(spark.read.parquet(path)).collect()}
     assert got == {k: v[1] for k, v in expected.items()}
+
+
+def test_quarantine_and_mismatches_match_reference_sql(spark, scratch):
+    import duckdb
+
+    from postgauge.plans import posts as P
+    from tests.helpers import duck_rows, rows
+
+    good = literal({"data": [{"id": "1"}, {"id": "2"}], "meta": {"result_count": 3}})
+    empty = literal({"meta": {"result_count": 0}})
+    timeline = [("t1.json", T0, good + empty), ("t2.json", T0, good[:-4]), ("t3.json", T0, ""),
+                ("t4.json", T0, json.dumps("[1]")), ("t5.json", T0, good + " " + good)]
+    profiles = [("p1.json", T1, literal({"errors": [{"value": "x"}]})), ("p2.json", T1, "not json")]
+    schema = "path string, fetched_at timestamp, body string"
+    spark.createDataFrame(timeline, schema).write.parquet(f"{scratch}/timeline_dumps.parquet")
+    spark.createDataFrame(profiles, schema).write.parquet(f"{scratch}/profile_dumps.parquet")
+    con = duckdb.connect()
+    for t in ("timeline_dumps", "profile_dumps"):
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{scratch}/{t}.parquet/*.parquet')")
+    for job, sql in [(P.dump_quarantine, P.DUMP_QUARANTINE_SQL), (P.page_count_mismatches, P.PAGE_COUNT_MISMATCHES_SQL)]:
+        df = job(spark, scratch)
+        cols, expected = duck_rows(con, sql)
+        assert df.columns == cols
+        assert rows(df) == expected and expected

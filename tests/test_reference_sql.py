@@ -49,6 +49,9 @@ CASES = {
     "hydrate_posts": (posts.hydrate_posts, posts.HYDRATE_POSTS_SQL),
     "unified_posts": (posts.unified_posts, posts.UNIFIED_POSTS_SQL),
     "posting_rate": (posts.posting_rate, posts.POSTING_RATE_SQL),
+    "dump_quarantine": (posts.dump_quarantine, posts.DUMP_QUARANTINE_SQL),
+    "page_count_mismatches": (posts.page_count_mismatches, posts.PAGE_COUNT_MISMATCHES_SQL),
+    "author_monthly_activity": (posts.author_monthly_activity, posts.AUTHOR_MONTHLY_ACTIVITY_SQL),
     "alnum_tokens": (tokens.alnum_tokens, tokens.ALNUM_TOKENS_SQL),
     "normalize_tokens": (tokens.normalize_tokens, tokens.NORMALIZE_TOKENS_SQL),
     "content_tokens": (tokens.content_tokens, tokens.CONTENT_TOKENS_SQL),

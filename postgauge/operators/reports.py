@@ -30,18 +30,28 @@ def author_report(
     text: str = "text",
     k: int = 3,
     decimals: int = 4,
+    stat: str = "mean",
 ) -> DataFrame:
     """Per group: ``score`` = mean post score rounded half-up, ``n_posts`` = scored posts,
     ``evidence`` = the k lowest posts (score, post_id, text), ascending.
 
+    ``stat="median"`` reports the median instead, from Spark's mergeable quantile sketch
+    (relative rank error 1e-4), so a very large group still needs bounded memory.
+
     The mean is a map-side combined aggregate and the evidence a group limit that runs
     before the shuffle as well, so an author with a tenth of all posts is never one task's
     whole input. The two results meet in a join on the group key, whose sides arrive
     partitioned the same way.
     """
+    if stat == "mean":
+        center = F.avg(score)
+    elif stat == "median":
+        center = F.percentile_approx(score, 0.5, 10000)
+    else:
+        raise ValueError(f"unknown statistic {stat!r}; use 'mean' or 'median'")
     scored = scores.where(F.col(score).isNotNull())
     means = scored.groupBy(*group_cols).agg(
-        F.round(F.avg(score), decimals).alias("score"), F.count(F.lit(1)).alias("n_posts")
+        F.round(center, decimals).alias("score"), F.count(F.lit(1)).alias("n_posts")
     )
     low = lowest_posts(scored, group_cols, score, post_id, k, "_rank")
     evidence = low.groupBy(*group_cols).agg(

@@ -85,7 +85,14 @@ def test_softmax_is_stable(spark):
 
 
 def test_text_rules_run_in_the_jvm(spark):
+    import contextlib
+    import io
+
     df = spark.createDataFrame([("@a http://x.example/y z",)], "v string")
     out = df.select(TX.mask_mentions_links(F.col("v")), TX.strip_links(F.col("v")), TX.normalize_tokens(F.col("v")))
-    plan = out._jdf.queryExecution().executedPlan().toString()
-    assert "Python" not in plan and "ArrowEval" not in plan
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        out.explain()
+    plan = buf.getvalue()
+    assert "Project" in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

@@ -42,6 +42,13 @@ DUMP_SCHEMA = T.StructType(
     ]
 )
 EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+# Columns of a loaded score table; a row with a NULL path marks a table rebuilt empty.
+_LOADED_SCHEMA = T.StructType(
+    [T.StructField(c, t) for c, t in [("table_name", T.StringType()), ("task", T.StringType()),
+                                      ("path", T.StringType()), ("row_no", T.LongType()),
+                                      ("user_id", T.StringType()), ("tweet_id", T.StringType()),
+                                      ("score", T.DoubleType()), ("evidence", T.StringType())]]
+)
 
 
 def arrivals(spark: SparkSession, folder: str, schema: T.StructType, files_per_batch: int | None = None) -> DataFrame:
@@ -91,7 +98,10 @@ def refresh_score_tables(
         if not touched:
             return
         rows = _raw_landings(spark, raw).where(F.col("table_name").isin(touched)).drop("table_name")
-        replace_partitions(SF.load_score_rows(rows), tables, ["table_name"])
+        markers = spark.createDataFrame([(t,) for t in touched], "table_name string").select(
+            "table_name", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _LOADED_SCHEMA.fields[1:]]
+        )
+        replace_partitions(SF.load_score_rows(rows).unionByName(markers), tables, ["table_name"])
         log.info("batch %d replaced score tables %s", batch_id, touched)
 
     run_available(arrivals(spark, landing, SCORE_FILE_SCHEMA, files_per_batch), handle, checkpoint)
@@ -102,38 +112,89 @@ def stored_score_tables(spark: SparkSession, out_dir: str) -> DataFrame:
     if tables is None:
         return spark.createDataFrame([], "table_name string, task string, path string, row_no bigint, "
                                          "user_id string, tweet_id string, score double, evidence string")
-    return tables.select(*SF.LOADED_COLUMNS)
+    return tables.where(F.col("path").isNotNull()).select(*SF.LOADED_COLUMNS)
+
+
+def _merge_landing_index(rows: DataFrame) -> DataFrame:
+    """One row per path: its latest landing and the user buckets that landing's rows fall
+    in (a landing split over several batches unions its buckets)."""
+    per_landing = rows.groupBy("path", "landed_at", "table_name").agg(
+        F.array_distinct(F.flatten(F.collect_list("ubuckets"))).alias("ubuckets")
+    )
+    latest = per_landing.groupBy("path").agg(
+        F.max_by(F.struct("landed_at", "table_name", "ubuckets"), F.col("landed_at")).alias("_l")
+    )
+    return latest.select("path", "_l.landed_at", "_l.table_name", "_l.ubuckets")
+
+
+def _touched_pairs(index: DataFrame | None, paths: DataFrame) -> set[tuple[str, int]]:
+    """(table, user bucket) pairs of the given paths' current landings in the index."""
+    if index is None:
+        return set()
+    hit = index.join(paths, "path", "left_semi").select("table_name", F.explode("ubuckets").alias("ubucket"))
+    return {(r["table_name"], int(r["ubucket"])) for r in hit.distinct().collect()}
 
 
 def stream_author_means(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, n_buckets: int = 64,
+    files_per_batch: int | None = None,
 ) -> None:
     """Keep each author's mean post score per task current as score files land.
 
-    A re-landed file replaces its earlier rows, so every touched task's means are
-    recomputed from the current post scores (never from rounded means) and the task's
-    partition of the stored table replaced.
+    Raw post-score rows are stored by table, user bucket and batch. A small landing index
+    keeps, per path, its latest landing and the user buckets that landing touches. A batch
+    recomputes only the buckets of its new landings and of the landings they replace
+    (which retracts the replaced rows), from the current post scores, never from rounded
+    means, and rewrites just those partitions of the stored table. A bucket left without
+    authors is rewritten with a marker row, so nothing stale survives.
     """
     from postgauge.plans.scores import author_means
+    from postgauge.streaming.store import bucket_of
 
-    raw, means = f"{out_dir}/_landed", f"{out_dir}/author_means"
+    raw, index_path, means = f"{out_dir}/_landed", f"{out_dir}/_landings", f"{out_dir}/author_means"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         routed = batch.withColumn("table_name", SF.route(F.col("path")))
-        routed = routed.where(F.startswith(F.col("table_name"), F.lit("tweets_"))).persist()
-        write_batch_rows(routed, raw, batch_id, ("table_name",))
-        touched = [r["table_name"] for r in routed.select("table_name").distinct().collect()]
+        routed = routed.where(F.startswith(F.col("table_name"), F.lit("tweets_")))
+        routed = routed.withColumn("ubucket", bucket_of(["c1"], n_buckets)).persist()
+        write_batch_rows(routed, raw, batch_id, ("table_name", "ubucket"))
+        landings = routed.groupBy("path", "landed_at", "table_name").agg(F.collect_set("ubucket").alias("ubuckets"))
+        paths = landings.select("path").distinct()
+        touched = _touched_pairs(read_if_exists(spark, index_path), paths)
+        upsert_buckets(spark, index_path, landings, ["path"], _merge_landing_index, n_buckets)
+        touched |= _touched_pairs(read_if_exists(spark, index_path), paths)
         routed.unpersist()
         if not touched:
             return
-        rows = _raw_landings(spark, raw).where(F.col("table_name").isin(touched)).drop("table_name")
-        replace_partitions(author_means(SF.post_score_rows(SF.load_score_rows(rows))), means, ["task"])
+        pairs = spark.createDataFrame(sorted(touched), "table_name string, ubucket int")
+        tables = sorted({t for t, _ in touched})
+        buckets = sorted({b for _, b in touched})
+        rows = (
+            spark.read.parquet(raw)
+            .where(F.col("table_name").isin(tables) & F.col("ubucket").isin(buckets))
+            .join(F.broadcast(pairs), ["table_name", "ubucket"], "left_semi")
+        )
+        index = spark.read.parquet(index_path).select("path", "landed_at")
+        current = rows.join(index, ["path", "landed_at"], "left_semi").select(*SCORE_FILE_SCHEMA.fieldNames())
+        fresh = author_means(SF.post_score_rows(SF.load_score_rows(current)))
+        fresh = fresh.withColumn("ubucket", bucket_of(["user_id"], n_buckets))
+        markers = pairs.select(
+            F.element_at(F.split("table_name", "_"), -1).alias("task"),
+            F.lit(None).cast("string").alias("user_id"),
+            F.lit(0).cast("long").alias("n_posts"),
+            F.lit(0).cast("long").alias("n_scored"),
+            F.lit(None).cast("double").alias("score"),
+            "ubucket",
+        )
+        replace_partitions(fresh.unionByName(markers), means, ["task", "ubucket"])
 
     run_available(arrivals(spark, landing, SCORE_FILE_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def stored_author_means(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/author_means").select("task", "user_id", "n_posts", "n_scored", "score")
+    """The stored means, marker rows of empty buckets left out."""
+    stored = spark.read.parquet(f"{out_dir}/author_means").where(F.col("user_id").isNotNull())
+    return stored.select("task", "user_id", "n_posts", "n_scored", "score")
 
 
 # --- timeline dumps: keep the decoded post table current -----------------------------------

@@ -112,3 +112,17 @@ def test_resumed_scoring_has_each_post_once(spark, scratch):
     posts = spark.createDataFrame(p1 + p2, schema)
     expected = score_report(posts, weights, "all")
     assert rows(J.stored_author_scores(spark, f"{scratch}/out")) == rows(expected)
+
+
+def test_replaced_file_leaves_no_stale_author(spark, scratch):
+    # A file first lands with one author's rows, then lands again with another author's.
+    first = [("tweets_score_hate/x.csv", T(2024, 1, 1), 2, "7", "70", "0.2")]
+    second = [("tweets_score_hate/x.csv", T(2024, 2, 1), 2, "8", "80", "0.6")]
+    for part in (first, second):
+        land(spark, part, SCORE_SCHEMA, f"{scratch}/landing")
+        J.stream_author_means(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+        J.refresh_score_tables(spark, f"{scratch}/landing", f"{scratch}/out2", f"{scratch}/cp2")
+    got = [(r["user_id"], r["score"]) for r in J.stored_author_means(spark, f"{scratch}/out").collect()]
+    assert got == [("8", 0.6)]
+    tables = J.stored_score_tables(spark, f"{scratch}/out2").collect()
+    assert [(r["user_id"], r["score"]) for r in tables] == [("8", 0.6)]

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from postgauge.session import cut_lineage
+
 
 def _n_ranges(df: DataFrame, n_ranges: int | None) -> int:
     if n_ranges:
@@ -28,14 +30,16 @@ def ranged_prefix(
     """Add ``_before`` (summed weight of all earlier rows of the same group, by the order)
     and ``_group_total``. Rows must be distinct in (group, order).
 
-    The rows are range-partitioned on (group, order); each range gets its local running
-    sum with a window over that range only, and a small (ranges x groups) table of range
-    totals gives each range its offset.
+    The rows are range-partitioned on (group, order) and checkpointed with their range
+    number, so the running sums and the range totals read the same stored ranges instead
+    of computing and sampling the input twice. Each range gets its local running sum with a
+    window over that range only, and a small (ranges x groups) table of range totals gives
+    each range its offset; it is broadcast, which suits a handful of groups.
     """
     w = F.col(weight) if weight else F.lit(1)
     keyed = df.withColumn("_w", w.cast("long"))
     ranged = keyed.repartitionByRange(_n_ranges(df, n_ranges), *[F.col(g) for g in group_cols], *order_cols)
-    ranged = ranged.withColumn("_range", F.spark_partition_id())
+    ranged = cut_lineage(ranged.withColumn("_range", F.spark_partition_id()))
     local = Window.partitionBy("_range", *group_cols).orderBy(*order_cols).rowsBetween(
         Window.unboundedPreceding, -1
     )

@@ -7,7 +7,9 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from postgauge.operators.ranking import key_batches
+from postgauge.operators.ranking import key_batches, percent_rank_exact
+from postgauge.plans.scores import author_means, combine, leaderboard, loaded_scores
+from postgauge.sources.score_files import post_score_rows
 from postgauge.plans.exports import DEDUPLICATED_EXPORTS_CTE, clean_exports
 from postgauge.plans.posts import (
     DECODED_POSTS_CTE,
@@ -120,10 +122,6 @@ def purge_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Remove opted-out authors everywhere before reports are built: the unified posts,
     the loaded score tables, and the z-scores (leaderboard) and post percentiles computed
     again from what remains. Each result is written below ``out_dir``; returns the posts."""
-    from postgauge.operators.ranking import percent_rank_exact
-    from postgauge.plans.scores import author_means, combine, leaderboard, loaded_scores
-    from postgauge.sources.score_files import post_score_rows
-
     opt_outs = read_table(spark, data_dir, "opt_outs")
     profiles = current_profiles(spark, data_dir)
     exports_clean = clean_exports(read_table(spark, data_dir, "post_exports"))

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postgauge.functions.text import digit_sort_key
 from postgauge.operators.ranking import top_k_per_group
-from postgauge.plans.exports import DEDUPLICATED_EXPORTS_CTE, clean_exports
-from postgauge.session import run_folder
+from postgauge.plans.exports import DEDUPLICATED_EXPORTS_CTE, clean_exports, post_ids
+from postgauge.session import cut_lineage, run_folder
 from postgauge.sources import dumps as D
 from postgauge.sources.sinks import read_ndjson, write_ndjson
 from postgauge.tables import read_table
@@ -71,7 +71,7 @@ def upsert_profile_table(spark: SparkSession, table_path: str, incoming: DataFra
     so the table can then be overwritten in place.
     """
     stored = spark.read.parquet(table_path) if exists else None
-    merged = merge_profiles(stored, incoming).checkpoint(eager=True)
+    merged = cut_lineage(merge_profiles(stored, incoming))
     merged.write.mode("overwrite").parquet(table_path)
     return spark.read.parquet(table_path)
 
@@ -106,8 +106,6 @@ def hydrate(posts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def hydrate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    from postgauge.plans.exports import post_ids
-
     ids = post_ids(clean_exports(read_table(spark, data_dir, "post_exports")))
     return hydrate(timeline_posts(spark, data_dir), ids).select("post_id", "author_id", "created_at", "text")
 
@@ -129,8 +127,6 @@ def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_posts(posts: DataFrame, n: int = 20) -> DataFrame:
     """A repeatable preview: the first n posts by creation time (NULL last), then ID."""
-    from pyspark.sql import Window
-
     order = [F.col("created_at").asc_nulls_last(), F.col("post_id").asc()]
     head = posts.orderBy(*order).limit(n)
     return head.select(

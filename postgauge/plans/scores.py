@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from postgauge.functions.text import digit_sort_key
+from postgauge.operators.clustering import assign_clusters, cost, distinct_points, fit_kmeans, single_cluster_cost
 from postgauge.operators.ranking import global_positions, percent_rank_approx, percent_rank_exact, top_k_per_group
 from postgauge.operators.reports import lowest_posts
 from postgauge.operators.standardize import standardize
 from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
 from postgauge.schemas import BINARY_TASKS, TASK_SCORE_COLUMN
-from postgauge.session import run_folder
+from postgauge.session import cut_lineage, run_folder
 from postgauge.sources import score_files as SF
 from postgauge.sources.sinks import export_csv
 from postgauge.tables import read_table
@@ -228,8 +229,6 @@ CLUSTER_SEED = 42
 
 def cluster_features(features: DataFrame, k: int = 4, seed: int = CLUSTER_SEED) -> DataFrame:
     """The feature table with a ``cluster`` column (NULL for rows missing a feature)."""
-    from postgauge.operators.clustering import assign_clusters, fit_kmeans
-
     centers = fit_kmeans(features, CLUSTER_FEATURES, k, seed)
     return assign_clusters(features, CLUSTER_FEATURES, centers)
 
@@ -238,7 +237,7 @@ def cluster_job(features_path: str, spark: SparkSession, k: int = 4, seed: int =
     """Cluster the stored feature table and write the cluster column back into it. The
     result is checkpointed first so the table it was read from can be replaced."""
     features = spark.read.parquet(features_path)
-    clustered = cluster_features(features, k, seed).checkpoint(eager=True)
+    clustered = cut_lineage(cluster_features(features, k, seed))
     clustered.write.mode("overwrite").parquet(features_path)
     return spark.read.parquet(features_path)
 
@@ -260,8 +259,6 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED) -> DataFrame:
     """Within-cluster sum of squares for each k up to the number of distinct points."""
-    from postgauge.operators.clustering import cost, distinct_points, fit_kmeans, single_cluster_cost
-
     data = features.select(*CLUSTER_FEATURES).persist()
     try:
         n = distinct_points(data, CLUSTER_FEATURES)

@@ -6,19 +6,20 @@ text column into logits could take its place (see ``operators.linear_model``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postgauge.functions.text import mask_mentions_links as mask_expr
 from postgauge.operators.linear_model import class_probabilities, class_probability, task_columns
 from postgauge.operators.reports import author_report
-from postgauge.operators.standardize import attach_totals
+from postgauge.operators.standardize import attach_totals, standardize
 from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
 from postgauge.schemas import BINARY_TASKS, TASK_SCORE_COLUMN
-from postgauge.session import checkpoint_root, run_folder
+from postgauge.session import checkpoint_root, cut_lineage, run_folder
 from postgauge.sources.labels import parse_class_labels
-from postgauge.sources.sinks import append_table, author_bucket, replace_table, write_bucketed
+from postgauge.sources.score_files import author_score_rows, load_score_rows
+from postgauge.sources.sinks import append_table, author_bucket, export_csv, read_csv, replace_table, write_bucketed
 from postgauge.tables import read_table
 
 SENTIMENT_CLASSES = ["negative", "neutral", "positive"]
@@ -167,7 +168,7 @@ def scored_once(posts: DataFrame, weights: DataFrame, tasks: list[str]) -> DataF
     the shared checkpoint folder: the mean and the evidence both read them, so the model
     runs once per post however many roll-ups follow."""
     base = scorable(posts).select("post_id", "author_id", "text")
-    return binary_scores(base, weights, tasks, keep=("text",)).checkpoint(eager=True)
+    return cut_lineage(binary_scores(base, weights, tasks, keep=("text",)))
 
 
 def score_report(posts: DataFrame, weights: DataFrame, tasks="all") -> DataFrame:
@@ -273,8 +274,6 @@ def rank_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scored_posts_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The score sheet, exported as quoted headered CSV (no index column) and read back."""
-    from postgauge.sources.sinks import export_csv, read_csv
-
     posts, weights, labels = model_inputs(spark, data_dir)
     sheet = score_sheet(posts, weights, labels)
     out = run_folder(spark, "scored_posts")
@@ -323,8 +322,6 @@ def pending(posts: DataFrame, author_scores_loaded: DataFrame, tasks: list[str]
 
 
 def pending_authors(spark: SparkSession, data_dir: str) -> DataFrame:
-    from postgauge.sources.score_files import author_score_rows, load_score_rows
-
     loaded = author_score_rows(load_score_rows(read_table(spark, data_dir, "score_files")))
     return pending(timeline_posts(spark, data_dir), loaded)
 
@@ -360,8 +357,6 @@ COMPOSITE_SCORES = ["not_hate", "non_irony", "not_offensive", "positive", "real"
 def post_composites(sheet: DataFrame, cols: list[str] = COMPOSITE_SCORES, signs: dict[str, float] | None = None):
     """Standardize each post score over all posts, sum the signed z-values per post (NULL
     if all are NULL) and average the post composites per author."""
-    from postgauge.operators.standardize import standardize
-
     signs = signs or {}
     z = standardize(sheet, cols, prefix="_z_")
     terms = [F.col(f"_z_{c}") * F.lit(float(signs.get(c, 1.0))) for c in cols]
@@ -380,7 +375,7 @@ def post_composite_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     reads it twice (statistics, then values)."""
     posts, weights, labels = model_inputs(spark, data_dir)
     checkpoint_root(spark)
-    return post_composites(score_sheet(posts, weights, labels).checkpoint(eager=True))
+    return post_composites(cut_lineage(score_sheet(posts, weights, labels)))
 
 
 # --- agreement with human raters -----------------------------------------------------------
@@ -428,8 +423,6 @@ def rater_gap(ratings: DataFrame) -> DataFrame:
     sum_k v_k * c_k * (raters below - raters above). The window runs over the distinct
     values of one post, not over its raters.
     """
-    from pyspark.sql import Window
-
     values = rater_values(ratings).groupBy("post_id", "task", "rating").agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy("post_id", "task")
     below = Window.partitionBy("post_id", "task").orderBy("rating").rowsBetween(Window.unboundedPreceding, -1)

@@ -7,7 +7,7 @@ landing replaces the earlier ones.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from postgauge.schemas import SCORE_TABLES, score_table_schema
@@ -95,8 +95,6 @@ def quarantine_rows(landed: DataFrame) -> DataFrame:
 
 def author_score_history(landed: DataFrame) -> DataFrame:
     """How each stored author score changed across re-landings of its file."""
-    from pyspark.sql import Window
-
     rows = landed.where(F.col("row_no") == 2).withColumn("table_name", route(F.col("path")))
     rows = rows.where(F.startswith(F.col("table_name"), F.lit("users_")))
     w = Window.partitionBy("path").orderBy("landed_at")

@@ -16,11 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postgauge.plans.exports import EXPORT_COLUMNS, ORDER_FIELDS, bind_export_columns, drop_header_rows, finish_export_rows
+from postgauge.plans.scores import author_means
 from postgauge.plans.scoring import author_scores, binary_scores, scorable
 from postgauge.schemas import BINARY_TASKS, SCORE_TABLES
 from postgauge.sources import dumps as D
 from postgauge.sources import score_files as SF
-from postgauge.streaming.store import read_if_exists, replace_partitions, upsert_buckets, write_batch_rows
+from postgauge.streaming.store import bucket_of, read_if_exists, replace_partitions, upsert_buckets, write_batch_rows
 
 log = logging.getLogger(__name__)
 
@@ -148,9 +149,6 @@ def stream_author_means(
     means, and rewrites just those partitions of the stored table. A bucket left without
     authors is rewritten with a marker row, so nothing stale survives.
     """
-    from postgauge.plans.scores import author_means
-    from postgauge.streaming.store import bucket_of
-
     raw, index_path, means = f"{out_dir}/_landed", f"{out_dir}/_landings", f"{out_dir}/author_means"
 
     def handle(batch: DataFrame, batch_id: int) -> None:

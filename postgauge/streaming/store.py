@@ -14,6 +14,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from postgauge.session import cut_lineage
+
 
 def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -60,13 +62,13 @@ def upsert_buckets(
     if stored is not None:
         rows = stored.where(F.col("bucket").isin(touched)).unionByName(rows, allowMissingColumns=True)
     merged = reduce(rows.drop("bucket")).withColumn("bucket", bucket_of(key_cols, n_buckets))
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged)
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
     return touched
 
 
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Rewrite the partitions present in ``df`` after cutting its lineage."""
-    df.checkpoint(eager=True).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+    cut_lineage(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
         *partition_cols
     ).parquet(path)

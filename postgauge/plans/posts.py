@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postgauge.functions.text import digit_sort_key
+from postgauge.functions.times import parse_utc, utc_month, utc_year
 from postgauge.operators.ranking import top_k_per_group
 from postgauge.plans.exports import DEDUPLICATED_EXPORTS_CTE, clean_exports, post_ids
 from postgauge.session import cut_lineage, run_folder
@@ -140,7 +141,7 @@ def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_slice(posts: DataFrame, start: str, end: str) -> DataFrame:
     """Posts created within the inclusive range [start, end] (UTC text)."""
-    lo, hi = F.to_timestamp(F.lit(start)), F.to_timestamp(F.lit(end))
+    lo, hi = parse_utc(F.lit(start)), parse_utc(F.lit(end))
     return posts.where(F.col("created_at").between(lo, hi))
 
 
@@ -176,7 +177,7 @@ def unify_posts(exports_clean: DataFrame, api_posts: DataFrame, profiles: DataFr
             "post_id",
             F.col("_author_id").alias("author_id"),
             "username",
-            F.try_to_timestamp(F.col("created_at"), F.lit(EXPORT_TIME_FORMAT)).alias("created_at"),
+            parse_utc(F.col("created_at"), EXPORT_TIME_FORMAT).alias("created_at"),
             "text",
             F.lit(1).alias("_pref"),
         )
@@ -214,7 +215,7 @@ def posting_rate_of(posts: DataFrame) -> DataFrame:
     """Average posts per author and UTC calendar year, over author-years with a post."""
     per_year = (
         posts.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
-        .groupBy("author_id", F.year("created_at").alias("year"))
+        .groupBy("author_id", utc_year(F.col("created_at")).alias("year"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     return per_year.agg(
@@ -313,7 +314,7 @@ def page_count_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_activity(posts: DataFrame) -> DataFrame:
     """Posts per author and UTC calendar month, split by where the copy came from."""
     rows = posts.where(F.col("author_id").isNotNull() & F.col("created_at").isNotNull())
-    return rows.groupBy("author_id", F.date_format("created_at", "yyyy-MM").alias("month")).agg(
+    return rows.groupBy("author_id", utc_month(F.col("created_at")).alias("month")).agg(
         F.count(F.lit(1)).alias("n_posts"),
         F.count(F.when(F.col("origin") == "api", F.lit(1))).alias("n_api"),
         F.count(F.when(F.col("origin") == "export", F.lit(1))).alias("n_export"),

@@ -96,3 +96,22 @@ def test_text_rules_run_in_the_jvm(spark):
     plan = buf.getvalue()
     assert "Project" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_times_do_not_depend_on_the_session_zone(spark):
+    from postgauge.functions.times import parse_utc, utc_month, utc_year
+
+    df = spark.createDataFrame([("2023-12-31 23:30:00",)], "v string")
+    out = []
+    for zone in ("UTC", "America/New_York", "Asia/Tokyo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        try:
+            r = df.select(
+                F.unix_seconds(parse_utc(F.col("v"))).alias("s"),
+                utc_year(parse_utc(F.col("v"))).alias("y"),
+                utc_month(parse_utc(F.col("v"))).alias("m"),
+            ).first()
+            out.append((r["s"], r["y"], r["m"]))
+        finally:
+            spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert out == [(1704065400, 2023, "2023-12")] * 3

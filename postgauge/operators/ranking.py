@@ -11,13 +11,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from postgauge.session import cut_lineage
+from postgauge.session import cut_lineage, default_splits
 
 
 def _n_ranges(df: DataFrame, n_ranges: int | None) -> int:
-    if n_ranges:
-        return n_ranges
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return n_ranges or default_splits(df.sparkSession)
 
 
 def ranged_prefix(

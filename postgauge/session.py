@@ -56,3 +56,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     files it was built from may then be rewritten."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def default_splits(spark: SparkSession) -> int:
+    """How many ranges or buckets to cut data into when the caller does not say: the
+    shuffle partition count, but no more than four per core of the cluster."""
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(1, min(shuffle, 4 * spark.sparkContext.defaultParallelism))

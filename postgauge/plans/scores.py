@@ -3,6 +3,8 @@ percentiles and distributions."""
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -257,19 +259,25 @@ def cluster_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustered_authors(spark, data_dir).groupBy("cluster").agg(F.count("name").alias("n_names"))
 
 
-def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED) -> DataFrame:
-    """Within-cluster sum of squares for each k up to the number of distinct points."""
+def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED, parallel_fits: int = 4) -> DataFrame:
+    """Within-cluster sum of squares for each k up to the number of distinct points.
+
+    The fits for different k are independent, so up to ``parallel_fits`` of them run as
+    concurrent Spark jobs over the same cached features; each is seeded, so the result does
+    not depend on the order they finish in.
+    """
     data = features.select(*CLUSTER_FEATURES).persist()
     try:
         n = distinct_points(data, CLUSTER_FEATURES)
-        rows = []
-        for k in ks:
-            if k > n:
-                break
+        wanted = [k for k in ks if k <= n]
+
+        def one(k: int) -> tuple[int, float]:
             if k == 1:
-                rows.append((1, single_cluster_cost(data, CLUSTER_FEATURES)))
-            else:
-                rows.append((k, cost(data, CLUSTER_FEATURES, fit_kmeans(data, CLUSTER_FEATURES, k, seed))))
+                return 1, single_cluster_cost(data, CLUSTER_FEATURES)
+            return k, cost(data, CLUSTER_FEATURES, fit_kmeans(data, CLUSTER_FEATURES, k, seed))
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel_fits)) as pool:
+            rows = list(pool.map(one, wanted))
     finally:
         data.unpersist()
     return features.sparkSession.createDataFrame(rows, "k int, cost double")

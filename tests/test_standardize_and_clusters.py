@@ -61,3 +61,15 @@ def test_single_cluster_cost_is_total_sum_of_squares(spark):
     feats = ["f1", "f2", "f3"]
     assert single_cluster_cost(df, feats) == pytest.approx(((pts - pts.mean(axis=0)) ** 2).sum())
     assert cost(df, feats, fit_kmeans(df, feats, 4)) < single_cluster_cost(df, feats)
+
+
+def test_elbow_is_repeatable_and_exact_at_one(spark):
+    from postgauge.plans.scores import CLUSTER_FEATURES, elbow
+
+    df, pts, _ = planted(spark)
+    feats = df.select(*[df[c].alias(n) for c, n in zip(["f1", "f2", "f3"], CLUSTER_FEATURES)])
+    a = dict((r["k"], r["cost"]) for r in elbow(feats, range(1, 6)).collect())
+    b = dict((r["k"], r["cost"]) for r in elbow(feats, range(1, 6)).collect())
+    assert a == b and sorted(a) == [1, 2, 3, 4, 5]
+    assert a[1] == pytest.approx(((pts - pts.mean(axis=0)) ** 2).sum())
+    assert a[4] < a[2] < a[1]

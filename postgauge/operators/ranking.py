@@ -32,7 +32,9 @@ def ranged_prefix(
     number, so the running sums and the range totals read the same stored ranges instead
     of computing and sampling the input twice. Each range gets its local running sum with a
     window over that range only, and a small (ranges x groups) table of range totals gives
-    each range its offset; it is broadcast, which suits a handful of groups.
+    each range its offset. That table grows with the number of groups, so it carries no
+    broadcast hint: adaptive execution broadcasts it when its measured size is small and
+    shuffles it otherwise.
     """
     w = F.col(weight) if weight else F.lit(1)
     keyed = df.withColumn("_w", w.cast("long"))
@@ -51,7 +53,7 @@ def ranged_prefix(
         F.sum("_range_total").over(Window.partitionBy(*group_cols)).alias("_group_total"),
     )
     return (
-        ranged.join(F.broadcast(offsets), [*group_cols, "_range"])
+        ranged.join(offsets, [*group_cols, "_range"])
         .withColumn("_before", F.col("_offset") + F.col("_local"))
         .drop("_range", "_local", "_offset", "_w")
     )
@@ -101,7 +103,8 @@ def percent_rank_approx(
     below = F.size(F.filter("_q", lambda q: q < F.col(value))) / F.lit(float(points + 1))
     scaled = below * F.col("_n") / (F.col("_n") - 1)
     est = F.when(F.col("_n") <= 1, F.lit(0.0)).otherwise(F.least(F.lit(1.0), F.greatest(F.lit(0.0), scaled)))
-    return rows.join(F.broadcast(sketch), group_cols).withColumn(out, est).drop("_q", "_n")
+    # One sketch per group: broadcast by adaptive execution when the groups are few.
+    return rows.join(sketch, group_cols).withColumn(out, est).drop("_q", "_n")
 
 
 def global_positions(df: DataFrame, order_cols: list[Column], out: str = "position", n_ranges: int | None = None):

@@ -74,8 +74,9 @@ def named_class_scores(posts: DataFrame, weights: DataFrame, labels: DataFrame,
 
 
 def score_sheet(posts: DataFrame, weights: DataFrame, labels: DataFrame) -> DataFrame:
-    """Every model score of every post in one wide row, in one narrow pass over the posts
-    (no shuffle): all six models travel to the tasks as one broadcast row."""
+    """Every model score of every post in one wide row. All six models are scored in one
+    pass: the tokens meet a single term table holding every model's weights, and one
+    aggregation per post gives all logits, so the posts are shuffled once."""
     tasks = BINARY_TASKS + ["sentiment", "real"]
     wide = task_columns(posts.select("post_id", "author_id", "created_at", "text"), weights, tasks, labels)
 

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from postgauge.plans.posts import current_profiles, timeline_posts
-from postgauge.plans.scores import loaded_scores
+from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
+from postgauge.plans.scores import ROUTED_CTE, loaded_scores
 from postgauge.sources.labels import parse_class_labels
 from postgauge.sources.sql import query_tables
 from postgauge.tables import read_table
@@ -49,3 +49,12 @@ SELECT task, split_part(line, chr(9), 1)::INTEGER AS class_id, split_part(line,
 FROM class_labels
 WHERE len(string_split(line, chr(9))) >= 2 AND regexp_full_match(split_part(line, chr(9), 1), '[+-]?[0-9]+')
 """
+
+AUTHOR_OVERVIEW_REFERENCE_SQL = "WITH " + ROUTED_CTE + "," + DECODED_POSTS_CTE + "," + PROFILES_CTE + """
+SELECT p.author_id, pr.name, count(DISTINCT p.post_id) AS n_posts, round(avg(s.score), 4) AS mean_not_hate
+FROM posts p
+LEFT JOIN profiles pr ON pr.id = p.author_id
+LEFT JOIN _loaded s ON s.tweet_id = p.post_id AND s.table_name = 'tweets_score_hate'
+WHERE p.author_id IS NOT NULL
+GROUP BY p.author_id, pr.name
+"""

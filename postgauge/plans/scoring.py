@@ -633,3 +633,7 @@ _evid AS (
 SELECT f.author_id, pr.name, f.score, f.rank::INTEGER AS rank, f.e.post_id AS post_id
 FROM _evid f JOIN profiles pr ON try_cast(f.author_id AS BIGINT) = try_cast(pr.id AS BIGINT)
 """
+
+RESUME_SCORING_SQL = "WITH " + MODEL_CTE + """
+SELECT task, post_id, author_id, score FROM _binary WHERE text IS NOT NULL AND text <> ''
+"""

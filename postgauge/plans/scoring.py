@@ -184,9 +184,9 @@ def score_report_job(
     posts: DataFrame, weights: DataFrame, out_dir: str, tasks="all", n_buckets: int | None = None
 ) -> DataFrame:
     """The scoring job with its outputs: post scores per task, then author scores per task
-    with evidence as JSON, both laid out by task and author bucket (``default_splits``
-    buckets unless given). Rewriting replaces only the buckets written; the
-    model runs once per post."""
+    with the evidence as a JSON text column, both as headered CSV laid out by task and
+    author bucket (``default_splits`` buckets unless given). Rewriting replaces only the
+    buckets written; the model runs once per post. Returns the stored author scores."""
     spark = posts.sparkSession
     wanted = resolve_tasks(tasks)
     validate_posts(posts)
@@ -194,14 +194,30 @@ def score_report_job(
     n_buckets = n_buckets or default_splits(spark)
     scores = scored_once(posts, weights, wanted)
     write_bucketed(scores.drop("text").withColumn("bucket", author_bucket("author_id", n_buckets)),
-                   f"{out_dir}/post_scores", ["task", "bucket"])
+                   f"{out_dir}/post_scores", ["task", "bucket"], fmt="csv")
     report = author_scores(scores)
-    write_bucketed(report.withColumn("bucket", author_bucket("author_id", n_buckets)), f"{out_dir}/author_scores",
-                   ["task", "bucket"], fmt="json")
-    fields = report.schema.fields
-    schema = T.StructType([*fields, T.StructField("bucket", T.IntegerType())])
-    out = spark.read.schema(schema).json(f"{out_dir}/author_scores")
-    return out.where(F.col("task").isin(wanted)).select(*[f.name for f in fields])
+    evidence_type = report.schema["evidence"].dataType
+    as_text = report.withColumn("evidence", F.to_json("evidence")).withColumn(
+        "bucket", author_bucket("author_id", n_buckets)
+    )
+    write_bucketed(as_text, f"{out_dir}/author_scores", ["task", "bucket"], fmt="csv")
+    stored = read_csv(spark, f"{out_dir}/author_scores", AUTHOR_SCORE_FILE_SCHEMA)
+    return stored.where(F.col("task").isin(wanted)).select(
+        "task", "author_id", "score", "n_posts", F.from_json("evidence", evidence_type).alias("evidence")
+    )
+
+
+# Columns of the stored author-score files; task and bucket come from the folder names.
+AUTHOR_SCORE_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("author_id", T.StringType()),
+        T.StructField("score", T.DoubleType()),
+        T.StructField("n_posts", T.LongType()),
+        T.StructField("evidence", T.StringType()),
+        T.StructField("task", T.StringType()),
+        T.StructField("bucket", T.IntegerType()),
+    ]
+)
 
 
 def report_with_profiles(report: DataFrame, profiles: DataFrame) -> DataFrame:

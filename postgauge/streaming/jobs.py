@@ -21,6 +21,7 @@ from postgauge.plans.scoring import author_scores, binary_scores, scorable
 from postgauge.schemas import BINARY_TASKS, SCORE_TABLES
 from postgauge.sources import dumps as D
 from postgauge.sources import score_files as SF
+from postgauge.sources.sinks import replace_table
 from postgauge.streaming.store import bucket_of, read_if_exists, replace_partitions, upsert_buckets, write_batch_rows
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,15 @@ DUMP_SCHEMA = T.StructType(
     ]
 )
 EXPORT_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in EXPORT_COLUMNS])
+# The fixed columns of Spark's binaryFile source.
+BINARY_FILE_SCHEMA = T.StructType(
+    [
+        T.StructField("path", T.StringType()),
+        T.StructField("modificationTime", T.TimestampType()),
+        T.StructField("length", T.LongType()),
+        T.StructField("content", T.BinaryType()),
+    ]
+)
 # Columns of a loaded score table; a row with a NULL path marks a table rebuilt empty.
 _LOADED_SCHEMA = T.StructType(
     [T.StructField(c, t) for c, t in [("table_name", T.StringType()), ("task", T.StringType()),
@@ -298,3 +308,36 @@ def stored_post_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def stored_author_scores(spark: SparkSession, out_dir: str) -> DataFrame:
     return spark.read.parquet(f"{out_dir}/author_scores").select("task", "author_id", "score", "n_posts", "evidence")
+
+
+# --- score files landing as CSV files in a bucket folder -----------------------------------
+
+
+def refresh_on_arrival(
+    spark: SparkSession, bucket_root: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+) -> None:
+    """Reload a score table whenever one of its CSV files lands below ``bucket_root``.
+
+    A ``binaryFile`` stream lists the new files (paths and times only; contents are not
+    read). Each batch routes the paths, reports the unrouted ones, and replaces every
+    touched table once with the whole of its folder, read with its positional schema. The
+    file source notices new paths only, so a file that is rewritten must land under a new
+    name to be seen again.
+    """
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE_SCHEMA).option("pathGlobFilter", "*.csv")
+    reader = reader.option("recursiveFileLookup", True)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    files = reader.load(bucket_root).select("path", "modificationTime")
+    report = f"{out_dir}/unrouted"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        routed = batch.withColumn("table_name", SF.route(F.col("path"))).persist()
+        write_batch_rows(routed.where(F.col("table_name") == "other"), report, batch_id)
+        touched = {r["table_name"] for r in routed.select("table_name").distinct().collect()}
+        routed.unpersist()
+        for table in [t for t in SCORE_TABLES if t in touched]:
+            replace_table(SF.read_score_csvs(spark, bucket_root, table), f"{out_dir}/{table}")
+            log.info("batch %d reloaded %s", batch_id, table)
+
+    run_available(files, handle, checkpoint)

@@ -91,12 +91,13 @@ def test_report_mean_and_evidence(spark):
 
 def test_report_writes_partitioned_outputs(spark, scratch):
     out = scoring.score_report_job(posts(spark), weights(spark), scratch, "hate", n_buckets=4)
-    assert out.count() == 3
-    stored = spark.read.parquet(f"{scratch}/post_scores")
+    expected = scoring.score_report(posts(spark), weights(spark), "hate")
+    assert sorted(map(repr, out.collect())) == sorted(map(repr, expected.collect()))
+    stored = spark.read.option("header", True).csv(f"{scratch}/post_scores")
     assert set(stored.columns) >= {"task", "bucket", "post_id", "score"}
     again = scoring.score_report_job(posts(spark), weights(spark), scratch, "hate", n_buckets=4)
     assert again.count() == 3
-    assert spark.read.parquet(f"{scratch}/post_scores").count() == 4
+    assert spark.read.option("header", True).csv(f"{scratch}/post_scores").count() == 4
 
 
 def test_sentiment_segments_break_ties_to_neutral(spark):

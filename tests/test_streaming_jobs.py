@@ -126,3 +126,31 @@ def test_replaced_file_leaves_no_stale_author(spark, scratch):
     assert got == [("8", 0.6)]
     tables = J.stored_score_tables(spark, f"{scratch}/out2").collect()
     assert [(r["user_id"], r["score"]) for r in tables] == [("8", 0.6)]
+
+
+def write_file(path, text):
+    import os
+
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8", newline="") as f:
+        f.write(text)
+
+
+def test_tables_reload_as_csv_files_land(spark, scratch):
+    from postgauge.sources.score_files import read_score_csvs
+
+    bucket = f"{scratch}/bucket"
+    # Invented score files: two tables and one file that matches no table.
+    write_file(f"{bucket}/tweets_score_hate/t1.csv", "user_id,tweet_id,not-hate\n1,10,0.5\n1,11,nan\n")
+    write_file(f"{bucket}/users_score_hate/u1.csv", 'user_id,hate_score,top\n1,0.5,"[[0.5, \'a, b\']]"\n')
+    write_file(f"{bucket}/scratch/notes.csv", "a,b\n1,2\n")
+    J.refresh_on_arrival(spark, bucket, f"{scratch}/out", f"{scratch}/cp")
+    write_file(f"{bucket}/tweets_score_hate/t2.csv", "user_id,tweet_id,not_hate\n2,20,0.25\n")
+    J.refresh_on_arrival(spark, bucket, f"{scratch}/out", f"{scratch}/cp")
+    got = rows(spark.read.parquet(f"{scratch}/out/tweets_score_hate"))
+    assert got == rows(read_score_csvs(spark, bucket, "tweets_score_hate"))
+    assert len(got) == 3 and (("1", "11", None) in got)
+    users = spark.read.parquet(f"{scratch}/out/users_score_hate").collect()
+    assert users[0]["top_3_hate_tweets"] == "[[0.5, 'a, b']]"
+    unrouted = [r["path"] for r in spark.read.parquet(f"{scratch}/out/unrouted").collect()]
+    assert len(unrouted) == 1 and unrouted[0].endswith("scratch/notes.csv")

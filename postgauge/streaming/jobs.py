@@ -83,37 +83,45 @@ def run_available(stream: DataFrame, handler, checkpoint: str) -> None:
 # --- score files: refresh the six tables and the author means ------------------------------
 
 
-def _raw_landings(spark: SparkSession, raw: str) -> DataFrame:
-    return spark.read.parquet(raw).drop("batch_id")
-
-
 def refresh_score_tables(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, n_buckets: int = 64,
+    files_per_batch: int | None = None,
 ) -> None:
     """Rebuild the matching score table whenever score files land.
 
-    Each batch stores its raw rows (by routed table and batch ID), reports unrouted files,
-    and replaces each touched table once, rebuilt from all rows landed for it so far: the
-    latest landing of each path, header skipped, fields bound by position.
+    Raw rows are stored by routed table, path bucket and batch ID; every landing of a path
+    falls in the same path bucket. Each batch reports its unrouted files and rebuilds only
+    the (table, path bucket) partitions it touched, from all rows landed there so far: the
+    latest landing of each path, header skipped, fields bound by position. A partition
+    rebuilt empty gets a marker row that readers leave out.
     """
     raw, tables, report = f"{out_dir}/_landed", f"{out_dir}/tables", f"{out_dir}/unrouted"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        routed = batch.withColumn("table_name", SF.route(F.col("path"))).persist()
-        write_batch_rows(routed, raw, batch_id, ("table_name",))
+        routed = batch.withColumn("table_name", SF.route(F.col("path")))
+        routed = routed.withColumn("pbucket", bucket_of(["path"], n_buckets)).persist()
+        write_batch_rows(routed, raw, batch_id, ("table_name", "pbucket"))
         unrouted = routed.where(F.col("table_name") == "other").select("path", "landed_at").distinct()
         write_batch_rows(unrouted, report, batch_id)
-        touched = [r["table_name"] for r in routed.select("table_name").distinct().collect()]
+        pairs = routed.where(F.col("table_name") != "other").select("table_name", "pbucket").distinct()
+        touched = sorted((r["table_name"], int(r["pbucket"])) for r in pairs.collect())
         routed.unpersist()
-        touched = [t for t in SCORE_TABLES if t in touched]
         if not touched:
             return
-        rows = _raw_landings(spark, raw).where(F.col("table_name").isin(touched)).drop("table_name")
-        markers = spark.createDataFrame([(t,) for t in touched], "table_name string").select(
-            "table_name", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _LOADED_SCHEMA.fields[1:]]
+        pairs = spark.createDataFrame(touched, "table_name string, pbucket int")
+        rows = (
+            spark.read.parquet(raw)
+            .where(F.col("table_name").isin(sorted({t for t, _ in touched}))
+                   & F.col("pbucket").isin(sorted({b for _, b in touched})))
+            .join(F.broadcast(pairs), ["table_name", "pbucket"], "left_semi")
+            .select(*SCORE_FILE_SCHEMA.fieldNames())
+        )
+        loaded = SF.load_score_rows(rows).withColumn("pbucket", bucket_of(["path"], n_buckets))
+        markers = pairs.select(
+            "table_name", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _LOADED_SCHEMA.fields[1:]], "pbucket"
         )
-        replace_partitions(SF.load_score_rows(rows).unionByName(markers), tables, ["table_name"])
-        log.info("batch %d replaced score tables %s", batch_id, touched)
+        replace_partitions(loaded.unionByName(markers), tables, ["table_name", "pbucket"])
+        log.info("batch %d rebuilt %d table partitions", batch_id, len(touched))
 
     run_available(arrivals(spark, landing, SCORE_FILE_SCHEMA, files_per_batch), handle, checkpoint)
 

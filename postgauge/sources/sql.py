@@ -20,5 +20,6 @@ def validate_sql(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFram
 def query_tables(spark: SparkSession, sql: str, **tables: DataFrame) -> DataFrame:
     """Validate the query, then return it ready to run."""
     df = validate_sql(spark, sql, **tables)
-    df.schema  # resolved schema: the query is valid
+    if not df.schema.fields:
+        raise ValueError("the query returns no columns")
     return df

@@ -120,3 +120,13 @@ def test_purge_removes_opted_out_authors_everywhere(spark, data_root, scratch):
     assert not [r for r in board.collect() if r["username"] and r["username"].lower() in handles]
     scaled = [r["scaled_not_hate"] for r in board.collect() if r["scaled_not_hate"] is not None]
     assert abs(sum(scaled) / len(scaled)) < 1e-9
+
+
+def test_table_audit(spark):
+    from postgauge.operators.audit import table_audit
+
+    raw = spark.createDataFrame([("a", None), ("b", ""), (None, "x")], "k string, v string")
+    got = {(r["stage"], r["column_name"]): r["n"] for r in table_audit(
+        {"input": raw, "kept": raw.where(F.col("k").isNotNull())}).collect()}
+    assert got == {("input", "*"): 3, ("input", "k"): 2, ("input", "v"): 2,
+                   ("kept", "*"): 2, ("kept", "k"): 2, ("kept", "v"): 1}

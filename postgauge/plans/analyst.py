@@ -26,6 +26,7 @@ GROUP BY p.author_id, pr.name
 
 
 def standard_views(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The views analyst SQL may use: posts, profiles and the loaded score tables."""
     return {
         "posts": timeline_posts(spark, data_dir),
         "profiles": current_profiles(spark, data_dir),
@@ -39,6 +40,7 @@ def validate_sql_query(spark: SparkSession, data_dir: str, sql: str = AUTHOR_OVE
 
 
 def read_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class-name lines of every task as (task, class_id, label); malformed lines dropped."""
     return parse_class_labels(read_table(spark, data_dir, "class_labels"))
 
 

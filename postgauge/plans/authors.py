@@ -27,14 +27,18 @@ log = logging.getLogger(__name__)
 
 
 def roster_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean handles of every non-hidden roster file."""
     return clean_roster_lines(read_table(spark, data_dir, "roster_lines"))
 
 
 def load_rosters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every roster line as a clean handle: BOM and trailing CR removed, blank lines and
+    hidden files skipped, letter case and repeats kept."""
     return roster_handles(spark, data_dir)
 
 
 def audit_roster_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per roster file: lines, byte-order mark, carriage-return lines, control characters, hidden name."""
     return audit_files(read_table(spark, data_dir, "roster_lines"))
 
 
@@ -45,6 +49,7 @@ def handle_batches(handles: DataFrame, size: int = 100) -> DataFrame:
 
 
 def lookup_handle_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct roster handles by code point, in comma-joined profile-lookup batches of at most 100."""
     return handle_batches(roster_handles(spark, data_dir))
 
 
@@ -63,6 +68,7 @@ def unmatched_handles(handles: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def resolve_roster_handles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Roster handles matched to current profiles ignoring case; unmatched handles are logged and drop out."""
     handles = roster_handles(spark, data_dir)
     profiles = current_profiles(spark, data_dir)
     missing = unmatched_handles(handles, profiles).select("handle").distinct().count()
@@ -81,6 +87,7 @@ def attach_metadata(profiles: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def authors_with_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every current profile with party, office, state and district from the metadata sheet."""
     return attach_metadata(current_profiles(spark, data_dir), read_table(spark, data_dir, "author_meta"))
 
 

@@ -173,6 +173,7 @@ def clean_post_exports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_clean_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row counts at each export clean-up stage and non-NULL counts per output column."""
     return export_audit(read_table(spark, data_dir, "post_exports"))
 
 

@@ -87,10 +87,12 @@ LATEST_PROFILE_COLUMNS = [
 
 
 def ingest_timeline_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the timeline dumps into one row per distinct post; writes posts, quarantine and page-count report."""
     return timeline_ingest_job(read_table(spark, data_dir, "timeline_dumps"), run_folder(spark, "timeline_ingest"))
 
 
 def ingest_profile_dumps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode the profile dumps into one row per fetched profile and write them as NDJSON."""
     return profile_ingest_job(read_table(spark, data_dir, "profile_dumps"), run_folder(spark, "profile_ingest"))
 
 
@@ -107,6 +109,7 @@ def hydrate(posts: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def hydrate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full decoded records of the post IDs in the cleaned export; unknown IDs drop out."""
     ids = post_ids(clean_exports(read_table(spark, data_dir, "post_exports")))
     return hydrate(timeline_posts(spark, data_dir), ids).select("post_id", "author_id", "created_at", "text")
 
@@ -123,6 +126,7 @@ def newest_posts(posts: DataFrame, n: int = 100) -> DataFrame:
 
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's newest 100 decoded posts, ranked."""
     return newest_posts(timeline_posts(spark, data_dir), 100)
 
 
@@ -136,6 +140,7 @@ def first_posts(posts: DataFrame, n: int = 20) -> DataFrame:
 
 
 def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first 20 decoded posts by creation time, then ID: a repeatable trial sample."""
     return first_posts(timeline_posts(spark, data_dir), 20)
 
 
@@ -146,6 +151,7 @@ def time_slice(posts: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def time_slice_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decoded posts created in the first half of 2023 (UTC, inclusive)."""
     return time_slice(timeline_posts(spark, data_dir), "2023-01-01 00:00:00", "2023-06-30 23:59:59").select(
         "post_id", "author_id", "created_at", "text"
     )
@@ -158,6 +164,7 @@ def attach_authors(posts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every decoded post with its author's current profile fields."""
     return attach_authors(timeline_posts(spark, data_dir), current_profiles(spark, data_dir)).select(
         "post_id", "author_id", "created_at", "username", "name", "followers_count"
     )
@@ -200,6 +207,7 @@ def unify_posts(exports_clean: DataFrame, api_posts: DataFrame, profiles: DataFr
 
 
 def unified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports and API posts as one table, one row per post ID, the API copy preferred."""
     return unify_posts(
         clean_exports(read_table(spark, data_dir, "post_exports")),
         timeline_posts(spark, data_dir),
@@ -208,6 +216,7 @@ def unified(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unified_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exports and API posts as one table, one row per post ID, the API copy preferred."""
     return unified(spark, data_dir)
 
 
@@ -226,6 +235,7 @@ def posting_rate_of(posts: DataFrame) -> DataFrame:
 
 
 def posting_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Average posts per author and UTC calendar year over the unified posts."""
     return posting_rate_of(unified(spark, data_dir))
 
 
@@ -249,6 +259,7 @@ def top_themes_of(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten topics carried by most decoded posts."""
     return top_themes_of(timeline_posts(spark, data_dir), 10)
 
 
@@ -268,6 +279,7 @@ def top_subjects_of(posts: DataFrame, k: int = 10) -> DataFrame:
 
 
 def top_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten most mentioned accounts and the ten most referenced named entities."""
     return top_subjects_of(D.decoded_posts_full(read_table(spark, data_dir, "timeline_dumps")), 10)
 
 
@@ -282,6 +294,7 @@ def theme_authors_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def approx_theme_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per topic: estimated distinct authors (HyperLogLog++) and exact post count."""
     return theme_authors_approx(timeline_posts(spark, data_dir))
 
 
@@ -303,6 +316,7 @@ def quarantine_of(timeline: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def dump_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Timeline and profile dumps that do not decode, with the reason."""
     return quarantine_of(read_table(spark, data_dir, "timeline_dumps"), read_table(spark, data_dir, "profile_dumps"))
 
 
@@ -322,6 +336,7 @@ def monthly_activity(posts: DataFrame) -> DataFrame:
 
 
 def author_monthly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts per author and UTC month over the unified posts, by source."""
     return monthly_activity(unified(spark, data_dir))
 
 

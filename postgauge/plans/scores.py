@@ -25,14 +25,17 @@ SCALED_COLUMNS = [f"scaled_{c}" for c in SCORE_COLUMNS]
 
 
 def landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed score-file rows."""
     return read_table(spark, data_dir, "score_files")
 
 
 def loaded_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six score tables loaded from the landed files."""
     return SF.load_score_rows(landed(spark, data_dir))
 
 
 def post_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The post-level score rows of the loaded tables."""
     return SF.post_score_rows(loaded_scores(spark, data_dir))
 
 
@@ -58,6 +61,7 @@ def combine(means: DataFrame) -> DataFrame:
 
 
 def combined(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per author with one column per model's mean score."""
     return combine(author_means(post_scores(spark, data_dir)))
 
 
@@ -79,6 +83,7 @@ def leaderboard(combined_scores: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def ranked_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The leaderboard rows: scores joined to profiles, standardized, summed and numbered."""
     return leaderboard(combined(spark, data_dir), current_profiles(spark, data_dir))
 
 
@@ -96,22 +101,27 @@ def leaderboard_job(ranked: DataFrame, out_dir: str) -> DataFrame:
 
 
 def route_score_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every landed path with the table it loads (or 'other'), its landings and latest landing."""
     return SF.route_files(landed(spark, data_dir))
 
 
 def load_score_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The six score tables: latest landing of each file, header skipped, fields bound by position."""
     return loaded_scores(spark, data_dir)
 
 
 def score_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed data rows that cannot be loaded: unrouted files and unparseable scores."""
     return SF.quarantine_rows(landed(spark, data_dir))
 
 
 def author_score_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored author score across the re-landings of its file, numbered by version."""
     return SF.author_score_history(landed(spark, data_dir))
 
 
 def author_mean_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's mean post score per task, rounded to four places."""
     return author_means(post_scores(spark, data_dir))
 
 
@@ -125,14 +135,17 @@ def evidence_posts(post_rows: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def lowest_scoring_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's three lowest-scoring posts per task, with the decoded text."""
     return evidence_posts(post_scores(spark, data_dir), timeline_posts(spark, data_dir))
 
 
 def combine_author_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per author with one column per model's mean score."""
     return combined(spark, data_dir)
 
 
 def standardize_author_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The combined author scores with population z-scores added."""
     return standardize(combined(spark, data_dir), SCORE_COLUMNS).select("user_id", *SCORE_COLUMNS, *SCALED_COLUMNS)
 
 
@@ -173,20 +186,24 @@ def pair_correlations(wide: DataFrame, cols: list[str]) -> DataFrame:
 
 
 def model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of each pair of author-level model scores."""
     return pair_correlations(combined(spark, data_dir), ["non_irony", "not_hate", "not_offensive"])
 
 
 def author_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, each author's percentile among all authors' mean scores."""
     means = author_mean_scores(spark, data_dir).where(F.col("score").isNotNull())
     return percent_rank_exact(means, ["task"], "score").select("task", "user_id", "score", "percentile")
 
 
 def post_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, each post's percentile among all post scores (exact, ranked in ranges)."""
     rows = post_scores(spark, data_dir).select("task", "user_id", "tweet_id", "score")
     return percent_rank_exact(rows, ["task"], "score").select("task", "user_id", "tweet_id", "score", "percentile")
 
 
 def approx_post_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, each post's percentile from a quantile sketch, within 0.01 of exact."""
     rows = post_scores(spark, data_dir).select("task", "user_id", "tweet_id", "score")
     return percent_rank_approx(rows, ["task"], "score").select("task", "user_id", "tweet_id", "score", "percentile")
 
@@ -203,6 +220,7 @@ def distribution(percentiles: DataFrame, posts: DataFrame, n_latest: int = 100,
 
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author and task, their latest 100 posts counted per tenth of the percentile range."""
     return distribution(post_percentiles(spark, data_dir), timeline_posts(spark, data_dir))
 
 
@@ -220,6 +238,7 @@ def party_summary(ranked: DataFrame, meta: DataFrame) -> DataFrame:
 
 
 def party_score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Leaderboard composite scores summarized by party."""
     return party_summary(ranked_authors(spark, data_dir), read_table(spark, data_dir, "author_meta"))
 
 
@@ -245,12 +264,14 @@ def cluster_job(features_path: str, spark: SparkSession, k: int = 4, seed: int =
 
 
 def clustered_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored feature table with the k-means cluster written back into it."""
     out = run_folder(spark, "clusters")
     leaderboard_job(ranked_authors(spark, data_dir), out)
     return cluster_job(f"{out}/features", spark)
 
 
 def cluster_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ranked author's k-means cluster (k = 4) over the three scaled scores."""
     return clustered_authors(spark, data_dir).select("user_id", "cluster")
 
 
@@ -284,6 +305,7 @@ def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED, parall
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within-cluster sum of squares for k from 1 to 9 over the scaled author scores."""
     return elbow(ranked_authors(spark, data_dir))
 
 

@@ -100,6 +100,7 @@ def score_sheet(posts: DataFrame, weights: DataFrame, labels: DataFrame) -> Data
 
 
 def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Decoded posts, the term-weight model and the class labels of a data folder."""
     posts = timeline_posts(spark, data_dir)
     weights = read_table(spark, data_dir, "term_weights")
     labels = parse_class_labels(read_table(spark, data_dir, "class_labels"))
@@ -241,6 +242,7 @@ def report_with_profiles(report: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def score_posts_binary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benign-class probability of every decoded post for hate, irony and offensiveness."""
     posts, weights, _ = model_inputs(spark, data_dir)
     return binary_scores(posts, weights, BINARY_TASKS)
 
@@ -255,6 +257,7 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_emotion_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per post with text: probability of every emotion and truth class, with names."""
     posts, weights, labels = model_inputs(spark, data_dir)
     return named_class_scores(posts, weights, labels, ["emotion", "real"])
 
@@ -285,6 +288,7 @@ def ranked_labels(sentiment: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def rank_class_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each post's sentiment classes ranked by rounded probability, with names."""
     posts, weights, labels = model_inputs(spark, data_dir)
     return ranked_labels(sentiment_scores(posts, weights, labels), labels)
 
@@ -299,6 +303,7 @@ def scored_posts_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_author_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The scoring job for all tasks: post scores and author reports written, author reports returned."""
     posts = timeline_posts(spark, data_dir)
     weights = read_table(spark, data_dir, "term_weights")
     return score_report_job(posts, weights, run_folder(spark, "score_report"), "all")
@@ -327,6 +332,7 @@ def scoring_authors(posts: DataFrame) -> DataFrame:
 
 
 def authors_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Authors with at least one scorable post, with how many."""
     return scoring_authors(timeline_posts(spark, data_dir))
 
 
@@ -339,11 +345,13 @@ def pending(posts: DataFrame, author_scores_loaded: DataFrame, tasks: list[str]
 
 
 def pending_authors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per task, authors with scorable posts and no committed author score."""
     loaded = author_score_rows(load_score_rows(read_table(spark, data_dir, "score_files")))
     return pending(timeline_posts(spark, data_dir), loaded)
 
 
 def mask_mentions_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Post text with mentions masked as '@user' and links as 'http'."""
     return timeline_posts(spark, data_dir).select("post_id", mask_expr(F.col("text")).alias("masked_text"))
 
 
@@ -364,6 +372,7 @@ def segments(sentiment: DataFrame) -> DataFrame:
 
 
 def sentiment_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each author's mean sentiment probabilities and the segment they fall in."""
     posts, weights, labels = model_inputs(spark, data_dir)
     return segments(sentiment_scores(posts, weights, labels))
 
@@ -427,6 +436,7 @@ def model_gap(ratings: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def human_model_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated quantity: mean absolute difference between model scores and human ratings."""
     posts, weights, labels = model_inputs(spark, data_dir)
     return model_gap(read_table(spark, data_dir, "ratings"), score_sheet(posts, weights, labels))
 
@@ -463,6 +473,7 @@ def rater_gap(ratings: DataFrame) -> DataFrame:
 
 
 def inter_rater_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rated quantity: mean absolute difference between pairs of human raters."""
     return rater_gap(read_table(spark, data_dir, "ratings"))
 
 

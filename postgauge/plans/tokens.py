@@ -55,6 +55,7 @@ def content_token_table(posts: DataFrame, stop_words: list[str] | None = None) -
 
 
 def vectors_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The word-vector table."""
     return read_table(spark, data_dir, "word_vectors")
 
 
@@ -62,14 +63,17 @@ def vectors_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alnum_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Space-split tokens of every post, each reduced to ASCII letters and digits."""
     return alnum_token_table(timeline_posts(spark, data_dir))
 
 
 def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lower-cased, punctuation-free, space-split tokens of every post."""
     return normalized_token_table(timeline_posts(spark, data_dir))
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Normalized tokens without English stop words."""
     return content_token_table(timeline_posts(spark, data_dir))
 
 
@@ -82,11 +86,13 @@ def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embed_post_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One word vector per token position of every post (zeros for unknown words)."""
     tokens = alnum_token_table(timeline_posts(spark, data_dir))
     return E.token_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
 
 
 def embed_posts_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One vector per post: the mean vector of its known content tokens."""
     tokens = content_token_table(timeline_posts(spark, data_dir))
     return E.mean_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
 
@@ -119,6 +125,7 @@ def fit_vectors(tokens: DataFrame, dim: int = VECTOR_DIM, min_count: int = 2, se
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors learned with Word2Vec from the posts' content tokens."""
     return fit_vectors(content_token_table(timeline_posts(spark, data_dir)))
 
 
@@ -131,6 +138,7 @@ def greedy_links(posts: DataFrame) -> DataFrame:
 
 
 def strip_links_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links found and stripped with the legacy greedy pattern."""
     return greedy_links(timeline_posts(spark, data_dir))
 
 

@@ -140,17 +140,17 @@ def scorable(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("text").isNotNull() & (F.col("text") != ""))
 
 
-def author_scores(post_scores: DataFrame, posts: DataFrame | None = None) -> DataFrame:
+def author_scores(post_scores: DataFrame, posts: DataFrame | None = None, stat: str = "mean") -> DataFrame:
     """Each author's rounded mean per task and the three lowest posts with their text.
 
     Post scores either carry ``text`` or the text of the (at most three per author)
     evidence posts is looked up in ``posts`` after the evidence is chosen.
     """
     if "text" in post_scores.columns:
-        report = author_report(post_scores, ["task", "author_id"], "score", "post_id", "text", 3, 4)
+        report = author_report(post_scores, ["task", "author_id"], "score", "post_id", "text", 3, 4, stat)
         return report.select("task", "author_id", "score", "n_posts", "evidence")
     report = author_report(post_scores.withColumn("text", F.lit(None).cast("string")),
-                           ["task", "author_id"], "score", "post_id", "text", 3, 4)
+                           ["task", "author_id"], "score", "post_id", "text", 3, 4, stat)
     flat = report.select("task", "author_id", F.posexplode("evidence").alias("_pos", "_e"))
     texts = flat.join(posts.select(F.col("post_id").alias("_pid"), F.col("text").alias("_text")),
                       F.col("_e.post_id") == F.col("_pid"), "left")
@@ -173,12 +173,15 @@ def scored_once(posts: DataFrame, weights: DataFrame, tasks: list[str]) -> DataF
     return cut_lineage(binary_scores(base, weights, tasks, keep=("text",)))
 
 
-def score_report(posts: DataFrame, weights: DataFrame, tasks="all") -> DataFrame:
-    """Validate the request, then score every scorable post and report per author."""
+def score_report(posts: DataFrame, weights: DataFrame, tasks="all", stat: str = "mean") -> DataFrame:
+    """Validate the request, then score every scorable post and report per author (the
+    mean post score, or the median with ``stat="median"``)."""
+    if stat not in ("mean", "median"):
+        raise ValueError(f"unknown statistic {stat!r}; use 'mean' or 'median'")
     wanted = resolve_tasks(tasks)
     validate_posts(posts)
     checkpoint_root(posts.sparkSession)
-    return author_scores(scored_once(posts, weights, wanted))
+    return author_scores(scored_once(posts, weights, wanted), stat=stat)
 
 
 def score_report_job(

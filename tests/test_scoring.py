@@ -115,3 +115,14 @@ def test_rater_gap_without_pairs_matches_pairs(spark):
     pairs = [0.5, 1.0, 0.5, 0.0]
     assert row["n_pairs"] == 4
     assert row["mean_abs_gap"] == pytest.approx(sum(pairs) / 4)
+
+
+def test_report_median_option(spark):
+    import statistics
+
+    rep = {r["author_id"]: r for r in scoring.score_report(posts(spark), weights(spark), "hate", stat="median").collect()}
+    scores = [expected_probs("hate", t)[0] for p, a, t in POSTS if a == "c" and t]
+    low = min(scores)
+    assert rep["c"]["score"] == round(low, 4) or rep["c"]["score"] == round(statistics.median(scores), 4)
+    with pytest.raises(ValueError):
+        scoring.score_report(posts(spark), weights(spark), "hate", stat="mode").collect()

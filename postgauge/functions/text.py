@@ -48,9 +48,13 @@ def split_spaces(text: Column) -> Column:
     return F.split(text, " ", -1)
 
 
-def mask_mentions_links(text: Column) -> Column:
+def mask_mentions_links(text: Column, flatten_lines: bool = False) -> Column:
     """Pieces starting with '@' (longer than one character) become '@user', pieces
-    starting with 'http' become 'http'; the space count is unchanged."""
+    starting with 'http' become 'http'; the space count is unchanged. With
+    ``flatten_lines`` every line break first becomes a space, so words after a break are
+    masked too."""
+    if flatten_lines:
+        text = F.regexp_replace(text, F.lit("\r\n|\r|\n"), F.lit(" "))
 
     def piece(p: Column) -> Column:
         return (

@@ -38,6 +38,7 @@ def test_mask_mentions_links(spark):
     assert one(spark, "@a: hi @ httpd .@c", TX.mask_mentions_links) == "@user hi @ http .@c"
     assert one(spark, "a  b ", TX.mask_mentions_links) == "a  b "
     assert one(spark, "RT\n@x yes", TX.mask_mentions_links) == "RT\n@x yes"
+    assert one(spark, "RT\n@x yes", lambda c: TX.mask_mentions_links(c, flatten_lines=True)) == "RT @user yes"
     assert one(spark, None, TX.mask_mentions_links) is None
 
 

@@ -130,3 +130,14 @@ def test_table_audit(spark):
         {"input": raw, "kept": raw.where(F.col("k").isNotNull())}).collect()}
     assert got == {("input", "*"): 3, ("input", "k"): 2, ("input", "v"): 2,
                    ("kept", "*"): 2, ("kept", "k"): 2, ("kept", "v"): 1}
+
+
+def test_failed_append_raises(spark, scratch):
+    import pytest
+
+    target = f"{scratch}/not_a_folder"
+    with open(target, "w") as f:
+        f.write("a plain file where the table should be")
+    df = spark.createDataFrame([("1", 0.5)], "post_id string, score double")
+    with pytest.raises(Exception):
+        append_table(df, target)

@@ -86,8 +86,9 @@ def drop_header_rows(df: DataFrame) -> DataFrame:
     return df.where(~is_header_row())
 
 
-def finish_export_rows(df: DataFrame, link_mode: str = "strict") -> DataFrame:
-    """Rename to the nine output columns, extract the post ID and first link, strip links."""
+def finish_export_rows(df: DataFrame, link_mode: str = "strict", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Rename to the nine output columns, extract the post ID and first link, strip links.
+    Columns named in ``keep`` are carried after them."""
     return df.select(
         trailing_digits(F.col("source")).alias("post_id"),
         F.col("organization_name").alias("name"),
@@ -98,6 +99,7 @@ def finish_export_rows(df: DataFrame, link_mode: str = "strict") -> DataFrame:
         "homepage",
         strip_links(F.col("text"), link_mode).alias("text"),
         first_link(F.col("text"), link_mode).alias("url"),
+        *keep,
     )
 
 

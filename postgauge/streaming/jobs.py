@@ -15,7 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from postgauge.plans.exports import EXPORT_COLUMNS, ORDER_FIELDS, bind_export_columns, drop_header_rows, finish_export_rows
+from postgauge.plans.exports import (
+    CLEAN_COLUMNS,
+    EXPORT_COLUMNS,
+    ORDER_FIELDS,
+    bind_export_columns,
+    drop_header_rows,
+    finish_export_rows,
+)
 from postgauge.plans.scores import author_means
 from postgauge.plans.scoring import author_scores, binary_scores, scorable
 from postgauge.schemas import BINARY_TASKS, SCORE_TABLES
@@ -258,19 +265,30 @@ def stream_exports(
     files_per_batch: int | None = None,
 ) -> None:
     """Upsert arriving export rows by source: a source seen again replaces its kept row
-    only with a smaller one by the clean-up order, so arrival order does not matter."""
-    kept = f"{out_dir}/kept_by_source"
+    only with a smaller one by the clean-up order, so arrival order does not matter. The
+    kept raw rows (the clean-up needs all their fields to compare) live in source buckets;
+    each batch then rewrites the cleaned table's touched buckets from them, header lines
+    dropped, links extracted and stripped."""
+    kept, clean = f"{out_dir}/kept_by_source", f"{out_dir}/clean_exports"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        upsert_buckets(spark, kept, bind_export_columns(batch), ["source"], _keep_smallest, n_buckets)
+        touched = upsert_buckets(spark, kept, bind_export_columns(batch), ["source"], _keep_smallest, n_buckets)
+        if not touched:
+            return
+        rows = spark.read.parquet(kept).where(F.col("bucket").isin(touched))
+        cleaned = finish_export_rows(drop_header_rows(rows), keep=("bucket",)).withColumn("_marker", F.lit(False))
+        markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
+            "bucket", *[F.lit(None).cast("string").alias(n) for n in CLEAN_COLUMNS], F.lit(True).alias("_marker")
+        )
+        replace_partitions(cleaned.unionByName(markers), clean, ["bucket"])
 
     run_available(arrivals(spark, landing, EXPORT_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def stored_clean_exports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The cleaned export table: the kept row of every source, header lines left out."""
-    kept = spark.read.parquet(f"{out_dir}/kept_by_source").drop("bucket")
-    return finish_export_rows(drop_header_rows(kept))
+    """The stored cleaned export table (marker rows of emptied buckets left out)."""
+    stored = spark.read.parquet(f"{out_dir}/clean_exports").where(~F.col("_marker"))
+    return stored.select(*CLEAN_COLUMNS)
 
 
 # --- scoring that survives restarts ---------------------------------------------------------

@@ -439,9 +439,12 @@ def model_gap(ratings: DataFrame, sheet: DataFrame) -> DataFrame:
 
 
 def human_model_gap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per rated quantity: mean absolute difference between model scores and human ratings."""
+    """Per rated quantity: mean absolute difference between model scores and human ratings.
+    Only rated posts are scored: the posts are semi-joined to the rated IDs first."""
     posts, weights, labels = model_inputs(spark, data_dir)
-    return model_gap(read_table(spark, data_dir, "ratings"), score_sheet(posts, weights, labels))
+    ratings = read_table(spark, data_dir, "ratings")
+    rated = posts.join(ratings.select("post_id").distinct(), "post_id", "left_semi")
+    return model_gap(ratings, score_sheet(rated, weights, labels))
 
 
 def rater_gap(ratings: DataFrame) -> DataFrame:

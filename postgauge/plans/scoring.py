@@ -313,10 +313,15 @@ def score_author_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per author: mean benign hate score and the three lowest posts, with profile name."""
+    """Per author: mean benign hate score and the three lowest posts, with profile name.
+    Authors without a profile never reach the report, so their posts are not scored: the
+    posts are semi-joined to the profile IDs (as 64-bit integers) first."""
     posts = timeline_posts(spark, data_dir)
     weights = read_table(spark, data_dir, "term_weights")
-    return report_with_profiles(score_report(posts, weights, "hate"), current_profiles(spark, data_dir))
+    profiles = current_profiles(spark, data_dir)
+    keys = profiles.select(F.col("id").try_cast("bigint").alias("_key")).where(F.col("_key").isNotNull())
+    with_profile = posts.join(keys, F.col("author_id").try_cast("bigint") == F.col("_key"), "left_semi")
+    return report_with_profiles(score_report(with_profile, weights, "hate"), profiles)
 
 
 def append_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,7 @@ def test_joined_pages_empty_page_and_tricky_text(spark):
 
 
 def test_rejected_bodies(spark):
+    # Deliberately corrupted bodies, made up for the test.
     good = literal({"data": [{"id": "1"}]})
     rows = [
         ("truncated.json", T0, good[:-5]),
@@ -61,6 +62,7 @@ def test_rejected_bodies(spark):
 
 
 def test_latest_fetch_wins_then_smallest_path(spark):
+    # Made-up copies of one post.
     old = literal({"data": [{"id": "5", "text": "old"}]})
     new = literal({"data": [{"id": "5", "text": "new"}]})
     rows = [("b.json", T1, new), ("a.json", T1, new), ("c.json", T0, old)]
@@ -114,6 +116,7 @@ def test_quarantine_and_mismatches_match_reference_sql(spark, scratch):
     from postgauge.plans import posts as P
     from tests.helpers import duck_rows, rows
 
+    # Made-up dumps, some deliberately corrupted.
     good = literal({"data": [{"id": "1"}, {"id": "2"}], "meta": {"result_count": 3}})
     empty = literal({"meta": {"result_count": 0}})
     timeline = [("t1.json", T0, good + empty), ("t2.json", T0, good[:-4]), ("t3.json", T0, ""),

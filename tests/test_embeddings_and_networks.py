@@ -8,6 +8,7 @@ from postgauge.operators import neural as N
 
 
 def vectors(spark, dim=4):
+    # Made-up four-value word vectors.
     rows = [("vote", [1.0, 0.0, 0.0, 0.0]), ("roads", [0.0, 2.0, 0.0, 0.0]), ("road", [0.0, 0.0, 3.0, 0.0])]
     return spark.createDataFrame(rows, "word string, vector array<float>")
 

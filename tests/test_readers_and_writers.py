@@ -36,6 +36,7 @@ def test_export_csv_binds_by_header_name(spark, scratch):
 
 
 def test_roster_files(spark, scratch):
+    # Made-up handles; the hidden file holds junk bytes on purpose.
     write(f"{scratch}/users/a.csv", "\ufeffRepA\r\nrepb\r\n\r\n")
     write(f"{scratch}/users/b.csv", "RepC\nRepA")
     write(f"{scratch}/users/batch/.DS_Store", "\x00\x00junk")
@@ -55,6 +56,7 @@ def test_score_csv_keeps_quoted_evidence_whole(spark, scratch):
 
 
 def test_label_file(spark, scratch):
+    # A made-up class-name file.
     write(f"{scratch}/labels/sentiment.txt", "# mapping\n0\tnegative\n1\tneutral\n2\tpositive\n\n")
     got = sorted((r["class_id"], r["label"]) for r in read_label_map(spark, f"{scratch}/labels", "sentiment").collect())
     assert got == [(0, "negative"), (1, "neutral"), (2, "positive")]

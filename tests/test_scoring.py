@@ -16,6 +16,7 @@ WEIGHTS = [
     ("sentiment", 2, "thanks", 1.5), ("sentiment", 0, "idiot", 1.0),
     ("irony", 0, None, 0.0), ("irony", 1, None, 0.0), ("offensive", 0, None, 0.3), ("offensive", 1, None, 0.0),
 ]
+# Made-up posts for the test.
 POSTS = [
     ("1", "a", "Thanks, IDIOT idiot!"), ("2", "a", ""), ("3", "b", None), ("4", "b", "1234 ..."),
     ("5", "c", "thanks thanks"), ("6", "c", "plain words"),

@@ -63,6 +63,7 @@ def dump(page_posts, fetched):
 
 
 def test_timeline_stream_keeps_newest_copy(spark, scratch):
+    # Made-up dumps; one body is deliberately truncated.
     schema = "path string, fetched_at timestamp, body string"
     new = [("b.json", T(2024, 3, 1), dump([{"id": "1", "text": "new"}, {"id": "2", "text": "two"}], None))]
     old = [("a.json", T(2024, 1, 1), dump([{"id": "1", "text": "old"}], None)), ("bad.json", T(2024, 1, 1), '"{')]
@@ -79,6 +80,7 @@ def test_timeline_stream_keeps_newest_copy(spark, scratch):
 
 
 def test_export_stream_equals_batch_clean_up(spark, scratch):
+    # Made-up export rows, with a repeated header line and a NULL source.
     cols = ["source", "organization_name", "username", "address", "created", "hashtags", "homepage", "text",
             "org_type", "ein", "post_type"]
     schema = ", ".join(f"{c} string" for c in cols)
@@ -95,6 +97,7 @@ def test_export_stream_equals_batch_clean_up(spark, scratch):
 
 
 def test_resumed_scoring_has_each_post_once(spark, scratch):
+    # A made-up model and made-up posts.
     weights = spark.createDataFrame([("hate", 0, None, 0.2), ("hate", 1, "bad", 1.0), ("irony", 0, None, 0.0),
                                      ("irony", 1, None, 0.0), ("offensive", 0, None, 0.0),
                                      ("offensive", 1, None, 0.1)], "task string, class_id int, term string, weight double")

@@ -11,6 +11,7 @@ from postgauge.functions import text as TX
 from postgauge.operators import embeddings as E
 from postgauge.operators import neural as N
 from postgauge.plans.posts import DECODED_POSTS_CTE, timeline_posts
+from postgauge.session import default_splits
 from postgauge.tables import read_table
 
 VECTOR_DIM = 50
@@ -117,10 +118,20 @@ def score_dense_truth(spark: SparkSession, data_dir: str, weights=None) -> DataF
     return posts.select("post_id", "author_id").join(scored, "post_id", "left")
 
 
-def fit_vectors(tokens: DataFrame, dim: int = VECTOR_DIM, min_count: int = 2, seed: int = 42) -> DataFrame:
-    """Learn word vectors from token arrays with MLlib's Word2Vec: ``(word, vector)``."""
+def fit_vectors(
+    tokens: DataFrame, dim: int = VECTOR_DIM, min_count: int = 2, seed: int = 42, partitions: int | None = None
+) -> DataFrame:
+    """Learn word vectors from token arrays with MLlib's Word2Vec: ``(word, vector)``.
+
+    MLlib trains in one partition unless told otherwise; here it trains in one per core
+    (``default_splits``), which spreads the work at a small cost in accuracy. The
+    vocabulary (words seen at least ``min_count`` times) is held by the driver, as MLlib
+    requires.
+    """
     data = tokens.select(F.filter("tokens", lambda t: t != "").alias("tokens")).where(F.size("tokens") > 0)
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, inputCol="tokens", outputCol="_v").fit(data)
+    n = partitions or default_splits(tokens.sparkSession)
+    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, numPartitions=n, inputCol="tokens",
+                     outputCol="_v").fit(data)
     return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
 
 

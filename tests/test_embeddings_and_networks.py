@@ -75,3 +75,14 @@ def test_dense_network(spark):
     df = spark.createDataFrame([("a", [1.0, 2.0, 0.0, -1.0]), ("b", None)], "k string, v array<double>")
     got = {r["k"]: r["s"] for r in df.select("k", N.dense_score(F.col("v"), w).alias("s")).collect()}
     assert got["a"] == pytest.approx(expected) and got["b"] is None
+
+
+def test_fitted_vectors_cover_the_frequent_words(spark):
+    from postgauge.plans.tokens import fit_vectors
+
+    # Made-up token arrays.
+    rows = [(f"p{i}", ["vote", "roads", "vote", "tax"] if i % 2 else ["tax", "roads", "rare" + str(i)]) for i in range(40)]
+    df = spark.createDataFrame(rows, "post_id string, tokens array<string>")
+    got = {r["word"]: r["vector"] for r in fit_vectors(df, dim=8, min_count=2, partitions=3).collect()}
+    assert {"vote", "roads", "tax"} <= set(got) and not any(w.startswith("rare") for w in got)
+    assert all(len(v) == 8 for v in got.values())

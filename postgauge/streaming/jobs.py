@@ -4,7 +4,8 @@ the new files in micro-batches with ``foreachBatch`` and keeps stored tables cur
 Progress lives in the query's checkpoint, so a restarted query skips committed files, and
 every write is idempotent per batch, so a replayed batch changes nothing. Each job runs
 with ``availableNow``: it processes what has arrived and stops, ready to be started again
-when more files land.
+when more files land. Bucket counts are fixed defaults rather than derived from the
+session, because a stored table's bucket layout must not change between restarts.
 """
 
 from __future__ import annotations

@@ -53,6 +53,9 @@ def upsert_buckets(
     be idempotent and order-independent, such as "newest copy per key") and rewritten with
     dynamic partition overwrite. The merged rows are checkpointed before the write, which
     cuts their lineage to the files being replaced. Returns the touched buckets.
+
+    ``n_buckets`` is part of the table's layout: it must stay the same for the life of a
+    stored table, or a key could land in two buckets.
     """
     rows = incoming.withColumn("bucket", bucket_of(key_cols, n_buckets))
     touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())

@@ -16,7 +16,7 @@ from postgauge.operators.reports import author_report
 from postgauge.operators.standardize import attach_totals, standardize
 from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
 from postgauge.schemas import BINARY_TASKS, TASK_SCORE_COLUMN
-from postgauge.session import checkpoint_root, cut_lineage, default_splits, run_folder
+from postgauge.session import checkpoint_root, cut_lineage, run_folder
 from postgauge.sources.labels import parse_class_labels
 from postgauge.sources.score_files import author_score_rows, load_score_rows
 from postgauge.sources.sinks import append_table, author_bucket, export_csv, read_csv, replace_table, write_bucketed
@@ -184,18 +184,22 @@ def score_report(posts: DataFrame, weights: DataFrame, tasks="all", stat: str =
     return author_scores(scored_once(posts, weights, wanted), stat=stat)
 
 
+# Author buckets of the stored score files; part of their layout, so fixed rather than
+# derived from the session (a changed count would leave two layouts side by side).
+REPORT_BUCKETS = 16
+
+
 def score_report_job(
-    posts: DataFrame, weights: DataFrame, out_dir: str, tasks="all", n_buckets: int | None = None
+    posts: DataFrame, weights: DataFrame, out_dir: str, tasks="all", n_buckets: int = REPORT_BUCKETS
 ) -> DataFrame:
     """The scoring job with its outputs: post scores per task, then author scores per task
     with the evidence as a JSON text column, both as headered CSV laid out by task and
-    author bucket (``default_splits`` buckets unless given). Rewriting replaces only the
-    buckets written; the model runs once per post. Returns the stored author scores."""
+    author bucket. Rewriting replaces only the buckets written; the model runs once per
+    post. Returns the stored author scores."""
     spark = posts.sparkSession
     wanted = resolve_tasks(tasks)
     validate_posts(posts)
     checkpoint_root(spark)
-    n_buckets = n_buckets or default_splits(spark)
     scores = scored_once(posts, weights, wanted)
     write_bucketed(scores.drop("text").withColumn("bucket", author_bucket("author_id", n_buckets)),
                    f"{out_dir}/post_scores", ["task", "bucket"], fmt="csv")

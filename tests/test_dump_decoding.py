@@ -4,7 +4,6 @@ import datetime
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from postgauge.sources import dumps as D
 

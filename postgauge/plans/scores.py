@@ -287,7 +287,8 @@ def elbow(features: DataFrame, ks=range(1, 10), seed: int = CLUSTER_SEED, parall
     concurrent Spark jobs over the same cached features; each is seeded, so the result does
     not depend on the order they finish in.
     """
-    data = features.select(*CLUSTER_FEATURES).persist()
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    data = features.select(*CLUSTER_FEATURES).coalesce(cores).persist()
     try:
         n = distinct_points(data, CLUSTER_FEATURES)
         wanted = [k for k in ks if k <= n]

@@ -24,3 +24,9 @@ def utc_year(ts: Column) -> Column:
 def utc_month(ts: Column) -> Column:
     """The UTC calendar month as ``yyyy-MM``."""
     return F.date_format(utc_fields(ts), "yyyy-MM")
+
+
+def parse_iso_utc(text: Column) -> Column:
+    """ISO-8601 text as a timestamp; text without a zone designator is read as UTC."""
+    zoned = F.regexp_like(text, F.lit(r"(Z|[+-][0-9]{2}:?[0-9]{2})$"))
+    return F.when(zoned, F.try_to_timestamp(text)).otherwise(F.try_to_timestamp(F.concat(text, F.lit("Z"))))

@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from postgauge.functions.times import parse_iso_utc
 from postgauge.schemas import POST_PAGE, PROFILE_PAGE
 from postgauge.tables import spread
 
@@ -119,7 +120,7 @@ def flatten_posts(pages: DataFrame) -> DataFrame:
         p["author_id"].alias("author_id"),
         p["conversation_id"].alias("conversation_id"),
         p["in_reply_to_user_id"].alias("in_reply_to_user_id"),
-        F.try_to_timestamp(p["created_at"]).alias("created_at"),
+        parse_iso_utc(p["created_at"]).alias("created_at"),
         p["lang"].alias("lang"),
         p["text"].alias("text"),
         _names(p["entities"]["mentions"], lambda m: m["username"]).alias("mentions"),
@@ -206,7 +207,7 @@ def flatten_profiles(pages: DataFrame) -> DataFrame:
         r["id"].alias("id"),
         r["username"].alias("username"),
         r["name"].alias("name"),
-        F.try_to_timestamp(r["created_at"]).alias("created_at"),
+        parse_iso_utc(r["created_at"]).alias("created_at"),
         r["description"].alias("description"),
         r["location"].alias("location"),
         r["url"].alias("url"),

@@ -116,3 +116,16 @@ def test_times_do_not_depend_on_the_session_zone(spark):
         finally:
             spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert out == [(1704065400, 2023, "2023-12")] * 3
+
+
+def test_iso_text_without_zone_is_utc(spark):
+    from postgauge.functions.times import parse_iso_utc
+
+    df = spark.createDataFrame([("2023-05-01T10:00:00.000Z",), ("2023-05-01T10:00:00",), ("2023-05-01T12:00:00+02:00",),
+                                ("junk",)], "v string")
+    spark.conf.set("spark.sql.session.timeZone", "Asia/Tokyo")
+    try:
+        got = [r[0] for r in df.select(F.unix_seconds(parse_iso_utc(F.col("v")))).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert got == [1682935200, 1682935200, 1682935200, None]

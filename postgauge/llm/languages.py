@@ -140,6 +140,14 @@ def predicted_language(text: Column, filters: LanguageFilters | None) -> Column:
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decide(text)).otherwise(nothing)
 
 
+def keep_identified(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose text has an identifiable language, all columns kept. A row that does
+    not state its ``lang`` gets the predicted one. The rows that state theirs are learned from."""
+    found = predicted_language(F.col("text"), fit_filters(docs)).alias("found")
+    rows = docs.select(F.struct("*").alias("row"), found).where(F.col("found.lang") != UNKNOWN)
+    return rows.select(F.col("row").withField("lang", F.coalesce("row.lang", "found.lang")).alias("row")).select("row.*")
+
+
 def held_out(doc_id: Column) -> Column:
     """Whether a document is kept from learning, to measure accuracy: a quarter of all, by id. False for null ids."""
     return F.coalesce(F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))

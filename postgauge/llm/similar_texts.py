@@ -23,7 +23,7 @@ from postgauge.tables import read_table
 
 #: Linked sets share at least this many of the shingles looked at, or all that short sets must share.
 #: Prefixes may leave out one less, the most frequent: passages that many texts quote.
-COMMON = 64
+COMMON = 128
 
 
 def _needed(n, percent: int):
@@ -76,42 +76,46 @@ def first_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def prefixes(first: DataFrame, percent: int) -> DataFrame:
-    """``class, n, least, shared, by_rarity, by_hash, by_mix`` of the classes that may have a link.
+    """``class, n, beyond, own, kept, shared, by_rarity`` of the classes that may have a link.
 
-    ``shared`` are a class's first shingles that another class has, too. A link needs ``least`` of
-    them, so under any order all but the last ``least - 1`` form a prefix that linked classes share.
+    ``shared`` are a class's first shingles that another class has, too, by hash; ``own`` is the number
+    of those that none has, and ``beyond`` of those not looked at. A link needs ``least`` shared ones, so under
+    any order the first ``kept``, all but the last ``least - 1``, are a prefix that holds one of them.
     """
-    frequent = first.withColumn("classes", F.count("*").over(Window.partitionBy("shingle"))).where("classes > 1")
-    per_class = frequent.groupBy("class", "n").agg(F.sort_array(F.collect_set(F.struct("classes", "shingle"))).alias("ranked"))
-    least = F.least(F.lit(COMMON), _floor_needed(F.col("n"), percent))
+    counted = first.withColumn("classes", F.count("*").over(Window.partitionBy("shingle"))).where("classes > 1")
+    per_class = counted.groupBy("class", "n").agg(F.sort_array(F.collect_set(F.struct("classes", "shingle"))).alias("ranked"))
+    needed = F.floor((F.col("n") * percent + 99) / 100)
+    least, looked_at = F.least(F.lit(COMMON), needed), F.least("n", F.col("n") - needed + COMMON)
     kept = (F.size("ranked") - least + 1).cast("int")
-    shared = F.col("ranked.shingle")
-    mixed = F.sort_array(F.transform(shared, lambda x: F.struct(F.xxhash64(x).alias("h"), x.alias("shingle"))))
     return per_class.where(kept > 0).select(
         "class",
         "n",
-        least.alias("least"),
-        F.sort_array(shared).alias("shared"),
-        F.slice(shared, F.lit(1), kept).alias("by_rarity"),
-        F.slice(F.sort_array(shared), F.lit(1), kept).alias("by_hash"),
-        F.slice(mixed["shingle"], F.lit(1), kept).alias("by_mix"),
+        (F.col("n") - looked_at).alias("beyond"),
+        (looked_at - F.size("ranked")).alias("own"),
+        kept.alias("kept"),
+        F.sort_array("ranked.shingle").alias("shared"),
+        F.slice("ranked.shingle", F.lit(1), kept).alias("by_rarity"),
     )
 
 
-def _floor_needed(n: Column, percent: int) -> Column:
-    return F.floor((n * percent + 99) / 100)
+def _least_common(a: str, b: str, percent: int) -> Column:
+    """How many of their first shingles two linked classes share at least; the names are the suffixes
+    of both classes' columns. Of the shingles that all of a link must share, some may lie ``beyond``."""
+    overlap = F.floor((percent * (F.col(f"n{a}") + F.col(f"n{b}")) + 99 + percent) / (100 + percent))
+    return overlap - F.greatest(f"beyond{a}", f"beyond{b}")
 
 
-def _passing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Of distinct ``pairs`` (``a, b``) those that are links: alike in size, sharing prefixes under
-    the other orders and enough of the first shingles, and then alike as whole sets."""
-    left = sets.select(*[F.col(c).alias(f"{c}_a") for c in sets.columns])
-    right = sets.select(*[F.col(c).alias(f"{c}_b") for c in sets.columns])
-    both = pairs.join(left, F.col("a") == F.col("class_a")).join(right, F.col("b") == F.col("class_b"))
-    both = both.where(100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b"))
-    for order in ("by_hash", "by_mix"):
-        both = both.where(F.arrays_overlap(f"{order}_a", f"{order}_b"))
-    both = both.where(F.size(F.array_intersect("shared_a", "shared_b")) >= F.greatest("least_a", "least_b"))
+def _passing(pairs: DataFrame, keys: DataFrame, wholes: DataFrame, percent: int) -> DataFrame:
+    """Of distinct ``pairs`` (``a, b``) those that are links: sharing prefixes under the other orders
+    and enough of the first shingles, and then alike as whole sets."""
+    both = pairs
+    for side in "ab":
+        columns = [F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "beyond", "kept", "shared")]
+        both = both.join(keys.select(*columns), F.col(side) == F.col(f"class_{side}"))
+    by_hash = [F.slice(f"shared_{x}", F.lit(1), F.col(f"kept_{x}")) for x in "ab"]
+    backwards = [F.slice(f"shared_{x}", F.size(f"shared_{x}") - F.col(f"kept_{x}") + 1, F.col(f"kept_{x}")) for x in "ab"]
+    both = both.where(F.arrays_overlap(*by_hash) & F.arrays_overlap(*backwards))
+    both = both.where(F.size(F.array_intersect("shared_a", "shared_b")) >= _least_common("_a", "_b", percent)).select("a", "b")
 
     @F.pandas_udf("boolean")
     def alike(first: pd.Series, second: pd.Series) -> pd.Series:
@@ -122,6 +126,8 @@ def _passing(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             found.append(100 * common >= percent * (len(a) + len(b) - common))
         return pd.Series(found, dtype=bool)
 
+    for side in "ab":
+        both = both.join(wholes.select(F.col("class").alias(f"class_{side}"), F.col("whole").alias(f"whole_{side}")), F.col(side) == F.col(f"class_{side}"))
     return both.where(alike("whole_a", "whole_b")).select("a", "b")
 
 
@@ -147,23 +153,26 @@ def linked_classes(docs: DataFrame, members: DataFrame, width: int, percent: int
     stored classes of ``docs``. ``group`` names a group whose rows all lack a ``doc_id``, too."""
     named = cut_lineage(members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     keys = cut_lineage(prefixes(first_shingles(docs, width, percent), percent))
-    sets = cut_lineage(_whole_sets(docs, keys, named, width))
-    by_token = cut_lineage(sets.select(F.col("class"), "n", F.size("shared").alias("central"), F.explode("by_rarity").alias("shingle")))
+    wholes = cut_lineage(_whole_sets(docs, keys, named, width))
+    by_token = keys.select("class", "n", "beyond", "own", F.size("shared").alias("held"), F.posexplode("by_rarity").alias("place", "shingle"))
 
     # Most members of a dense group are linked with its most central one: look there first.
-    hubs = by_token.groupBy("shingle").agg(F.max_by("class", F.struct("central", "class")).alias("hub"))
+    hubs = by_token.groupBy("shingle").agg(F.min_by("class", F.struct(F.col("own") / F.col("n"), "class")).alias("hub"))
     near = by_token.join(hubs, "shingle").where("class != hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-    links = cut_lineage(_passing(near.distinct(), sets, percent))
+    links = cut_lineage(_passing(near.distinct(), keys, wholes, percent))
     found = connected(links)
 
     # Then all candidates that are not yet known to be connected.
-    placed = by_token.join(found, F.col("class") == F.col("node"), "left").select("shingle", "class", "n", F.coalesce("component", "class").alias("component"))
+    placed = by_token.join(found, F.col("class") == F.col("node"), "left").withColumn("component", F.coalesce("component", "class"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_ = cut_lineage(placed.join(mixed, "shingle"))
-    other = open_.select("shingle", F.col("class").alias("b"), F.col("n").alias("m"), F.col("component").alias("other"))
-    rest = open_.withColumnRenamed("class", "a").join(other, "shingle").where("a < b and component != other")
-    rest = rest.where(100 * F.least("n", "m") >= percent * F.greatest("n", "m")).select("a", "b").distinct()
-    links = links.union(_passing(rest, sets, percent))
+    open_ = cut_lineage(placed.join(mixed, "shingle").select("shingle", "class", "n", "beyond", "held", "place", "component"))
+    other = open_.select("shingle", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "shingle"])
+    least = _least_common("", "_b", percent)
+    # The first common shingle of a link has enough others behind it in both classes.
+    near_start = (F.col("place") + least <= F.col("held")) & (F.col("place_b") + least <= F.col("held_b"))
+    rest = open_.join(other, "shingle").where((F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b")) & near_start)
+    rest = rest.select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
+    links = links.union(_passing(rest, keys, wholes, percent))
 
     found = connected(links)
     groups = named.join(found, F.col("class") == F.col("node"), "left").where("copies > 1 or node is not null")
@@ -200,7 +209,7 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
 
 
 def _whole_sets(docs: DataFrame, keys: DataFrame, named: DataFrame, width: int) -> DataFrame:
-    """``keys`` with each class's whole set, read again from its first text."""
+    """``class, whole`` of the classes in ``keys``, read again from each one's first text."""
 
     @F.pandas_udf("class long, whole binary")
     def whole(texts: pd.Series) -> pd.DataFrame:
@@ -209,8 +218,7 @@ def _whole_sets(docs: DataFrame, keys: DataFrame, named: DataFrame, width: int)
 
     wanted = cut_lineage(keys.select("class").join(named, "class").select(F.col("first").alias("wanted")))
     texts = docs.join(broadcast_small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi")
-    sets = texts.select(whole("text").alias("found")).select("found.*").dropDuplicates(["class"])
-    return keys.join(sets, "class")
+    return texts.select(whole("text").alias("found")).select("found.*").dropDuplicates(["class"])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

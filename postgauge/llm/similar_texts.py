@@ -211,14 +211,15 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
 def _whole_sets(docs: DataFrame, keys: DataFrame, named: DataFrame, width: int) -> DataFrame:
     """``class, whole`` of the classes in ``keys``, read again from each one's first text."""
 
-    @F.pandas_udf("class long, whole binary")
-    def whole(texts: pd.Series) -> pd.DataFrame:
-        found = [(_class_of(s), s.tobytes()) for s in shingle_sets(list(texts), width)]
-        return pd.DataFrame(found, columns=["class", "whole"])
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for a in range(0, len(batch), 500):  # sets can be larger than their texts
+                sets = list(shingle_sets(batch.column(0)[a : a + 500].to_pylist(), width))
+                yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "whole"])
 
     wanted = cut_lineage(keys.select("class").join(named, "class").select(F.col("first").alias("wanted")))
     texts = docs.join(broadcast_small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi")
-    return texts.select(whole("text").alias("found")).select("found.*").dropDuplicates(["class"])
+    return texts.select("text").mapInArrow(whole, "class long, whole binary").dropDuplicates(["class"])
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def author_report(
     decimals: int = 4,
     stat: str = "mean",
 ) -> DataFrame:
-    """Per group: ``score`` = mean post score rounded half-up, ``n_posts`` = scored posts,
+    """Per group without a NULL key: ``score`` = mean post score rounded half-up, ``n_posts`` = scored posts,
     ``evidence`` = the k lowest posts (score, post_id, text), ascending.
 
     ``stat="median"`` reports the median instead, from Spark's mergeable quantile sketch
@@ -49,7 +49,7 @@ def author_report(
         center = F.percentile_approx(score, 0.5, 10000)
     else:
         raise ValueError(f"unknown statistic {stat!r}; use 'mean' or 'median'")
-    scored = scores.where(F.col(score).isNotNull())
+    scored = scores.where(F.col(score).isNotNull()).dropna(subset=group_cols)
     means = scored.groupBy(*group_cols).agg(
         F.round(center, decimals).alias("score"), F.count(F.lit(1)).alias("n_posts")
     )

@@ -19,6 +19,7 @@ from postgauge.plans.posts import (
     timeline_posts,
     unify_posts,
 )
+from postgauge.sources.sinks import replace_table
 from postgauge.sources.rosters import audit_files, clean_roster_lines
 from postgauge.session import run_folder
 from postgauge.tables import read_table
@@ -80,7 +81,7 @@ def resolve_roster_handles(spark: SparkSession, data_dir: str) -> DataFrame:
 def attach_metadata(profiles: DataFrame, meta: DataFrame) -> DataFrame:
     """Each profile with party, office, state and district of the metadata rows whose
     handle matches its username ignoring case; identical metadata rows count once."""
-    m = meta.select("handle", "party", "office", "state", "district").distinct()
+    m = meta.distinct().select("handle", "party", "office", "state", "district")
     m = m.withColumn("_h", F.lower("handle")).drop("handle")
     joined = profiles.join(m, F.lower(F.col("username")) == F.col("_h"), "left")
     return joined.select("id", "username", "name", "party", "office", "state", "district")
@@ -153,6 +154,29 @@ def remove_opted_out_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     return purge_job(spark, data_dir, run_folder(spark, "opt_out_purge"))
 
 
+def rescored(tables: DataFrame) -> DataFrame:
+    """Score tables with ``scaled_score`` (population z-score, 0 if all scores are equal) and
+    ``percentile`` among the scores of the same table; both NULL where the score is."""
+    figures = tables.groupBy("table_name").agg(
+        F.avg("score").alias("_mean"), F.stddev_pop("score").alias("_deviation"), (F.min("score") == F.max("score")).alias("_equal")
+    )
+    scaled = F.when(F.col("_equal"), F.col("score") * 0.0).otherwise((F.col("score") - F.col("_mean")) / F.col("_deviation"))
+    with_scores = percent_rank_exact(tables, ["table_name"], "score").select(*tables.columns, "percentile")
+    every = with_scores.unionByName(tables.where("score IS NULL").withColumn("percentile", F.lit(None).cast("double")))
+    return every.join(figures, "table_name").select(*tables.columns, scaled.alias("scaled_score"), "percentile")
+
+
+def purge_opted_out_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored score tables by those without opted-out authors, and return them with
+    z-scores and percentiles computed again from what remains."""
+    profiles = current_profiles(spark, data_dir)
+    loaded = loaded_scores(spark, data_dir)
+    kept = remove_from_scores(loaded, read_table(spark, data_dir, "opt_outs"), profiles).select(loaded.columns)
+    stored = f"{run_folder(spark, 'purged_scores')}/score_tables"
+    replace_table(kept, stored)
+    return rescored(spark.read.parquet(stored))
+
+
 # --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------
 
 ROSTER_HANDLES_CTE = """
@@ -196,7 +220,7 @@ JOIN profiles pr ON lower(pr.username) = k.handle_key
 """
 
 AUTHORS_WITH_METADATA_SQL = "WITH " + PROFILES_CTE + """,
-_meta AS (SELECT DISTINCT handle, party, office, state, district FROM author_meta)
+_meta AS (SELECT DISTINCT * FROM author_meta)
 SELECT pr.id, pr.username, pr.name, m.party, m.office, m.state, m.district
 FROM profiles pr LEFT JOIN _meta m ON lower(m.handle) = lower(pr.username)
 """

@@ -59,6 +59,7 @@ def read_post_export(spark: SparkSession, path: str) -> DataFrame:
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
+        .option("enforceSchema", False)
         .option("multiLine", True)
         .option("escape", '"')
         .csv(path)

@@ -579,7 +579,7 @@ _c AS (
          try_cast(json_extract(page, '$.meta.result_count') AS BIGINT) AS result_count
   FROM _pg
 )
-SELECT * FROM _c WHERE result_count IS NULL OR n_records <> result_count
+SELECT * FROM _c WHERE n_records <> result_count
 """
 
 AUTHOR_MONTHLY_ACTIVITY_SQL = (

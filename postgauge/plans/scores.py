@@ -93,7 +93,7 @@ def leaderboard_job(ranked: DataFrame, out_dir: str) -> DataFrame:
     spark = ranked.sparkSession
     ranked.write.mode("overwrite").parquet(f"{out_dir}/features")
     features = spark.read.parquet(f"{out_dir}/features")
-    export_csv(features.orderBy("position").select("name", "scores_summed").coalesce(1), f"{out_dir}/leaderboard")
+    export_csv(features.orderBy("position").select("name", "scores_summed"), f"{out_dir}/leaderboard")
     return features
 
 

@@ -370,7 +370,8 @@ def mask_mentions_links(spark: SparkSession, data_dir: str) -> DataFrame:
 def segments(sentiment: DataFrame) -> DataFrame:
     """Each author's mean class probabilities and the name of the largest; ties are
     'neutral'."""
-    rows = sentiment.where(F.col("negative").isNotNull() & F.col("neutral").isNotNull() & F.col("positive").isNotNull())
+    rows = sentiment.where(F.col("author_id").isNotNull())
+    rows = rows.where(F.col("negative").isNotNull() & F.col("neutral").isNotNull() & F.col("positive").isNotNull())
     means = rows.groupBy("author_id").agg(*[F.avg(c).alias(c) for c in SENTIMENT_CLASSES])
     top = F.greatest(*[F.col(c) for c in SENTIMENT_CLASSES])
     n_top = sum((F.col(c) == top).cast("int") for c in SENTIMENT_CLASSES)

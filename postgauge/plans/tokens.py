@@ -119,7 +119,7 @@ def score_dense_truth(spark: SparkSession, data_dir: str, weights=None) -> DataF
 
 
 def fit_vectors(
-    tokens: DataFrame, dim: int = VECTOR_DIM, min_count: int = 2, seed: int = 42, partitions: int | None = None
+    tokens: DataFrame, dim: int = VECTOR_DIM, min_count: int = 1, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
     """Learn word vectors from token arrays with MLlib's Word2Vec: ``(word, vector)``.
 
@@ -136,8 +136,8 @@ def fit_vectors(
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word vectors learned with Word2Vec from the posts' content tokens."""
-    return fit_vectors(content_token_table(timeline_posts(spark, data_dir)))
+    """Word vectors learned with Word2Vec from all tokens of the posts."""
+    return fit_vectors(normalized_token_table(timeline_posts(spark, data_dir)))
 
 
 def greedy_links(posts: DataFrame) -> DataFrame:

@@ -90,7 +90,8 @@ def profile_pages(dumps: DataFrame) -> DataFrame:
 
 
 def page_count_mismatches(pages: DataFrame) -> DataFrame:
-    """Pages whose number of records differs from the count the page itself states."""
+    """Pages whose number of records differs from the count the page itself states; pages that
+    state none are left out."""
     n = F.coalesce(F.size("page.data"), F.lit(0))
     return (
         pages.select(
@@ -99,7 +100,7 @@ def page_count_mismatches(pages: DataFrame) -> DataFrame:
             F.when(F.col("page.data").isNull(), F.lit(0)).otherwise(n).alias("n_records"),
             F.col("page.meta.result_count").alias("result_count"),
         )
-        .where(~F.col("n_records").eqNullSafe(F.col("result_count")))
+        .where(F.col("n_records") != F.col("result_count"))
     )
 
 

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from postgauge.tables import read_table
 
 UNKNOWN = "und"
-STRETCH = 1 << 20
+#: Texts are looked up in stretches of about this many bytes, which bounds the working arrays.
+STRETCH = 1 << 18
 _MULTIPLIERS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F)
 #: Letters in lower case; digits, punctuation and blanks all count as one blank. Other bytes belong to letters.
 _FOLD = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -137,7 +138,8 @@ def predicted_language(text: Column, filters: LanguageFilters | None) -> Column:
         names, scores = filters.decide(list(texts))
         return pd.DataFrame({"lang": names, "score": scores})
 
-    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decide(text)).otherwise(nothing)
+    # Marked so that a filter on the result does not make Spark predict every text twice.
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), decide.asNondeterministic()(text)).otherwise(nothing)
 
 
 def keep_identified(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from collections.abc import Iterator
 import numpy as np
 
 #: Texts are hashed in stretches of about this many bytes, which bounds the working arrays.
-STRETCH = 1 << 20
+STRETCH = 1 << 18
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = np.uint64(0xC2B2AE3D27D4EB4F)
 _SPACE = np.zeros(256, bool)

@@ -45,7 +45,8 @@ def _measured(text: Column, width: int) -> Column:
         found = [(len(s), _class_of(s)) for s in shingle_sets(list(texts), width)]
         return pd.DataFrame(found, columns=["n_shingles", "class"], dtype="int64")
 
-    return measure(text)
+    # Marked so that a condition on the result does not make Spark hash every text twice.
+    return measure.asNondeterministic()(text)
 
 
 def text_classes(docs: DataFrame, width: int) -> DataFrame:
@@ -154,7 +155,7 @@ def linked_classes(docs: DataFrame, members: DataFrame, width: int, percent: int
     named = cut_lineage(members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     keys = cut_lineage(prefixes(first_shingles(docs, width, percent), percent))
     wholes = cut_lineage(_whole_sets(docs, keys, named, width))
-    by_token = keys.select("class", "n", "beyond", "own", F.size("shared").alias("held"), F.posexplode("by_rarity").alias("place", "shingle"))
+    by_token = keys.select("class", "n", "own", F.explode("by_rarity").alias("shingle"))
 
     # Most members of a dense group are linked with its most central one: look there first.
     hubs = by_token.groupBy("shingle").agg(F.min_by("class", F.struct(F.col("own") / F.col("n"), "class")).alias("hub"))
@@ -163,7 +164,8 @@ def linked_classes(docs: DataFrame, members: DataFrame, width: int, percent: int
     found = connected(links)
 
     # Then all candidates that are not yet known to be connected.
-    placed = by_token.join(found, F.col("class") == F.col("node"), "left").withColumn("component", F.coalesce("component", "class"))
+    known = keys.join(found, F.col("class") == F.col("node"), "left").withColumn("component", F.coalesce("component", "class"))
+    placed = known.select("class", "n", "beyond", "component", F.size("shared").alias("held"), F.posexplode("by_rarity").alias("place", "shingle"))
     mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
     open_ = cut_lineage(placed.join(mixed, "shingle").select("shingle", "class", "n", "beyond", "held", "place", "component"))
     other = open_.select("shingle", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "shingle"])

@@ -27,6 +27,7 @@ from postgauge.plans.exports import (
 from postgauge.plans.scores import author_means
 from postgauge.plans.scoring import author_scores, binary_scores, scorable
 from postgauge.schemas import BINARY_TASKS, SCORE_TABLES
+from postgauge.session import cut_lineage
 from postgauge.sources import dumps as D
 from postgauge.sources import score_files as SF
 from postgauge.sources.sinks import replace_table
@@ -184,11 +185,12 @@ def stream_author_means(
         write_batch_rows(routed, raw, batch_id, ("table_name", "ubucket"))
         landings = routed.groupBy("path", "landed_at", "table_name").agg(F.collect_set("ubucket").alias("ubuckets"))
         paths = landings.select("path").distinct()
-        touched = _touched_pairs(read_if_exists(spark, index_path), paths)
-        upsert_buckets(spark, index_path, landings, ["path"], _merge_landing_index, n_buckets)
-        touched |= _touched_pairs(read_if_exists(spark, index_path), paths)
-        routed.unpersist()
+        known = read_if_exists(spark, index_path)
+        merged = landings if known is None else known.drop("bucket").unionByName(landings)
+        merged = cut_lineage(_merge_landing_index(merged))
+        touched = _touched_pairs(known, paths) | _touched_pairs(merged, paths)
         if not touched:
+            routed.unpersist()
             return
         pairs = spark.createDataFrame(sorted(touched), "table_name string, ubucket int")
         tables = sorted({t for t, _ in touched})
@@ -198,8 +200,7 @@ def stream_author_means(
             .where(F.col("table_name").isin(tables) & F.col("ubucket").isin(buckets))
             .join(F.broadcast(pairs), ["table_name", "ubucket"], "left_semi")
         )
-        index = spark.read.parquet(index_path).select("path", "landed_at")
-        current = rows.join(index, ["path", "landed_at"], "left_semi").select(*SCORE_FILE_SCHEMA.fieldNames())
+        current = rows.join(merged.select("path", "landed_at"), ["path", "landed_at"], "left_semi").select(*SCORE_FILE_SCHEMA.fieldNames())
         fresh = author_means(SF.post_score_rows(SF.load_score_rows(current)))
         fresh = fresh.withColumn("ubucket", bucket_of(["user_id"], n_buckets))
         markers = pairs.select(
@@ -211,6 +212,9 @@ def stream_author_means(
             "ubucket",
         )
         replace_partitions(fresh.unionByName(markers), means, ["task", "ubucket"])
+        # Last: a replay after a failure must still find which buckets the replaced landings touched.
+        upsert_buckets(spark, index_path, landings, ["path"], _merge_landing_index, n_buckets)
+        routed.unpersist()
 
     run_available(arrivals(spark, landing, SCORE_FILE_SCHEMA, files_per_batch), handle, checkpoint)
 

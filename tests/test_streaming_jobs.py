@@ -3,6 +3,8 @@
 import datetime
 import json
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from postgauge.plans.exports import clean_exports
@@ -131,6 +133,26 @@ def test_replaced_file_leaves_no_stale_author(spark, scratch):
     assert [(r["user_id"], r["score"]) for r in tables] == [("8", 0.6)]
 
 
+@pytest.mark.parametrize("step", ["replace_partitions", "upsert_buckets"])
+def test_author_means_survive_a_failed_batch(spark, scratch, monkeypatch, step):
+    # Invented rows: a file lands again with another author, and that batch fails before the named write.
+    def update():
+        J.stream_author_means(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+
+    def fail(*args):
+        raise OSError("lost")
+
+    land(spark, [("tweets_score_hate/x.csv", T(2024, 1, 1), 2, "7", "70", "0.2")], SCORE_SCHEMA, f"{scratch}/landing")
+    update()
+    land(spark, [("tweets_score_hate/x.csv", T(2024, 2, 1), 2, "8", "80", "0.6")], SCORE_SCHEMA, f"{scratch}/landing")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(J, step, fail)
+        update()
+    update()
+    got = [(r["user_id"], r["score"]) for r in J.stored_author_means(spark, f"{scratch}/out").collect()]
+    assert got == [("8", 0.6)]
+
+
 def write_file(path, text):
     import os
 

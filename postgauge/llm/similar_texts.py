@@ -23,7 +23,7 @@ from postgauge.tables import read_table
 
 #: Linked sets share at least this many of the shingles looked at, or all that short sets must share.
 #: Prefixes may leave out one less, the most frequent: passages that many texts quote.
-COMMON = 128
+COMMON = 96
 
 
 def _needed(n, percent: int):
@@ -55,36 +55,38 @@ def text_classes(docs: DataFrame, width: int) -> DataFrame:
 
 
 def first_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``class, n, shingle``: the smallest hashes of every set, enough for linked sets to share
+    """``class, shingle``: the smallest hashes of every set, enough for linked sets to share
     ``COMMON`` of them. A task gives a class once, however many copies of a text it reads."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         for batch in batches:
             for a in range(0, len(batch), 1000):
-                names, sizes, parts = [], [], [np.empty(0, np.uint64)]
+                names, parts = [], [np.empty(0, np.uint64)]
                 for s in shingle_sets(batch.column(0)[a : a + 1000].to_pylist(), width):
                     if len(s) and (name := _class_of(s)) not in seen:
                         seen.add(name)
                         names.append(name)
-                        sizes.append(len(s))
                         parts.append(s[: len(s) - _needed(len(s), percent) + COMMON])
-                counts = [len(p) for p in parts[1:]]
-                columns = np.repeat(np.array(names, np.int64), counts), np.repeat(np.array(sizes, np.int64), counts), np.concatenate(parts).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "n", "shingle"])
+                columns = np.repeat(np.array(names, np.int64), [len(p) for p in parts[1:]]), np.concatenate(parts).view(np.int64)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "shingle"])
 
-    return docs.select("text").mapInArrow(cut, "class long, n long, shingle long")
+    return docs.select("text").mapInArrow(cut, "class long, shingle long")
 
 
-def prefixes(first: DataFrame, percent: int) -> DataFrame:
-    """``class, n, beyond, own, kept, shared, by_rarity`` of the classes that may have a link.
+def prefixes(first: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
+    """``class, n, beyond, own, kept, shared, by_rarity`` of the classes that may have a link; ``sizes``
+    holds the set size ``n`` of every ``class``.
 
     ``shared`` are a class's first shingles that another class has, too, by hash; ``own`` is the number
     of those that none has, and ``beyond`` of those not looked at. A link needs ``least`` shared ones, so under
     any order the first ``kept``, all but the last ``least - 1``, are a prefix that holds one of them.
     """
-    counted = first.withColumn("classes", F.count("*").over(Window.partitionBy("shingle"))).where("classes > 1")
-    per_class = counted.groupBy("class", "n").agg(F.sort_array(F.collect_set(F.struct("classes", "shingle"))).alias("ranked"))
+    same = Window.partitionBy("shingle")
+    held = first.select("*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
+    # Several tasks may have read copies of one text: rows alone do not show that another class has a shingle.
+    ranked = F.sort_array(F.collect_set(F.struct("rows", "shingle"))).alias("ranked")
+    per_class = held.where("low < high").groupBy("class").agg(ranked).join(sizes.select("class", "n"), "class")
     needed = F.floor((F.col("n") * percent + 99) / 100)
     least, looked_at = F.least(F.lit(COMMON), needed), F.least("n", F.col("n") - needed + COMMON)
     kept = (F.size("ranked") - least + 1).cast("int")
@@ -152,8 +154,8 @@ def connected(links: DataFrame) -> DataFrame:
 def linked_classes(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """``class, group, component_id`` of every class that has several rows or a link; ``members`` are the
     stored classes of ``docs``. ``group`` names a group whose rows all lack a ``doc_id``, too."""
-    named = cut_lineage(members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
-    keys = cut_lineage(prefixes(first_shingles(docs, width, percent), percent))
+    named = cut_lineage(members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("n_shingles").alias("n")))
+    keys = cut_lineage(prefixes(first_shingles(docs, width, percent), named, percent))
     wholes = cut_lineage(_whole_sets(docs, keys, named, width))
     by_token = keys.select("class", "n", "own", F.explode("by_rarity").alias("shingle"))
 

@@ -20,9 +20,10 @@ from postgauge.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def timeline_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct decoded posts of the timeline dumps (the ingest result, no side effects)."""
-    return D.ingest_timeline(read_table(spark, data_dir, "timeline_dumps"))
+def timeline_posts(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+    """Decoded posts of the timeline dumps, one row per post: all columns, or ``post_id`` and those
+    named, so that nothing else is shuffled."""
+    return D.ingest_timeline(read_table(spark, data_dir, "timeline_dumps"), *columns)
 
 
 def current_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +112,7 @@ def hydrate(posts: DataFrame, ids: DataFrame) -> DataFrame:
 def hydrate_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full decoded records of the post IDs in the cleaned export; unknown IDs drop out."""
     ids = post_ids(clean_exports(read_table(spark, data_dir, "post_exports")))
-    return hydrate(timeline_posts(spark, data_dir), ids).select("post_id", "author_id", "created_at", "text")
+    return hydrate(timeline_posts(spark, data_dir, "author_id", "created_at", "text"), ids).select("post_id", "author_id", "created_at", "text")
 
 
 def newest_posts(posts: DataFrame, n: int = 100) -> DataFrame:
@@ -260,7 +261,7 @@ def top_themes_of(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_themes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten topics carried by most decoded posts."""
-    return top_themes_of(timeline_posts(spark, data_dir), 10)
+    return top_themes_of(timeline_posts(spark, data_dir, "topics"), 10)
 
 
 def top_subjects_of(posts: DataFrame, k: int = 10) -> DataFrame:
@@ -280,7 +281,7 @@ def top_subjects_of(posts: DataFrame, k: int = 10) -> DataFrame:
 
 def top_subjects(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most mentioned accounts and the ten most referenced named entities."""
-    return top_subjects_of(D.decoded_posts_full(read_table(spark, data_dir, "timeline_dumps")), 10)
+    return top_subjects_of(timeline_posts(spark, data_dir, "mentions", "annotations"), 10)
 
 
 def theme_authors_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -295,7 +296,7 @@ def theme_authors_approx(posts: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def approx_theme_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per topic: estimated distinct authors (HyperLogLog++) and exact post count."""
-    return theme_authors_approx(timeline_posts(spark, data_dir))
+    return theme_authors_approx(timeline_posts(spark, data_dir, "author_id", "topics"))
 
 
 POST_SCHEMA = T.StructType(

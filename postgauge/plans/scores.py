@@ -136,7 +136,7 @@ def evidence_posts(post_rows: DataFrame, posts: DataFrame) -> DataFrame:
 
 def lowest_scoring_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's three lowest-scoring posts per task, with the decoded text."""
-    return evidence_posts(post_scores(spark, data_dir), timeline_posts(spark, data_dir))
+    return evidence_posts(post_scores(spark, data_dir), timeline_posts(spark, data_dir, "text"))
 
 
 def combine_author_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,7 +221,7 @@ def distribution(percentiles: DataFrame, posts: DataFrame, n_latest: int = 100,
 
 def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author and task, their latest 100 posts counted per tenth of the percentile range."""
-    return distribution(post_percentiles(spark, data_dir), timeline_posts(spark, data_dir))
+    return distribution(post_percentiles(spark, data_dir), timeline_posts(spark, data_dir, "created_at"))
 
 
 def party_summary(ranked: DataFrame, meta: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def score_sheet(posts: DataFrame, weights: DataFrame, labels: DataFrame) -> Data
 
 def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decoded posts, the term-weight model and the class labels of a data folder."""
-    posts = timeline_posts(spark, data_dir)
+    posts = timeline_posts(spark, data_dir, "author_id", "text")
     weights = read_table(spark, data_dir, "term_weights")
     labels = parse_class_labels(read_table(spark, data_dir, "class_labels"))
     return posts, weights, labels
@@ -311,7 +311,7 @@ def scored_posts_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_author_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The scoring job for all tasks: post scores and author reports written, author reports returned."""
-    posts = timeline_posts(spark, data_dir)
+    posts = timeline_posts(spark, data_dir, "author_id", "text")
     weights = read_table(spark, data_dir, "term_weights")
     return score_report_job(posts, weights, run_folder(spark, "score_report"), "all")
 
@@ -320,7 +320,7 @@ def author_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per author: mean benign hate score and the three lowest posts, with profile name.
     Authors without a profile never reach the report, so their posts are not scored: the
     posts are semi-joined to the profile IDs (as 64-bit integers) first."""
-    posts = timeline_posts(spark, data_dir)
+    posts = timeline_posts(spark, data_dir, "author_id", "text")
     weights = read_table(spark, data_dir, "term_weights")
     profiles = current_profiles(spark, data_dir)
     keys = profiles.select(F.col("id").try_cast("bigint").alias("_key")).where(F.col("_key").isNotNull())
@@ -345,7 +345,7 @@ def scoring_authors(posts: DataFrame) -> DataFrame:
 
 def authors_to_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Authors with at least one scorable post, with how many."""
-    return scoring_authors(timeline_posts(spark, data_dir))
+    return scoring_authors(timeline_posts(spark, data_dir, "author_id", "text"))
 
 
 def pending(posts: DataFrame, author_scores_loaded: DataFrame, tasks: list[str] = BINARY_TASKS) -> DataFrame:
@@ -359,12 +359,12 @@ def pending(posts: DataFrame, author_scores_loaded: DataFrame, tasks: list[str]
 def pending_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per task, authors with scorable posts and no committed author score."""
     loaded = author_score_rows(load_score_rows(read_table(spark, data_dir, "score_files")))
-    return pending(timeline_posts(spark, data_dir), loaded)
+    return pending(timeline_posts(spark, data_dir, "author_id", "text"), loaded)
 
 
 def mask_mentions_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Post text with mentions masked as '@user' and links as 'http'."""
-    return timeline_posts(spark, data_dir).select("post_id", mask_expr(F.col("text")).alias("masked_text"))
+    return timeline_posts(spark, data_dir, "text").select("post_id", mask_expr(F.col("text")).alias("masked_text"))
 
 
 def segments(sentiment: DataFrame) -> DataFrame:

@@ -65,36 +65,36 @@ def vectors_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alnum_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Space-split tokens of every post, each reduced to ASCII letters and digits."""
-    return alnum_token_table(timeline_posts(spark, data_dir))
+    return alnum_token_table(timeline_posts(spark, data_dir, "text"))
 
 
 def normalize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lower-cased, punctuation-free, space-split tokens of every post."""
-    return normalized_token_table(timeline_posts(spark, data_dir))
+    return normalized_token_table(timeline_posts(spark, data_dir, "text"))
 
 
 def content_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Normalized tokens without English stop words."""
-    return content_token_table(timeline_posts(spark, data_dir))
+    return content_token_table(timeline_posts(spark, data_dir, "text"))
 
 
 def lemmatize_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Content tokens with word forms replaced by lemmas. The lemma table is derived from
     the vocabulary of the word-vector table and of the posts themselves by suffix rules."""
-    tokens = content_token_table(timeline_posts(spark, data_dir))
+    tokens = content_token_table(timeline_posts(spark, data_dir, "text"))
     vocab = tokens.select(F.explode("tokens").alias("word")).unionByName(vectors_of(spark, data_dir).select("word"))
     return E.lemmatize(tokens, E.suffix_lemmas(vocab.where(F.col("word") != "")))
 
 
 def embed_post_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """One word vector per token position of every post (zeros for unknown words)."""
-    tokens = alnum_token_table(timeline_posts(spark, data_dir))
+    tokens = alnum_token_table(timeline_posts(spark, data_dir, "text"))
     return E.token_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
 
 
 def embed_posts_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """One vector per post: the mean vector of its known content tokens."""
-    tokens = content_token_table(timeline_posts(spark, data_dir))
+    tokens = content_token_table(timeline_posts(spark, data_dir, "text"))
     return E.mean_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
 
 
@@ -102,7 +102,7 @@ def score_lstm_truth(spark: SparkSession, data_dir: str, weights=None, max_token
     """Truthfulness per post from the recurrent network over its word vectors in order.
     Without caller weights, seeded trial weights are used."""
     w = weights or N.seeded_lstm_weights(dim=VECTOR_DIM)
-    posts = timeline_posts(spark, data_dir)
+    posts = timeline_posts(spark, data_dir, "author_id", "text")
     seqs = E.token_sequences(alnum_token_table(posts), vectors_of(spark, data_dir), VECTOR_DIM)
     scored = seqs.select("post_id", N.lstm_score(F.col("seq"), w, max_tokens).alias("score"))
     return posts.select("post_id", "author_id").join(scored, "post_id", "left")
@@ -112,7 +112,7 @@ def score_dense_truth(spark: SparkSession, data_dir: str, weights=None) -> DataF
     """Truthfulness per post from the dense network (ReLU 20, ReLU 5, sigmoid) over its
     mean content-word vector. Without caller weights, seeded trial weights are used."""
     w = weights or N.seeded_dense_weights(dim=VECTOR_DIM)
-    posts = timeline_posts(spark, data_dir)
+    posts = timeline_posts(spark, data_dir, "author_id", "text")
     docs = E.mean_vectors(content_token_table(posts), vectors_of(spark, data_dir), VECTOR_DIM)
     scored = docs.select("post_id", N.dense_score(F.col("vector"), w).alias("score"))
     return posts.select("post_id", "author_id").join(scored, "post_id", "left")
@@ -137,7 +137,7 @@ def fit_vectors(
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learned with Word2Vec from all tokens of the posts."""
-    return fit_vectors(normalized_token_table(timeline_posts(spark, data_dir)))
+    return fit_vectors(normalized_token_table(timeline_posts(spark, data_dir, "text")))
 
 
 def greedy_links(posts: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def greedy_links(posts: DataFrame) -> DataFrame:
 
 def strip_links_greedy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Links found and stripped with the legacy greedy pattern."""
-    return greedy_links(timeline_posts(spark, data_dir))
+    return greedy_links(timeline_posts(spark, data_dir, "text"))
 
 
 # --- reference SQL (DuckDB) over the raw tables, used to check the jobs above -------------

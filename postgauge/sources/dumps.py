@@ -1,12 +1,11 @@
 """Decoding of the platform's double-encoded dump files.
 
 A dump file holds one line: one or more JSON string literals written back to back, each
-literal being a JSON-encoded page ``{"data": [...], "meta": {...}}``. Because every quote
-inside a literal is escaped, two adjacent quotes can only occur where one literal ends and
-the next begins, and a literal holding a page ends in ``}`` and the next starts with ``{``.
-Turning each ``}""{`` into ``}","{`` and wrapping the line in brackets therefore gives a
-JSON array of strings that Spark's own JSON reader decodes; a second ``from_json`` decodes
-each page. Everything runs in the JVM, one dump row at a time, with no shuffle.
+literal being a JSON-encoded page ``{"data": [...], "meta": {...}}``. Writing the escaped
+backslashes and quotes of a body as ``\\u005c`` and ``\\u0022`` leaves only the quotes around
+literals, so two adjacent quotes are where one literal ends and the next begins. Spark's own
+JSON reader then decodes the literals as an array, and each page after that. Everything runs
+in the JVM, one dump row at a time, with no shuffle.
 """
 
 from __future__ import annotations
@@ -18,16 +17,20 @@ from postgauge.functions.times import parse_iso_utc
 from postgauge.schemas import POST_PAGE, PROFILE_PAGE
 from postgauge.tables import spread
 
-_BOUNDARY = '}""{'
 
+def _bare_quotes(body: Column) -> Column:
+    """``body`` with no quotes left but those around its literals."""
+    no_backslashes = F.replace(body, F.lit("\\\\"), F.lit("\\u005c"))
+    return F.replace(no_backslashes, F.lit('\\"'), F.lit("\\u0022"))
 
-def _literals(body: Column) -> Column:
-    wrapped = F.concat(F.lit("["), F.replace(body, F.lit(_BOUNDARY), F.lit('}","{')), F.lit("]"))
-    return F.from_json(wrapped, "array<string>")
 
-
-def _boundaries(body: Column) -> Column:
-    return (F.length(body) - F.length(F.replace(body, F.lit(_BOUNDARY), F.lit("")))) / len(_BOUNDARY)
+def _is_object(page: Column) -> Column:
+    """Whether a text is one JSON object and nothing else. Spark's JSON functions ignore what follows
+    the first value, so the text is read inside an array and inside an object: whatever could close
+    one of them early is an error in the other."""
+    alone = F.json_array_length(F.concat(F.lit("["), page, F.lit("]"))) == 1
+    as_field = F.size(F.json_object_keys(F.concat(F.lit('{"page":'), page, F.lit("}")))) == 1
+    return F.coalesce(page.rlike(r"^[ \t\r\n]*\{") & alone & as_field, F.lit(False))
 
 
 def classify_dumps(dumps: DataFrame, body: str = "body") -> DataFrame:
@@ -36,18 +39,17 @@ def classify_dumps(dumps: DataFrame, body: str = "body") -> DataFrame:
     A body is accepted when it is one or more JSON string literals with nothing between
     them and each literal holds a JSON object.
     """
-    lits = _literals(F.col(body))
-    n_expected = F.lit(1) + _boundaries(F.col(body))
+    quoted = _bare_quotes(F.col(body))
+    lits = F.from_json(F.concat(F.lit("["), F.replace(quoted, F.lit('""'), F.lit('","')), F.lit("]")), "array<string>")
+    only_literals = F.regexp_replace(quoted, '"[^"]*+"', "") == ""
+    n_literals = (F.length(quoted) - F.length(F.replace(quoted, F.lit('"'), F.lit("")))) / 2
     reason = (
         F.when(F.col(body).isNull() | (F.col(body) == ""), F.lit("empty body"))
         .when(
-            ~F.startswith(F.col(body), F.lit('"')) | lits.isNull() | (F.size(lits) != n_expected),
+            ~only_literals | lits.isNull() | (F.size(lits) != n_literals),
             F.lit("not a run of JSON string literals"),
         )
-        .when(
-            ~F.forall(lits, lambda s: F.json_object_keys(s).isNotNull()),
-            F.lit("a literal does not hold a JSON object"),
-        )
+        .when(~F.forall(lits, _is_object), F.lit("a literal does not hold a JSON object"))
     )
     return spread(dumps).withColumn("reject_reason", reason).withColumn(
         "pages", F.when(F.col("reject_reason").isNull(), lits)
@@ -151,13 +153,14 @@ POST_COLUMNS = [
 ]
 
 
-def latest_copy(copies: DataFrame, key: str = "post_id") -> DataFrame:
-    """One row per key: the copy fetched last, ties to the smallest path.
+def latest_copy(copies: DataFrame, key: str = "post_id", columns: tuple[str, ...] = ()) -> DataFrame:
+    """One row per key: the copy fetched last, ties to the smallest path. Only ``columns``, if
+    named, are carried through the shuffle.
 
     ``min_by`` aggregates map-side before the shuffle, so a post copied into very many
     dumps costs one row per input partition, not one task holding all its copies.
     """
-    cols = [c for c in copies.columns if c != key]
+    cols = [c for c in columns or copies.columns if c != key]
     order = F.struct(-F.unix_micros("fetched_at"), F.col("path"))
     return (
         copies.where(F.col(key).isNotNull())
@@ -167,14 +170,11 @@ def latest_copy(copies: DataFrame, key: str = "post_id") -> DataFrame:
     )
 
 
-def decoded_posts_full(dumps: DataFrame) -> DataFrame:
-    """Distinct decoded posts with every column, including entity annotations."""
-    return latest_copy(flatten_posts(post_pages(dumps)))
-
-
-def ingest_timeline(dumps: DataFrame) -> DataFrame:
-    """One flat row per distinct post id of the timeline dumps."""
-    return decoded_posts_full(dumps).select(*POST_COLUMNS)
+def ingest_timeline(dumps: DataFrame, *columns: str) -> DataFrame:
+    """One flat row per distinct post id of the timeline dumps: its ``post_id`` and the named
+    ``columns``, or all of ``POST_COLUMNS``."""
+    wanted = ["post_id", *[c for c in columns if c != "post_id"]] if columns else POST_COLUMNS
+    return latest_copy(flatten_posts(post_pages(dumps)), columns=tuple(wanted)).select(*wanted)
 
 
 PROFILE_COLUMNS = [

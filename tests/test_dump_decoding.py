@@ -60,6 +60,17 @@ def test_rejected_bodies(spark):
     assert D.ingest_timeline(dumps_df(spark, rows)).count() == 1
 
 
+def test_only_whole_runs_of_objects_are_accepted(spark):
+    # Deliberately odd bodies, made up for the test.
+    page = '{"data": [{"id": "1"}]}'
+    good = json.dumps(page)
+    bad = [good + "] junk", good + '""', '""' + good, json.dumps(page + " junk"), json.dumps(page + "] junk"),
+           json.dumps(page + "} junk"), json.dumps(page + "," + page), json.dumps(page + ',"x":1'), json.dumps("")]
+    fine = [good, json.dumps(page + "\n") + json.dumps("\t " + page), good.replace("{", "\\u007b") + good]
+    found = D.classify_dumps(dumps_df(spark, [(f"{k:02}", T0, b) for k, b in enumerate(bad + fine)])).orderBy("path")
+    assert [None if r["pages"] is None else len(r["pages"]) for r in found.collect()] == [None] * len(bad) + [1, 2, 2]
+
+
 def test_latest_fetch_wins_then_smallest_path(spark):
     # Made-up copies of one post.
     old = literal({"data": [{"id": "5", "text": "old"}]})

@@ -59,3 +59,10 @@ def test_scans_are_pruned_and_filtered(spark, data_dir):
     assert "ReadSchema: struct<path:string,landed_at:timestamp" in plan
     plan = plan_of(read_table(spark, data_dir, "score_files").where(F.col("row_no") > 1).select("path"))
     assert "PushedFilters: [IsNotNull(row_no), GreaterThan(row_no,1)]" in plan
+
+
+def test_only_used_post_columns_are_shuffled(spark, data_dir):
+    for job, unused in [(scoring.authors_to_score, ("topics", "urls", "mentions")), (posts.top_themes, ("text", "urls", "mentions"))]:
+        exchanges = [n for n in plan_of(job(spark, data_dir)).split("\n\n(") if "Exchange" in n.split("\n", 1)[0]]
+        aggregates = [n for n in plan_of(job(spark, data_dir)).split("\n\n(") if "partial_min_by" in n]
+        assert exchanges and aggregates and not any(f"{c}," in n or f"{c}#" in n for n in aggregates for c in unused)

@@ -2,7 +2,8 @@
 the new files in micro-batches with ``foreachBatch`` and keeps stored tables current.
 
 Progress lives in the query's checkpoint, so a restarted query skips committed files, and
-every write is idempotent per batch, so a replayed batch changes nothing. Each job runs
+every write is idempotent per batch, so a replayed batch changes nothing. Posts, export rows
+and post scores are added batch by batch and merged when they are read. Each job runs
 with ``availableNow``: it processes what has arrived and stops, ready to be started again
 when more files land. Bucket counts are fixed defaults rather than derived from the
 session, because a stored table's bucket layout must not change between restarts.
@@ -31,7 +32,7 @@ from postgauge.session import cut_lineage
 from postgauge.sources import dumps as D
 from postgauge.sources import score_files as SF
 from postgauge.sources.sinks import replace_table
-from postgauge.streaming.store import bucket_of, read_if_exists, replace_partitions, upsert_buckets, write_batch_rows
+from postgauge.streaming.store import bucket_of, earlier_batches, read_if_exists, replace_partitions, write_batch_rows
 
 log = logging.getLogger(__name__)
 
@@ -185,8 +186,9 @@ def stream_author_means(
         write_batch_rows(routed, raw, batch_id, ("table_name", "ubucket"))
         landings = routed.groupBy("path", "landed_at", "table_name").agg(F.collect_set("ubucket").alias("ubuckets"))
         paths = landings.select("path").distinct()
-        known = read_if_exists(spark, index_path)
-        merged = landings if known is None else known.drop("bucket").unionByName(landings)
+        known = earlier_batches(spark, index_path, batch_id)
+        known = None if known is None else _merge_landing_index(known)
+        merged = landings if known is None else known.unionByName(landings)
         merged = cut_lineage(_merge_landing_index(merged))
         touched = _touched_pairs(known, paths) | _touched_pairs(merged, paths)
         if not touched:
@@ -213,7 +215,7 @@ def stream_author_means(
         )
         replace_partitions(fresh.unionByName(markers), means, ["task", "ubucket"])
         # Last: a replay after a failure must still find which buckets the replaced landings touched.
-        upsert_buckets(spark, index_path, landings, ["path"], _merge_landing_index, n_buckets)
+        write_batch_rows(landings, index_path, batch_id)
         routed.unpersist()
 
     run_available(arrivals(spark, landing, SCORE_FILE_SCHEMA, files_per_batch), handle, checkpoint)
@@ -229,11 +231,10 @@ def stored_author_means(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_timeline(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, n_buckets: int = 64,
-    files_per_batch: int | None = None,
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Decode dumps as they arrive: quarantine rejected dumps and upsert the decoded posts
-    by post ID, the newest fetch winning (a late, older copy never replaces a newer one)."""
+    """Decode dumps as they arrive: quarantine rejected dumps and store the newest copy of each
+    post in a batch. ``stored_posts`` merges the batches."""
     quarantine, posts = f"{out_dir}/quarantine", f"{out_dir}/posts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -243,15 +244,15 @@ def stream_timeline(
         )
         write_batch_rows(rejected, quarantine, batch_id)
         pages = D.pages_of(classified, D.POST_PAGE)
-        copies = D.flatten_posts(pages).select(*D.POST_COLUMNS).where(F.col("post_id").isNotNull())
-        upsert_buckets(spark, posts, copies, ["post_id"], D.latest_copy, n_buckets)
+        write_batch_rows(D.latest_copy(D.flatten_posts(pages), columns=tuple(D.POST_COLUMNS)), posts, batch_id)
         classified.unpersist()
 
     run_available(arrivals(spark, landing, DUMP_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def stored_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/posts").select(*D.POST_COLUMNS)
+    """One row per post ID: the newest fetch, however late an older copy arrived."""
+    return D.latest_copy(spark.read.parquet(f"{out_dir}/posts"), columns=tuple(D.POST_COLUMNS)).select(*D.POST_COLUMNS)
 
 
 # --- export rows: keep the cleaned export table current ------------------------------------
@@ -266,69 +267,48 @@ def _keep_smallest(rows: DataFrame) -> DataFrame:
 
 
 def stream_exports(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, n_buckets: int = 64,
-    files_per_batch: int | None = None,
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
 ) -> None:
-    """Upsert arriving export rows by source: a source seen again replaces its kept row
-    only with a smaller one by the clean-up order, so arrival order does not matter. The
-    kept raw rows (the clean-up needs all their fields to compare) live in source buckets;
-    each batch then rewrites the cleaned table's touched buckets from them, header lines
-    dropped, links extracted and stripped."""
-    kept, clean = f"{out_dir}/kept_by_source", f"{out_dir}/clean_exports"
+    """Store arriving export rows, of each source in a batch only the smallest by the clean-up
+    order. ``stored_clean_exports`` merges the batches, so arrival order does not matter."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        touched = upsert_buckets(spark, kept, bind_export_columns(batch), ["source"], _keep_smallest, n_buckets)
-        if not touched:
-            return
-        rows = spark.read.parquet(kept).where(F.col("bucket").isin(touched))
-        cleaned = finish_export_rows(drop_header_rows(rows), keep=("bucket",)).withColumn("_marker", F.lit(False))
-        markers = spark.createDataFrame([(b,) for b in touched], "bucket int").select(
-            "bucket", *[F.lit(None).cast("string").alias(n) for n in CLEAN_COLUMNS], F.lit(True).alias("_marker")
-        )
-        replace_partitions(cleaned.unionByName(markers), clean, ["bucket"])
+        write_batch_rows(_keep_smallest(bind_export_columns(batch)), f"{out_dir}/kept_by_source", batch_id)
 
     run_available(arrivals(spark, landing, EXPORT_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def stored_clean_exports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The stored cleaned export table (marker rows of emptied buckets left out)."""
-    stored = spark.read.parquet(f"{out_dir}/clean_exports").where(~F.col("_marker"))
-    return stored.select(*CLEAN_COLUMNS)
+    """The cleaned export table: one row per source, header lines dropped, links extracted."""
+    kept = _keep_smallest(spark.read.parquet(f"{out_dir}/kept_by_source"))
+    return finish_export_rows(drop_header_rows(kept)).select(*CLEAN_COLUMNS)
 
 
 # --- scoring that survives restarts ---------------------------------------------------------
 
-POST_SCORE_KEY = ["task", "post_id"]
-
-
-def _one_per_key(rows: DataFrame) -> DataFrame:
-    cols = [c for c in rows.columns if c not in POST_SCORE_KEY]
-    return rows.groupBy(*POST_SCORE_KEY).agg(*[F.first(c).alias(c) for c in cols])
-
-
 def resume_scoring(
     spark: SparkSession, landing: str, weights: DataFrame, out_dir: str, checkpoint: str,
-    tasks: list[str] = BINARY_TASKS, n_buckets: int = 64, files_per_batch: int | None = None,
+    tasks: list[str] = BINARY_TASKS, files_per_batch: int | None = None,
 ) -> None:
-    """Score decoded posts as they arrive. Post scores are upserted by (task, post ID) in
-    author buckets, so replays never duplicate them; then the author means and evidence of
-    every touched bucket are recomputed from the stored post scores."""
-    scores, authors = f"{out_dir}/post_scores", f"{out_dir}/author_scores"
+    """Score decoded posts as they arrive. Posts that an earlier batch has scored are skipped;
+    texts are stored once per post, apart from the scores."""
+    scores, texts = f"{out_dir}/post_scores", f"{out_dir}/post_texts"
     schema = T.StructType(
         [T.StructField(c, t) for c, t in [("post_id", T.StringType()), ("author_id", T.StringType()),
                                           ("created_at", T.TimestampType()), ("text", T.StringType())]]
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        posts = scorable(batch).select("post_id", "author_id", "text").where(F.col("post_id").isNotNull())
-        scored = binary_scores(posts, weights, tasks, keep=("text",))
-        touched = upsert_buckets(spark, scores, scored, ["author_id"], _one_per_key, n_buckets)
-        if not touched:
+        posts = scorable(batch).where(F.col("post_id").isNotNull())
+        posts = posts.groupBy("post_id").agg(F.min(F.struct("author_id", "text")).alias("_p")).select("post_id", "_p.*")
+        done = earlier_batches(spark, scores, batch_id)
+        if done is not None:
+            posts = posts.join(done.select("post_id").distinct(), "post_id", "left_anti")
+        posts = cut_lineage(posts)
+        if posts.isEmpty():
             return
-        stored = spark.read.parquet(scores).where(F.col("bucket").isin(touched))
-        report = author_scores(stored.select("task", "post_id", "author_id", "score", "text"))
-        replace_partitions(report.withColumn("bucket", F.pmod(F.xxhash64("author_id"), F.lit(n_buckets)).cast("int")),
-                           authors, ["bucket"])
+        write_batch_rows(posts.select("post_id", "text"), texts, batch_id)
+        write_batch_rows(binary_scores(posts, weights, tasks), scores, batch_id)
 
     run_available(arrivals(spark, landing, schema, files_per_batch), handle, checkpoint)
 
@@ -338,7 +318,8 @@ def stored_post_scores(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stored_author_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/author_scores").select("task", "author_id", "score", "n_posts", "evidence")
+    """Author means and evidence over all stored post scores."""
+    return author_scores(stored_post_scores(spark, out_dir), spark.read.parquet(f"{out_dir}/post_texts"))
 
 
 # --- score files landing as CSV files in a bucket folder -----------------------------------

@@ -1,15 +1,13 @@
-"""Stored Parquet tables that streaming batches update in place.
+"""Stored Parquet tables that streaming batches add to.
 
-Every update is idempotent, so a micro-batch that is replayed after a failure leaves the
-same result: raw batch rows are written under their batch ID (a replay overwrites the
-same partition), and keyed tables are merged bucket by bucket with a reduction that gives
-the same rows however often a row is merged.
+Rows are written once, under the ID of their batch, and merged when they are read. A batch
+that is replayed after a failure replaces its own rows only, so no write can lose the rows of
+another batch. Tables derived from such rows are rewritten partition by partition; a rewrite
+cut short is made good by the replay, which derives the partition again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,6 +24,12 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
+def earlier_batches(spark: SparkSession, path: str, batch_id: int) -> DataFrame | None:
+    """The stored rows of all batches but ``batch_id``; None if nothing is stored."""
+    stored = read_if_exists(spark, path)
+    return None if stored is None else stored.where(F.col("batch_id") != batch_id).drop("batch_id")
+
+
 def write_batch_rows(df: DataFrame, path: str, batch_id: int, partition_cols: tuple[str, ...] = ()) -> None:
     """Store one micro-batch's rows under ``batch_id``; a replay replaces them."""
     (
@@ -41,37 +45,6 @@ def bucket_of(cols: list[str], n_buckets: int):
     return F.pmod(F.xxhash64(*[F.col(c) for c in cols]), F.lit(n_buckets)).cast("int")
 
 
-def upsert_buckets(
-    spark: SparkSession,
-    path: str,
-    incoming: DataFrame,
-    key_cols: list[str],
-    reduce: Callable[[DataFrame], DataFrame],
-    n_buckets: int = 64,
-) -> list[int]:
-    """Merge ``incoming`` into the table at ``path``, laid out in hash buckets of the key.
-
-    Only the buckets the incoming rows fall in are read, merged with ``reduce`` (which must
-    be idempotent and order-independent, such as "newest copy per key") and rewritten with
-    dynamic partition overwrite. The merged rows are checkpointed before the write, which
-    cuts their lineage to the files being replaced. Returns the touched buckets.
-
-    ``n_buckets`` is part of the table's layout: it must stay the same for the life of a
-    stored table, or a key could land in two buckets.
-    """
-    rows = incoming.withColumn("bucket", bucket_of(key_cols, n_buckets))
-    touched = sorted(r["bucket"] for r in rows.select("bucket").distinct().collect())
-    if not touched:
-        return []
-    stored = read_if_exists(spark, path)
-    if stored is not None:
-        rows = stored.where(F.col("bucket").isin(touched)).unionByName(rows, allowMissingColumns=True)
-    merged = reduce(rows.drop("bucket")).withColumn("bucket", bucket_of(key_cols, n_buckets))
-    merged = cut_lineage(merged)
-    merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(path)
-    return touched
-
-
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
     """Rewrite the partitions present in ``df`` after cutting its lineage."""
     cut_lineage(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(

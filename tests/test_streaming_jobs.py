@@ -70,10 +70,10 @@ def test_timeline_stream_keeps_newest_copy(spark, scratch):
     new = [("b.json", T(2024, 3, 1), dump([{"id": "1", "text": "new"}, {"id": "2", "text": "two"}], None))]
     old = [("a.json", T(2024, 1, 1), dump([{"id": "1", "text": "old"}], None)), ("bad.json", T(2024, 1, 1), '"{')]
     land(spark, new, schema, f"{scratch}/landing")
-    J.stream_timeline(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+    J.stream_timeline(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
     land(spark, old, schema, f"{scratch}/landing")
     land(spark, new, schema, f"{scratch}/landing")
-    J.stream_timeline(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+    J.stream_timeline(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
     got = {r["post_id"]: r["text"] for r in J.stored_posts(spark, f"{scratch}/out").collect()}
     assert got == {"1": "new", "2": "two"}
     expected = D.ingest_timeline(spark.createDataFrame(new + old, schema))
@@ -93,7 +93,7 @@ def test_export_stream_equals_batch_clean_up(spark, scratch):
          (None, None, "n", None, None, None, None, "no source", None, None, None)]
     for part in (a, b, a):
         land(spark, part, schema, f"{scratch}/landing")
-        J.stream_exports(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+        J.stream_exports(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
     expected = clean_exports(spark.createDataFrame(a + b, schema))
     assert rows(J.stored_clean_exports(spark, f"{scratch}/out")) == rows(expected)
 
@@ -108,7 +108,7 @@ def test_resumed_scoring_has_each_post_once(spark, scratch):
     p2 = [("4", "b", T(2023, 2, 1), "bad bad")]
     for part in (p1, p2, p1):
         land(spark, part, schema, f"{scratch}/landing")
-        J.resume_scoring(spark, f"{scratch}/landing", weights, f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+        J.resume_scoring(spark, f"{scratch}/landing", weights, f"{scratch}/out", f"{scratch}/cp")
     scores = J.stored_post_scores(spark, f"{scratch}/out")
     assert scores.count() == 9
     assert scores.groupBy("task", "post_id").count().where(F.col("count") > 1).count() == 0
@@ -133,24 +133,86 @@ def test_replaced_file_leaves_no_stale_author(spark, scratch):
     assert [(r["user_id"], r["score"]) for r in tables] == [("8", 0.6)]
 
 
-@pytest.mark.parametrize("step", ["replace_partitions", "upsert_buckets"])
-def test_author_means_survive_a_failed_batch(spark, scratch, monkeypatch, step):
-    # Invented rows: a file lands again with another author, and that batch fails before the named write.
-    def update():
+def fail_after_write(monkeypatch, k):
+    """Make the batch raise right after its ``k``-th write to a stored table."""
+    done = []
+
+    def wrap(write):
+        def written(*args):
+            write(*args)
+            done.append(write)
+            if len(done) == k:
+                raise OSError("lost")
+        return written
+
+    for name in ("write_batch_rows", "replace_partitions"):
+        monkeypatch.setattr(J, name, wrap(getattr(J, name)))
+
+
+def interrupted(monkeypatch, k, update):
+    """Run ``update`` so that it fails after write ``k``, then start it again."""
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        fail_after_write(patched, k)
+        update()
+    update()
+
+
+@pytest.mark.parametrize("k", [1, 2, 3])
+def test_score_files_survive_a_failed_batch(spark, scratch, monkeypatch, k):
+    # Invented rows: a file lands again with another author, and that batch fails.
+    def means():
         J.stream_author_means(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
 
-    def fail(*args):
-        raise OSError("lost")
+    def tables():
+        J.refresh_score_tables(spark, f"{scratch}/landing", f"{scratch}/out2", f"{scratch}/cp2", n_buckets=4)
 
     land(spark, [("tweets_score_hate/x.csv", T(2024, 1, 1), 2, "7", "70", "0.2")], SCORE_SCHEMA, f"{scratch}/landing")
-    update()
+    means()
+    tables()
     land(spark, [("tweets_score_hate/x.csv", T(2024, 2, 1), 2, "8", "80", "0.6")], SCORE_SCHEMA, f"{scratch}/landing")
-    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(J, step, fail)
-        update()
+    interrupted(monkeypatch, k, means)
+    interrupted(monkeypatch, k, tables)
+    for stored in (J.stored_author_means(spark, f"{scratch}/out"), J.stored_score_tables(spark, f"{scratch}/out2")):
+        assert [(r["user_id"], r["score"]) for r in stored.collect()] == [("8", 0.6)]
+
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_posts_survive_a_failed_batch(spark, scratch, monkeypatch, k):
+    # Made-up dumps and posts; the second arrival of each is interrupted.
+    dumps, texts = "path string, fetched_at timestamp, body string", "post_id string, author_id string, created_at timestamp, text string"
+    weights = spark.createDataFrame([("hate", 0, None, 0.2), ("hate", 1, "bad", 1.0)], "task string, class_id int, term string, weight double")
+
+    def timeline():
+        J.stream_timeline(spark, f"{scratch}/dumps", f"{scratch}/out", f"{scratch}/cp")
+
+    def scoring():
+        J.resume_scoring(spark, f"{scratch}/posts", weights, f"{scratch}/out2", f"{scratch}/cp2", ["hate"])
+
+    for n in ("1", "2"):
+        land(spark, [(f"{n}.json", T(2024, 1, int(n)), dump([{"id": n, "text": n}, {"id": "9", "text": n}], None))], dumps, f"{scratch}/dumps")
+        land(spark, [(n, "a", None, "bad day"), ("9", "a", None, "good day")], texts, f"{scratch}/posts")
+        if n == "1":
+            timeline()
+            scoring()
+    interrupted(monkeypatch, k, timeline)
+    interrupted(monkeypatch, k, scoring)
+    assert rows(J.stored_posts(spark, f"{scratch}/out").select("post_id", "text")) == [("1", "1"), ("2", "2"), ("9", "2")]
+    assert rows(J.stored_post_scores(spark, f"{scratch}/out2").select("post_id")) == [("1",), ("2",), ("9",)]
+
+
+def test_export_rows_survive_a_failed_batch(spark, scratch, monkeypatch):
+    # Made-up export rows.
+    schema = ", ".join(f"{c} string" for c in J.EXPORT_COLUMNS)
+
+    def update():
+        J.stream_exports(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp")
+
+    both = [tuple(v if c in ("source", "text") else None for c in J.EXPORT_COLUMNS) for v in ("s/1", "s/2")]
+    land(spark, both[:1], schema, f"{scratch}/landing")
     update()
-    got = [(r["user_id"], r["score"]) for r in J.stored_author_means(spark, f"{scratch}/out").collect()]
-    assert got == [("8", 0.6)]
+    land(spark, both[1:], schema, f"{scratch}/landing")
+    interrupted(monkeypatch, 1, update)
+    assert rows(J.stored_clean_exports(spark, f"{scratch}/out")) == rows(clean_exports(spark.createDataFrame(both, schema)))
 
 
 def write_file(path, text):

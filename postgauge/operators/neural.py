@@ -49,18 +49,32 @@ def _sigmoid(x):
     return 1.0 / (1.0 + np.exp(-x))
 
 
-def lstm_forward(seqs: list[np.ndarray], w: dict[str, np.ndarray], max_tokens: int | None = None) -> np.ndarray:
-    """Final-state score of each sequence (shape (steps, dim)); NaN for empty ones."""
+#: Sequences are padded and scored together up to about this many steps in all.
+STEPS_AT_ONCE = 1 << 16
+
+
+def lstm_forward(seqs: list[np.ndarray], w: dict[str, np.ndarray]) -> np.ndarray:
+    """Final-state score of each sequence (shape (steps, dim)); NaN for empty ones. Sequences of
+    like length are scored together, so one long post does not pad a whole batch."""
+    lengths = np.array([0 if s is None else len(s) for s in seqs], dtype=int)
+    order = np.argsort(-lengths, kind="stable")
+    scores = np.empty(len(seqs))
+    first = 0
+    while first < len(seqs):
+        some = order[first : first + max(1, STEPS_AT_ONCE // max(1, int(lengths[order[first]])))]
+        scores[some] = _lstm_padded([seqs[i] for i in some], lengths[some], w)
+        first += len(some)
+    return scores
+
+
+def _lstm_padded(seqs: list[np.ndarray], lengths: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
     hidden = w["U"].shape[0]
-    lengths = np.array([0 if s is None else len(s) for s in seqs])
-    if max_tokens is not None:
-        lengths = np.minimum(lengths, max_tokens)
     n, steps = len(seqs), int(lengths.max(initial=0))
     dim = w["W"].shape[0]
     x = np.zeros((n, steps, dim))
     for i, s in enumerate(seqs):
         if lengths[i]:
-            x[i, : lengths[i]] = np.asarray(list(s[: lengths[i]]), dtype=float)
+            x[i, : lengths[i]] = np.asarray(list(s), dtype=float)
     h = np.zeros((n, hidden))
     c = np.zeros((n, hidden))
     for t in range(steps):
@@ -85,13 +99,12 @@ def dense_forward(x: np.ndarray, w: dict[str, np.ndarray]) -> np.ndarray:
     return h[:, 0]
 
 
-def lstm_score(seq: Column, weights: dict[str, np.ndarray], max_tokens: int | None = None) -> Column:
-    """Truthfulness from the recurrent network over a post's word vectors in order.
-    ``max_tokens=1`` scores only the first word."""
+def lstm_score(seq: Column, weights: dict[str, np.ndarray]) -> Column:
+    """Truthfulness from the recurrent network over a post's word vectors in order."""
 
     @pandas_udf("double")
     def score(seqs: pd.Series) -> pd.Series:
-        out = lstm_forward(list(seqs), weights, max_tokens)
+        out = lstm_forward(list(seqs), weights)
         return pd.Series(out).where(~np.isnan(out), None)
 
     return score(seq)

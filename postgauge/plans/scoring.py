@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from postgauge.functions.text import mask_mentions_links as mask_expr
-from postgauge.operators.linear_model import class_probabilities, class_probability, task_columns
+from postgauge.operators.linear_model import class_probabilities, class_probability, one_label_each, task_columns
 from postgauge.operators.reports import author_report
 from postgauge.operators.standardize import attach_totals, standardize
 from postgauge.plans.posts import DECODED_POSTS_CTE, PROFILES_CTE, current_profiles, timeline_posts
@@ -25,22 +25,16 @@ from postgauge.tables import read_table
 SENTIMENT_CLASSES = ["negative", "neutral", "positive"]
 
 
-def binary_scores(
-    posts: DataFrame, weights: DataFrame, tasks: list[str] = BINARY_TASKS, keep: tuple[str, ...] = ()
-) -> DataFrame:
-    """One row per task and post: ``score`` = probability of class 0, the benign class.
-    Columns named in ``keep`` are carried along."""
-    probs = class_probabilities(posts.select("post_id", "author_id", "text", *[c for c in keep if c != "text"]),
-                                weights, tasks)
-    return probs.select(
-        "task", "post_id", "author_id", class_probability("class_ids", "probabilities", 0).alias("score"), *keep
-    )
+def binary_scores(posts: DataFrame, weights: DataFrame, tasks: list[str] = BINARY_TASKS) -> DataFrame:
+    """One row per task and post: ``score`` = probability of class 0, the benign class."""
+    probs = class_probabilities(posts.select("post_id", "author_id", "text"), weights, tasks)
+    return probs.select("task", "post_id", "author_id", class_probability("class_ids", "probabilities", 0).alias("score"))
 
 
 def labelled_probabilities(posts: DataFrame, weights: DataFrame, labels: DataFrame, tasks: list[str]) -> DataFrame:
     """Class probabilities with the class names of each task attached as ``labels``."""
     probs = class_probabilities(posts, weights, tasks)
-    names = labels.where(F.col("task").isin(tasks)).groupBy("task").agg(
+    names = one_label_each(labels.where(F.col("task").isin(tasks))).groupBy("task").agg(
         F.map_from_entries(F.collect_list(F.struct("class_id", "label"))).alias("_names")
     )
     return probs.join(F.broadcast(names), "task", "left").withColumn(
@@ -76,9 +70,10 @@ def named_class_scores(posts: DataFrame, weights: DataFrame, labels: DataFrame,
 def score_sheet(posts: DataFrame, weights: DataFrame, labels: DataFrame) -> DataFrame:
     """Every model score of every post in one wide row. All six models are scored in one
     pass: the tokens meet a single term table holding every model's weights, and one
-    aggregation per post gives all logits, so the posts are shuffled once."""
+    aggregation per post gives all logits. Posts need a ``post_id``, by which texts are joined back."""
     tasks = BINARY_TASKS + ["sentiment", "real"]
     wide = task_columns(posts.select("post_id", "author_id", "created_at", "text"), weights, tasks, labels)
+    wide = wide.join(posts.select("post_id", "text"), "post_id")
 
     def by_label(task: str, label: str):
         pos = F.array_position(F.col(f"labels_{task}"), F.lit(label))
@@ -101,7 +96,7 @@ def score_sheet(posts: DataFrame, weights: DataFrame, labels: DataFrame) -> Data
 
 def model_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Decoded posts, the term-weight model and the class labels of a data folder."""
-    posts = timeline_posts(spark, data_dir, "author_id", "text")
+    posts = timeline_posts(spark, data_dir, "author_id", "created_at", "text")
     weights = read_table(spark, data_dir, "term_weights")
     labels = parse_class_labels(read_table(spark, data_dir, "class_labels"))
     return posts, weights, labels
@@ -140,15 +135,12 @@ def scorable(posts: DataFrame) -> DataFrame:
     return posts.where(F.col("text").isNotNull() & (F.col("text") != ""))
 
 
-def author_scores(post_scores: DataFrame, posts: DataFrame | None = None, stat: str = "mean") -> DataFrame:
+def author_scores(post_scores: DataFrame, posts: DataFrame, stat: str = "mean") -> DataFrame:
     """Each author's rounded mean per task and the three lowest posts with their text.
 
-    Post scores either carry ``text`` or the text of the (at most three per author)
-    evidence posts is looked up in ``posts`` after the evidence is chosen.
+    The text of the (at most three per author) evidence posts is looked up in ``posts``, which
+    has one row per post, after the evidence is chosen.
     """
-    if "text" in post_scores.columns:
-        report = author_report(post_scores, ["task", "author_id"], "score", "post_id", "text", 3, 4, stat)
-        return report.select("task", "author_id", "score", "n_posts", "evidence")
     report = author_report(post_scores.withColumn("text", F.lit(None).cast("string")),
                            ["task", "author_id"], "score", "post_id", "text", 3, 4, stat)
     flat = report.select("task", "author_id", F.posexplode("evidence").alias("_pos", "_e"))
@@ -166,11 +158,11 @@ def author_scores(post_scores: DataFrame, posts: DataFrame | None = None, stat:
 
 
 def scored_once(posts: DataFrame, weights: DataFrame, tasks: list[str]) -> DataFrame:
-    """Scores of every scorable post (with its text), computed once and checkpointed into
+    """Scores of every scorable post, computed once and checkpointed into
     the shared checkpoint folder: the mean and the evidence both read them, so the model
     runs once per post however many roll-ups follow."""
     base = scorable(posts).select("post_id", "author_id", "text")
-    return cut_lineage(binary_scores(base, weights, tasks, keep=("text",)))
+    return cut_lineage(binary_scores(base, weights, tasks))
 
 
 def score_report(posts: DataFrame, weights: DataFrame, tasks="all", stat: str = "mean") -> DataFrame:
@@ -181,7 +173,7 @@ def score_report(posts: DataFrame, weights: DataFrame, tasks="all", stat: str =
     wanted = resolve_tasks(tasks)
     validate_posts(posts)
     checkpoint_root(posts.sparkSession)
-    return author_scores(scored_once(posts, weights, wanted), stat=stat)
+    return author_scores(scored_once(posts, weights, wanted), posts, stat)
 
 
 # Author buckets of the stored score files; part of their layout, so fixed rather than
@@ -201,9 +193,9 @@ def score_report_job(
     validate_posts(posts)
     checkpoint_root(spark)
     scores = scored_once(posts, weights, wanted)
-    write_bucketed(scores.drop("text").withColumn("bucket", author_bucket("author_id", n_buckets)),
+    write_bucketed(scores.withColumn("bucket", author_bucket("author_id", n_buckets)),
                    f"{out_dir}/post_scores", ["task", "bucket"], fmt="csv")
-    report = author_scores(scores)
+    report = author_scores(scores, posts)
     evidence_type = report.schema["evidence"].dataType
     as_text = report.withColumn("evidence", F.to_json("evidence")).withColumn(
         "bucket", author_bucket("author_id", n_buckets)

@@ -98,13 +98,13 @@ def embed_posts_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.mean_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
 
 
-def score_lstm_truth(spark: SparkSession, data_dir: str, weights=None, max_tokens: int | None = None) -> DataFrame:
+def score_lstm_truth(spark: SparkSession, data_dir: str, weights=None) -> DataFrame:
     """Truthfulness per post from the recurrent network over its word vectors in order.
     Without caller weights, seeded trial weights are used."""
     w = weights or N.seeded_lstm_weights(dim=VECTOR_DIM)
     posts = timeline_posts(spark, data_dir, "author_id", "text")
     seqs = E.token_sequences(alnum_token_table(posts), vectors_of(spark, data_dir), VECTOR_DIM)
-    scored = seqs.select("post_id", N.lstm_score(F.col("seq"), w, max_tokens).alias("score"))
+    scored = seqs.select("post_id", N.lstm_score(F.col("seq"), w).alias("score"))
     return posts.select("post_id", "author_id").join(scored, "post_id", "left")
 
 

@@ -46,7 +46,7 @@ def test_lstm_scores_whole_sequences(spark):
     w = N.seeded_lstm_weights(dim=4, hidden=3)
     seqs = [np.array([[1, 0, 0, 0], [0, 1, 0, 0]], float), np.array([[1, 0, 0, 0], [0, 0, 5, 0]], float), None]
     full = N.lstm_forward(seqs, w)
-    first = N.lstm_forward(seqs, w, max_tokens=1)
+    first = N.lstm_forward([s if s is None else s[:1] for s in seqs], w)
     assert full[0] != pytest.approx(full[1])
     assert first[0] == pytest.approx(first[1])
     assert np.isnan(full[2])
@@ -54,6 +54,14 @@ def test_lstm_scores_whole_sequences(spark):
     assert single == pytest.approx(list(full[:2]))
 
 
+def test_long_sequences_do_not_change_others(monkeypatch):
+    w = N.seeded_lstm_weights(dim=4, hidden=3)
+    seqs = [np.full((n, 4), n / 50) for n in (3, 0, 90, 1, 7, 7, 40)]
+    together = N.lstm_forward(seqs, w)
+    monkeypatch.setattr(N, "STEPS_AT_ONCE", 16)
+    assert N.lstm_forward(seqs, w) == pytest.approx(together, nan_ok=True)
+
+
 def test_lstm_udf_matches_numpy(spark):
     w = N.seeded_lstm_weights(dim=4, hidden=3)
     from pyspark.sql import functions as F

@@ -5,6 +5,7 @@ All texts, credentials and pages here are made up for the tests.
 
 import hashlib
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -184,3 +185,23 @@ def test_language_model_prefers_target_like_texts(spark):
     assert min(scores[k] for k in range(1, 40, 2)) > max(scores[k] for k in range(0, 40, 2)) and scores[99] == 0
 
 
+def test_language_model_losses_equal_an_exact_count(spark):
+    path = vocab.vocabulary_path("byte_bpe_50k.json")
+    encode = vocab.load_encoder(path)
+    texts = {k: prose(k, 900) for k in range(60)} | {60: None, 61: "", 62: prose(62, 30_000)}
+    table = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(3)
+    ids = {k: [-1, *vocab.encode_whole(encode, t).tolist()] for k, t in texts.items()}
+    want = {k: [] for k in texts}
+    for known in ([k for k in texts if k % 4 == 1], list(texts)):
+        single, pairs = Counter(), Counter()
+        for k in known:
+            single.update(ids[k] if len(ids[k]) > 1 else [])
+            pairs.update(zip(ids[k], ids[k][1:]))
+        total = sum(single.values()) - single[-1]
+        for k, own in ids.items():
+            p = [(pairs[a, b] + 5 * (single[b] + 0.1) / (total + 6553.6)) / (single[a] + 5) for a, b in zip(own, own[1:])]
+            want[k].append(-sum(np.log(p)) / max(len(p), 1))
+    for r in lm_scores.score_documents(table, table.where("doc_id % 4 = 1"), path, block_tokens=5000).collect():
+        assert r.n_tokens == len(ids[r.doc_id]) - 1
+        assert [r.target_loss, r.background_loss] == pytest.approx(want.pop(r.doc_id), abs=1e-9)
+    assert not want

@@ -60,13 +60,18 @@ def _bucket(x: Column) -> Column:
     return F.pmod(x, F.lit(BUCKETS))
 
 
-def bucket_weights(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0) -> list[float]:
-    """Log ratio of each bucket's share among ``trusted`` documents (``doc_id``) and among all ``docs``.
+def _known_ids(trusted: DataFrame) -> DataFrame:
+    """A stored table of the distinct ``trusted_id``, a quarter of them marked as ``held_out``."""
+    ids = trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct()
+    return cut_lineage(ids.withColumn("held_out", F.pmod(F.xxhash64("trusted_id", F.lit(5)), F.lit(4)) == 0))
 
-    Every row is counted. At most one row per bucket reaches the driver. Without trusted documents
+
+def bucket_weights(docs: DataFrame, chosen: DataFrame, smoothing: float = 1.0) -> list[float]:
+    """Log ratio of each bucket's share among ``chosen`` documents (``trusted_id``) and among all ``docs``.
+
+    Every row is counted. At most one row per bucket reaches the driver. Without chosen documents
     all weights are 0.
     """
-    chosen = cut_lineage(trusted.select(F.col("doc_id").alias("trusted_id")).where("trusted_id is not null").distinct())
     marked = docs.select("doc_id", "text").join(broadcast_small(chosen), F.col("doc_id") == F.col("trusted_id"), "left")
     grams = _with_ngrams(marked.select("text", F.col("trusted_id").isNotNull().cast("long").alias("good")))
     each = grams.select("good", F.explode(F.concat("_words", "_pairs")).alias("gram"))
@@ -80,14 +85,19 @@ def bucket_weights(docs: DataFrame, trusted: DataFrame, smoothing: float = 1.0)
     return weights
 
 
-def judge_documents(docs: DataFrame, trusted: DataFrame, least_score: float = -0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, trusted: DataFrame, lost_share: float = 0.01) -> DataFrame:
     """Quality counts, score and verdict for every row of ``docs`` (``doc_id, text``).
 
     ``base_failed`` is set for texts under 20 words and for those with more than 30 % of their words
-    in repeated windows of eight. Other documents are kept if their score is ``least_score`` or more.
+    in repeated windows of eight. Other documents are kept from the least score on that leaves out only
+    ``lost_share`` of good ones: how far scores spread depends on the size of the corpus, so no fixed
+    limit fits. That score is found on a quarter of the trusted documents. The weights are learned from
+    the others, since documents learned from score higher than equally good ones that are not. If no
+    trusted document in that quarter passes the base rules, the score rejects none.
     Null texts have no words. Further columns are ignored.
     """
-    weights = bucket_weights(docs, trusted)
+    chosen = _known_ids(trusted)
+    weights = bucket_weights(docs, chosen.where("not held_out"))
     # One literal of fixed size; the optimizer parses it once.
     table = F.split(F.lit(",".join(f"{w:.6g}" for w in weights)), ",").cast("array<double>")
     text = F.coalesce("text", F.lit(""))
@@ -108,8 +118,10 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, least_score: float = -0
         ((add("_words") + add("_pairs")) / F.greatest(F.size("_words") + F.size("_pairs"), F.lit(1))).alias("score"),
     )
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    judged = judged.withColumn("base_failed", failed)
-    kept = ~F.col("base_failed") & (F.col("score") >= least_score)
+    judged = cut_lineage(judged.withColumn("base_failed", failed))
+    examples = judged.where("not base_failed").join(broadcast_small(chosen.where("held_out")), F.col("doc_id") == F.col("trusted_id"), "left_semi")
+    least_score = examples.agg(F.percentile_approx("score", lost_share, 10_000)).first()[0]
+    kept = ~F.col("base_failed") & (F.col("score") >= F.lit(-math.inf if least_score is None else least_score))
     return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", kept.alias("kept"), "score")
 
 

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from postgauge.llm import languages, lm_scores, mixing, neighbours, packing, quality, secret_scan, similar_texts, token_counts, vocab, warc
+from postgauge.tables import read_table
 
 SCHEMA = "doc_id long, text string, lang string, source string, row string, found string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -141,6 +142,15 @@ def test_quality_counts_equal_a_plain_count(docs):
         assert tuple(r)[1:6] == (len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated))
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_verdict_on_held_out_labels(spark, data_root, size):
+    labels, docs = (read_table(spark, f"{data_root}/{size}", name) for name in ("labels", "documents"))
+    known = (F.col("quality") == 1) & (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0)
+    judged = quality.judge_documents(docs, labels.where(known)).where("not base_failed")
+    kept = {r.quality: r.share for r in judged.join(labels.where(~known), "doc_id").groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect()}
+    assert kept[1] > 0.95 and kept[0] < 0.2
+
+
 def test_secrets_by_owner(spark):
     example, live = "AKIA" + "EXAMPLE0" * 2, "AKIA" + "Q7R8S9T0" * 2
     rows = [(k, f"é key {example} end", f"s{k}") for k in range(4)] + [(9, f"{live} password: short, token='abcdef12'", "s1"), (10, None, None)]

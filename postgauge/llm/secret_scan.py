@@ -22,6 +22,9 @@ BASE = {
 #: A long mixed string without a name beside it; it counts only if few owners hold it.
 BARE = {"bare": (r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{24,}+", 0, 24)}
 KINDS = {**BASE, **BARE}
+#: Where lower case, upper case and digits follow each other as they seldom do in words: a random string
+#: has such a place at nearly every second character, names, titles and link paths at few.
+SWITCH = "[a-z](?=[A-Z0-9])|[A-Z](?=[0-9])|[0-9](?=[A-Za-z])"
 #: A cheap test for texts that may hold any candidate.
 MAY_HOLD = r"(?i:pass|secret|token|api_?key)|AKIA|[A-Za-z0-9+/_-]{24}"
 MASK = "[secret]"
@@ -60,7 +63,8 @@ def _spans(text: Column, kind: str) -> Column:
     long_enough = F.filter(spans, lambda s: F.length(s["value"]) >= least)
     if kind in BASE:
         return long_enough
-    return F.filter(long_enough, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
+    mixed = F.filter(long_enough, lambda s: s["value"].rlike("[0-9]") & s["value"].rlike("[a-z]") & s["value"].rlike("[A-Z]"))
+    return F.filter(mixed, lambda s: 4 * F.regexp_count(s["value"], F.lit(SWITCH)) >= F.length(s["value"]))
 
 
 def find_candidates(docs: DataFrame) -> DataFrame:
@@ -126,15 +130,29 @@ def scan_documents(docs: DataFrame) -> DataFrame:
     )
 
 
+def _masked(text: Column, places: Column) -> Column:
+    """``text`` with a mask for each of the ``places`` (``start, end``, sorted); one for those that overlap."""
+    begin = F.struct(F.lit("").alias("text"), F.lit(0).cast("long").alias("done"))
+
+    def step(acc: Column, place: Column) -> Column:
+        before = F.substring(text, (acc["done"] + 1).cast("int"), (place["start"] - acc["done"]).cast("int"))
+        apart = place["start"] >= acc["done"]
+        return F.struct(
+            F.when(apart, F.concat(acc["text"], before, F.lit(MASK))).otherwise(acc["text"]).alias("text"),
+            F.greatest(acc["done"], place["end"]).alias("done"),
+        )
+
+    return F.aggregate(places, begin, step, lambda acc: F.concat(acc["text"], F.substring(text, (acc["done"] + 1).cast("int"), F.length(text))))
+
+
 def mask_live_secrets(docs: DataFrame) -> DataFrame:
-    """``docs``, all columns and rows kept, with the values of live-looking credentials masked in the
-    text. Widely copied examples and all other text stay as they are."""
+    """``docs``, all columns and rows kept, with live-looking credentials masked where they were found in
+    the text. Widely copied examples and all other text stay as they are."""
     spans = judged_spans(docs).where("live")
-    places = F.sort_array(F.collect_set(F.struct(F.col("value_length").alias("length"), (F.col("end") - F.col("value_length")).alias("start"))), asc=False)
+    places = F.sort_array(F.collect_set(F.struct((F.col("end") - F.col("value_length")).alias("start"), "end")))
     rows = _attach(docs, spans.groupBy("doc_id", "text_hash").agg(places.alias("places")))
     text = F.col("row.text")
-    masked = F.aggregate("places", text, lambda t, p: F.replace(t, F.substring(text, (p["start"] + 1).cast("int"), p["length"]), F.lit(MASK)))
-    return rows.select(F.col("row").withField("text", F.coalesce(masked, text)).alias("row")).select("row.*")
+    return rows.select(F.col("row").withField("text", F.coalesce(_masked(text, F.col("places")), text)).alias("row")).select("row.*")
 
 
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -162,6 +162,19 @@ def test_secrets_by_owner(spark):
     assert masked[0] == rows[0][1] and live not in masked[9] and masked[10] is None
 
 
+def test_masks_cover_only_what_was_found(spark):
+    # Made up for the test: none of these is a real credential or page.
+    key = "q7Rz/K2mVb9+XtL4wPn8sHd3Yc6G"
+    texts = {
+        "see https://example.com/News/2021/05/Long-title-here now": None,
+        "é token: someone asks someone, awesomeones": "é token: [secret] asks someone, awesomeones",
+        f"é {key} and secret={key}.x end": "é [secret] and secret=[secret] end",
+    }
+    table = spark.createDataFrame([(k, t, "s") for k, t in enumerate(texts)], "doc_id long, text string, source string")
+    got = {r.doc_id: r.text for r in secret_scan.mask_live_secrets(table).collect()}
+    assert got == {k: want or text for k, (text, want) in enumerate(texts.items())}
+
+
 def test_neighbours_equal_brute_force_when_all_cells_are_walked(spark):
     r = np.random.default_rng(4)
     vectors = {k: [float(x) for x in r.integers(-3, 4, 6)] for k in range(90)} | {90: None, 91: [0.0] * 6, 92: [float("nan")] * 6, 93: [1.0, None, 1.0, 1.0, 1.0, 1.0]}

@@ -47,9 +47,10 @@ _UP = _powers(_BASE, STRETCH + 1)
 _DOWN = _powers(pow(_BASE, -1, 2**64), STRETCH + 1)
 
 
-def word_hashes(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Start positions and hashes of the words in ``data`` (UTF-8 bytes, of any length)."""
-    space = _SPACE[data]
+def word_hashes(data: np.ndarray, blanks: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Start positions and hashes of the words in ``data`` (UTF-8 bytes, of any length); ``blanks`` tells
+    for each of the 256 bytes whether it ends a word."""
+    space = blanks[data]
     edges = np.flatnonzero(np.diff(space, prepend=True, append=True))
     starts, ends = edges[::2], edges[1::2]
     hashes = np.zeros(len(starts), np.uint64)

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from postgauge.session import cut_lineage
+
 
 def zeros(dim: int, dtype: str = "float"):
     return F.array_repeat(F.lit(0.0).cast(dtype), dim)
@@ -29,9 +31,11 @@ def token_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str
     )
 
 
-def sum_vectors(vs, dim: int):
-    """Element-wise sum of an array of vectors, in double precision."""
-    return F.aggregate(vs, zeros(dim, "double"), lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b.cast("double")))
+def _component_sums(vector, dim: int, weight=None) -> F.Column:
+    """An aggregate: the element-wise sum of many vectors, each times ``weight``. It keeps one running sum
+    per component, so vectors are added up before the shuffle and never gathered."""
+    parts = [F.get(vector, F.lit(k)).cast("double") for k in range(dim)]
+    return F.array(*[F.sum(x if weight is None else x * weight) for x in parts])
 
 
 def mean_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:
@@ -39,17 +43,50 @@ def mean_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str
     element-wise mean (repeats weighted); NULL when none is known or tokens are NULL."""
     exploded = tokens.select(key, F.explode_outer("tokens").alias("token"))
     v = vectors.select(F.col("word").alias("token"), F.col("vector").alias("_v"))
-    known = exploded.join(v, "token", "left")
-    per_post = known.groupBy(key).agg(
-        F.count("_v").cast("int").alias("n_known"), F.collect_list("_v").alias("_vs")
-    )
-    return per_post.select(
-        key,
-        "n_known",
-        F.when(
-            F.col("n_known") > 0, F.transform(sum_vectors(F.col("_vs"), dim), lambda x: x / F.col("n_known"))
-        ).alias("vector"),
+    sums = exploded.join(v, "token", "left").groupBy(key).agg(
+        F.count("_v").cast("int").alias("n_known"), _component_sums(F.col("_v"), dim).alias("_sum")
     )
+    mean = F.transform("_sum", lambda x: x / F.col("n_known"))
+    return sums.select(key, "n_known", F.when(F.col("n_known") > 0, mean).alias("vector"))
+
+
+def _dot(a, b):
+    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+
+
+def infer_document_vectors(
+    tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id", steps: int = 8, rate: float = 1.0, noise_words: int = 20
+) -> DataFrame:
+    """Paragraph vectors for given word vectors: ``key, n_known, vector``.
+
+    A document's vector is fitted so that it predicts the document's words and not ``noise_words``
+    common ones: it climbs the log-likelihood of telling them apart by the dot product with the
+    word's unit vector. It starts at the mean of the words' vectors. Each of ``steps`` steps is one join and
+    one aggregate over distinct words per document. NULL for documents without a known word.
+    """
+    length = F.sqrt(_dot(F.col("_v"), F.col("_v")))
+    units = vectors.select(F.col("word").alias("token"), F.col("vector").cast("array<double>").alias("_v"))
+    units = cut_lineage(units.where(length > 0).select("token", F.transform("_v", lambda x: x / length).alias("_v")))
+    words = tokens.select(key, F.explode("tokens").alias("token")).groupBy(key, "token").agg(F.count("*").alias("_n"))
+    words = cut_lineage(words.join(units.select("token"), "token", "left_semi"))
+    common = words.groupBy("token").agg(F.sum("_n").alias("_n")).orderBy(F.desc("_n"), "token").limit(noise_words)
+    noise = [[float(x) for x in r["_v"]] for r in common.join(units, "token").orderBy("token").collect()]
+    noise = F.array(*[F.array(*map(F.lit, v)) for v in noise]) if noise else F.array().cast("array<array<double>>")
+    joined = words.join(units, "token")
+    found = joined.groupBy(key).agg(F.sum("_n").alias("_all"), _component_sums(F.col("_v"), dim, F.col("_n")).alias("_sum"))
+    found = found.select(key, "_all", F.transform("_sum", lambda x: x / F.col("_all")).alias("vector"))
+    for _ in range(steps):
+        surprise = F.col("_n") / (F.exp(_dot(F.col("vector"), F.col("_v"))) + 1)
+        pulls = joined.join(found, key).groupBy(key, "_all", "vector").agg(_component_sums(F.col("_v"), dim, surprise).alias("_pull"))
+        push = F.aggregate(
+            F.transform(noise, lambda v: F.transform(v, lambda x: x / (F.exp(-_dot(F.col("vector"), v)) + 1))),
+            zeros(dim, "double"),
+            lambda total, v: F.zip_with(total, v, lambda x, y: x + y),
+        )
+        gradient = F.zip_with("_pull", push, lambda x, y: x / F.col("_all") - y / max(noise_words, 1))
+        found = cut_lineage(pulls.select(key, "_all", F.zip_with("vector", gradient, lambda x, g: x + rate * g).alias("vector")))
+    known = tokens.select(key).join(found, key, "left")
+    return known.select(key, F.coalesce("_all", F.lit(0)).cast("int").alias("n_known"), "vector")
 
 
 def token_sequences(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:

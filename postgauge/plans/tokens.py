@@ -98,6 +98,12 @@ def embed_posts_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.mean_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
 
 
+def infer_post_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One paragraph vector per post, fitted to tell its content tokens from common words."""
+    tokens = content_token_table(timeline_posts(spark, data_dir, "text"))
+    return E.infer_document_vectors(tokens, vectors_of(spark, data_dir), VECTOR_DIM)
+
+
 def score_lstm_truth(spark: SparkSession, data_dir: str, weights=None) -> DataFrame:
     """Truthfulness per post from the recurrent network over its word vectors in order.
     Without caller weights, seeded trial weights are used."""

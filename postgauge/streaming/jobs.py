@@ -2,8 +2,10 @@
 the new files in micro-batches with ``foreachBatch`` and keeps stored tables current.
 
 Progress lives in the query's checkpoint, so a restarted query skips committed files, and
-every write is idempotent per batch, so a replayed batch changes nothing. Posts, export rows
-and post scores are added batch by batch and merged when they are read. Each job runs
+every write is idempotent per batch, so a replayed batch changes nothing. Posts, export rows,
+post scores and author scores are stored as snapshots that hold each key once; the ID of the last
+batch merged is their version, so a query that starts over with a new checkpoint needs a new
+output folder, too. Each job runs
 with ``availableNow``: it processes what has arrived and stops, ready to be started again
 when more files land. Bucket counts are fixed defaults rather than derived from the
 session, because a stored table's bucket layout must not change between restarts.
@@ -32,7 +34,8 @@ from postgauge.session import cut_lineage
 from postgauge.sources import dumps as D
 from postgauge.sources import score_files as SF
 from postgauge.sources.sinks import replace_table
-from postgauge.streaming.store import bucket_of, earlier_batches, read_if_exists, replace_partitions, write_batch_rows
+from postgauge.sources.snapshots import BUCKETS, bucket_of, merge_rows, read_if_exists, read_snapshot, replace_rows
+from postgauge.streaming.store import earlier_batches, replace_partitions, write_batch_rows
 
 log = logging.getLogger(__name__)
 
@@ -230,11 +233,15 @@ def stored_author_means(spark: SparkSession, out_dir: str) -> DataFrame:
 # --- timeline dumps: keep the decoded post table current -----------------------------------
 
 
+def _newest_posts(copies: DataFrame) -> DataFrame:
+    return D.latest_copy(copies, columns=tuple(D.POST_COLUMNS)).select(*D.POST_COLUMNS)
+
+
 def stream_timeline(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, n_buckets: int = BUCKETS, files_per_batch: int | None = None
 ) -> None:
-    """Decode dumps as they arrive: quarantine rejected dumps and store the newest copy of each
-    post in a batch. ``stored_posts`` merges the batches."""
+    """Decode dumps as they arrive: quarantine rejected dumps and merge the posts into the stored
+    table, of each the copy fetched last, however late an older one arrives."""
     quarantine, posts = f"{out_dir}/quarantine", f"{out_dir}/posts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -244,15 +251,15 @@ def stream_timeline(
         )
         write_batch_rows(rejected, quarantine, batch_id)
         pages = D.pages_of(classified, D.POST_PAGE)
-        write_batch_rows(D.latest_copy(D.flatten_posts(pages), columns=tuple(D.POST_COLUMNS)), posts, batch_id)
+        merge_rows(_newest_posts(D.flatten_posts(pages)), posts, batch_id, ["post_id"], _newest_posts, n_buckets)
         classified.unpersist()
 
     run_available(arrivals(spark, landing, DUMP_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def stored_posts(spark: SparkSession, out_dir: str) -> DataFrame:
-    """One row per post ID: the newest fetch, however late an older copy arrived."""
-    return D.latest_copy(spark.read.parquet(f"{out_dir}/posts"), columns=tuple(D.POST_COLUMNS)).select(*D.POST_COLUMNS)
+    """The stored posts, one row per post ID."""
+    return read_snapshot(spark, f"{out_dir}/posts")
 
 
 # --- export rows: keep the cleaned export table current ------------------------------------
@@ -267,20 +274,21 @@ def _keep_smallest(rows: DataFrame) -> DataFrame:
 
 
 def stream_exports(
-    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, files_per_batch: int | None = None
+    spark: SparkSession, landing: str, out_dir: str, checkpoint: str, n_buckets: int = BUCKETS, files_per_batch: int | None = None
 ) -> None:
-    """Store arriving export rows, of each source in a batch only the smallest by the clean-up
-    order. ``stored_clean_exports`` merges the batches, so arrival order does not matter."""
+    """Merge arriving export rows into the stored ones, of each source only the smallest by the
+    clean-up order, so arrival order does not matter."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch_rows(_keep_smallest(bind_export_columns(batch)), f"{out_dir}/kept_by_source", batch_id)
+        rows = _keep_smallest(bind_export_columns(batch))
+        merge_rows(rows, f"{out_dir}/kept_by_source", batch_id, ["source"], _keep_smallest, n_buckets)
 
     run_available(arrivals(spark, landing, EXPORT_SCHEMA, files_per_batch), handle, checkpoint)
 
 
 def stored_clean_exports(spark: SparkSession, out_dir: str) -> DataFrame:
     """The cleaned export table: one row per source, header lines dropped, links extracted."""
-    kept = _keep_smallest(spark.read.parquet(f"{out_dir}/kept_by_source"))
+    kept = read_snapshot(spark, f"{out_dir}/kept_by_source")
     return finish_export_rows(drop_header_rows(kept)).select(*CLEAN_COLUMNS)
 
 
@@ -288,11 +296,14 @@ def stored_clean_exports(spark: SparkSession, out_dir: str) -> DataFrame:
 
 def resume_scoring(
     spark: SparkSession, landing: str, weights: DataFrame, out_dir: str, checkpoint: str,
-    tasks: list[str] = BINARY_TASKS, files_per_batch: int | None = None,
+    tasks: list[str] = BINARY_TASKS, n_buckets: int = BUCKETS, files_per_batch: int | None = None,
 ) -> None:
-    """Score decoded posts as they arrive. Posts that an earlier batch has scored are skipped;
-    texts are stored once per post, apart from the scores."""
-    scores, texts = f"{out_dir}/post_scores", f"{out_dir}/post_texts"
+    """Score decoded posts as they arrive and keep the author results beside the post scores.
+
+    Posts that an earlier batch has scored are skipped. Scores and texts lie in buckets of authors,
+    and the means and evidence of the authors in a batch's buckets are computed anew from all of
+    their stored post scores."""
+    scores, texts, authors = (f"{out_dir}/{name}" for name in ("post_scores", "post_texts", "author_scores"))
     schema = T.StructType(
         [T.StructField(c, t) for c, t in [("post_id", T.StringType()), ("author_id", T.StringType()),
                                           ("created_at", T.TimestampType()), ("text", T.StringType())]]
@@ -301,25 +312,28 @@ def resume_scoring(
     def handle(batch: DataFrame, batch_id: int) -> None:
         posts = scorable(batch).where(F.col("post_id").isNotNull())
         posts = posts.groupBy("post_id").agg(F.min(F.struct("author_id", "text")).alias("_p")).select("post_id", "_p.*")
-        done = earlier_batches(spark, scores, batch_id)
+        done = read_snapshot(spark, scores, before=batch_id)
         if done is not None:
             posts = posts.join(done.select("post_id").distinct(), "post_id", "left_anti")
         posts = cut_lineage(posts)
-        if posts.isEmpty():
-            return
-        write_batch_rows(posts.select("post_id", "text"), texts, batch_id)
-        write_batch_rows(binary_scores(posts, weights, tasks), scores, batch_id)
+        merge_rows(posts, texts, batch_id, ["author_id"], n_buckets=n_buckets)
+        merge_rows(binary_scores(posts, weights, tasks), scores, batch_id, ["author_id"], n_buckets=n_buckets)
+        touched = [r.bucket for r in posts.select(bucket_of(["author_id"], n_buckets).alias("bucket")).distinct().collect()]
+        if touched:
+            fresh = author_scores(read_snapshot(spark, scores, buckets=touched), read_snapshot(spark, texts, buckets=touched))
+            replace_rows(fresh, authors, batch_id, ["author_id"], n_buckets)
 
     run_available(arrivals(spark, landing, schema, files_per_batch), handle, checkpoint)
 
 
 def stored_post_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/post_scores").select("task", "post_id", "author_id", "score")
+    """The stored post scores, one row per task and post."""
+    return read_snapshot(spark, f"{out_dir}/post_scores").select("task", "post_id", "author_id", "score")
 
 
 def stored_author_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Author means and evidence over all stored post scores."""
-    return author_scores(stored_post_scores(spark, out_dir), spark.read.parquet(f"{out_dir}/post_texts"))
+    """The stored means and evidence of every author with a scored post."""
+    return read_snapshot(spark, f"{out_dir}/author_scores")
 
 
 # --- score files landing as CSV files in a bucket folder -----------------------------------

@@ -33,6 +33,25 @@ def test_mean_vectors_weight_repeats(spark):
     assert got["p4"]["vector"] is None and got["p3"]["vector"] is None and got["p2"]["n_known"] == 0
 
 
+def test_posts_on_one_theme_lie_closer(spark):
+    # Made-up word vectors: two themes around different directions, and words that all posts use.
+    r = np.random.default_rng(0)
+    themes = {"a": [1.0, 0.0, 0.0, 0.2], "b": [0.0, 1.0, 0.0, 0.2], "the": [0.0, 0.0, 0.2, 1.0]}
+    vectors = [(f"{t}{k}", [float(x) for x in np.array(v) + r.normal(0, 0.2, 4)]) for t, v in themes.items() for k in range(12)]
+    posts = [(f"{t}-{p}", [f"{t}{r.integers(12)}" for _ in range(6)] + [f"the{r.integers(4)}" for _ in range(8)]) for t in "ab" for p in range(6)]
+    table = spark.createDataFrame([*posts, ("none", ["?"]), ("empty", []), ("null", None)], "post_id string, tokens array<string>")
+    found = {x.post_id: x for x in E.infer_document_vectors(table, spark.createDataFrame(vectors, "word string, vector array<float>"), 4, noise_words=4).collect()}
+    assert len(found) == 15 and all(found[k].vector is None and found[k].n_known == 0 for k in ("none", "empty", "null"))
+
+    def cosine(x, y):
+        x, y = np.array(found[x].vector), np.array(found[y].vector)
+        return x @ y / np.linalg.norm(x) / np.linalg.norm(y)
+
+    same = [cosine(x, y) for x, _ in posts for y, _ in posts if x < y and x[0] == y[0]]
+    other = [cosine(x, y) for x, _ in posts for y, _ in posts if x[0] < y[0]]
+    assert np.mean(same) > np.mean(other) + 0.3
+
+
 def test_lemmas_from_a_vocabulary(spark):
     vocab = spark.createDataFrame([("roads",), ("road",), ("votes",), ("voting",), ("vote",), ("bus",)], "word string")
     lem = dict((r["form"], r["lemma"]) for r in E.suffix_lemmas(vocab).collect())

@@ -100,15 +100,82 @@ def test_sql_is_checked_before_it_runs(spark):
         query_tables(spark, "SELECT missing_column FROM posts", posts=posts)
 
 
+# Contents made up for the test: well-formed text, every byte-order mark, and everything that is not UTF-8.
+RAW_FILES = {
+    "empty": b"",
+    "plain": "é\r\nb\r\x00".encode(),
+    "highest": "\U0010ffff\ud7ff\ue000".encode(),
+    "mark-utf8": b"\xef\xbb\xbfa",
+    "mark-utf16-high": b"\xfe\xff\x00a\x00\r",
+    "mark-utf16-low": b"\xff\xfea\x00\r\x00",
+    "mark-utf32-high": b"\x00\x00\xfe\xff\x00\x00\x00a",
+    "mark-utf32-low": b"\xff\xfe\x00\x00a\x00\x00\x00",
+    "mark-later": b"a\xef\xbb\xbf",
+    "half-mark": b"\xef\xbb",
+    "overlong": b"\xc0\xaf",
+    "overlong-three": b"\xe0\x80\xaf",
+    "overlong-four": b"\xf0\x80\x80\xaf",
+    "surrogates": b"\xed\xa0\xbd\xed\xb8\x80",
+    "too-high": b"\xf4\x90\x80\x80",
+    "cut-off": "a\r😀".encode()[:-1],
+    "latin": b"caf\xe9\r\r",
+    "lone-continuation": b"\x80\r",
+}
+
+
+def traits(content):
+    try:
+        content.decode("utf-8")
+        valid = True
+    except UnicodeDecodeError:
+        valid = False
+    return len(content), valid, content.startswith((b"\xef\xbb\xbf", b"\xfe\xff", b"\xff\xfe", b"\0\0\xfe\xff")), content.count(b"\r"), content.count(b"\0")
+
+
 def test_encoding_audit(spark, scratch):
+    from postgauge.sources.encodings import audit_folder, byte_traits
+
+    want = {name: traits(content) for name, content in RAW_FILES.items()}
+    table = spark.createDataFrame([(name, bytearray(content), 1) for name, content in RAW_FILES.items()], "path string, content binary, n_bytes int")
+    assert {r[0]: tuple(r)[1:] for r in byte_traits(table).collect()} == want
+    os.makedirs(f"{scratch}/enc/inner")
+    for name, content in RAW_FILES.items():
+        with open(f"{scratch}/enc/inner/{name}", "wb") as f:
+            f.write(content)
+    del want["empty"]
+    assert {os.path.basename(r[0]): tuple(r)[1:] for r in audit_folder(spark, f"{scratch}/enc").collect()} == want
+
+
+def test_encoding_audit_of_given_files(spark, data_root):
     from postgauge.sources.encodings import audit_encodings
 
-    write(f"{scratch}/enc/bom.csv", "\ufeffRepA\r\n")
-    with open(f"{scratch}/enc/bad.bin", "wb") as f:
-        f.write(b"\xff\xfe\x00x")
-    got = {os.path.basename(r["path"]): r for r in audit_encodings(spark, f"{scratch}/enc").collect()}
-    assert got["bom.csv"]["has_bom"] and got["bom.csv"]["valid_utf8"] and got["bom.csv"]["has_carriage_return"]
-    assert not got["bad.bin"]["valid_utf8"] and got["bad.bin"]["has_nul"]
+    folder = os.path.join(data_root, "sf0.01")
+    files = spark.read.parquet(f"{folder}/raw_files.parquet").collect()
+    assert {r[0]: tuple(r)[1:] for r in audit_encodings(spark, folder).collect()} == {r.path: traits(bytes(r.content)) for r in files}
+
+
+def test_files_follow_the_data_not_the_tasks(spark, scratch):
+    from postgauge.sources.sinks import write_bucketed
+
+    rows = spark.range(20_000).selectExpr("id", "IF(id % 3 = 0, 0, id % 5) AS bucket", "'t' AS task")
+    for tasks in (2, 40):
+        write_bucketed(rows.repartition(tasks), f"{scratch}/{tasks}", ["task", "bucket"])
+    few, many = (len(spark.read.parquet(f"{scratch}/{tasks}").inputFiles()) for tasks in (2, 40))
+    assert few == many == 5 and spark.read.parquet(f"{scratch}/40").count() == 20_000
+
+
+def test_a_hot_partition_is_split(spark, scratch):
+    from postgauge.sources.sinks import write_bucketed
+
+    size = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "64k")
+    try:
+        # Most rows fall in one partition.
+        write_bucketed(spark.range(0, 200_000, 1, 8).selectExpr("uuid() AS id", "IF(id % 9 = 0, 1, 0) AS bucket"), f"{scratch}/hot", ["bucket"])
+    finally:
+        spark.conf.set(size, before)
+    assert len([f for f in spark.read.parquet(f"{scratch}/hot").inputFiles() if "bucket=0" in f]) > 4
 
 
 def test_purge_removes_opted_out_authors_everywhere(spark, data_root, scratch):

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from postgauge.plans.exports import clean_exports
 from postgauge.sources import dumps as D
+from postgauge.sources import snapshots
 from postgauge.sources.score_files import load_score_rows
 from postgauge.streaming import jobs as J
 from tests.helpers import rows
@@ -135,18 +136,15 @@ def test_replaced_file_leaves_no_stale_author(spark, scratch):
 
 def fail_after_write(monkeypatch, k):
     """Make the batch raise right after its ``k``-th write to a stored table."""
-    done = []
+    done, write = [], snapshots.write_parquet
 
-    def wrap(write):
-        def written(*args):
-            write(*args)
-            done.append(write)
-            if len(done) == k:
-                raise OSError("lost")
-        return written
+    def written(*args):
+        write(*args)
+        done.append(write)
+        if len(done) == k:
+            raise OSError("lost")
 
-    for name in ("write_batch_rows", "replace_partitions"):
-        monkeypatch.setattr(J, name, wrap(getattr(J, name)))
+    monkeypatch.setattr(snapshots, "write_parquet", written)
 
 
 def interrupted(monkeypatch, k, update):
@@ -176,31 +174,52 @@ def test_score_files_survive_a_failed_batch(spark, scratch, monkeypatch, k):
         assert [(r["user_id"], r["score"]) for r in stored.collect()] == [("8", 0.6)]
 
 
-@pytest.mark.parametrize("k", [1, 2])
+@pytest.mark.parametrize("k", [1, 2, 3])
 def test_posts_survive_a_failed_batch(spark, scratch, monkeypatch, k):
-    # Made-up dumps and posts; the second arrival of each is interrupted.
-    dumps, texts = "path string, fetched_at timestamp, body string", "post_id string, author_id string, created_at timestamp, text string"
-    weights = spark.createDataFrame([("hate", 0, None, 0.2), ("hate", 1, "bad", 1.0)], "task string, class_id int, term string, weight double")
-
+    # Made-up dumps; the second arrival is interrupted.
     def timeline():
-        J.stream_timeline(spark, f"{scratch}/dumps", f"{scratch}/out", f"{scratch}/cp")
+        J.stream_timeline(spark, f"{scratch}/dumps", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+
+    for n in ("1", "2"):
+        land(spark, [(f"{n}.json", T(2024, 1, int(n)), dump([{"id": n, "text": n}, {"id": "9", "text": n}], None))], "path string, fetched_at timestamp, body string", f"{scratch}/dumps")
+        if n == "1":
+            timeline()
+    interrupted(monkeypatch, k, timeline)
+    assert rows(J.stored_posts(spark, f"{scratch}/out").select("post_id", "text")) == [("1", "1"), ("2", "2"), ("9", "2")]
+
+
+@pytest.mark.parametrize("k", [1, 2, 3, 4, 5, 6])
+def test_scores_survive_a_failed_batch(spark, scratch, monkeypatch, k):
+    # Made-up posts and a made-up model; the second arrival is interrupted.
+    weights = spark.createDataFrame([("hate", 0, None, 0.2), ("hate", 1, "bad", 1.0)], "task string, class_id int, term string, weight double")
 
     def scoring():
-        J.resume_scoring(spark, f"{scratch}/posts", weights, f"{scratch}/out2", f"{scratch}/cp2", ["hate"])
+        J.resume_scoring(spark, f"{scratch}/posts", weights, f"{scratch}/out", f"{scratch}/cp", ["hate"], n_buckets=4)
 
     for n in ("1", "2"):
-        land(spark, [(f"{n}.json", T(2024, 1, int(n)), dump([{"id": n, "text": n}, {"id": "9", "text": n}], None))], dumps, f"{scratch}/dumps")
-        land(spark, [(n, "a", None, "bad day"), ("9", "a", None, "good day")], texts, f"{scratch}/posts")
+        land(spark, [(n, "a", None, "bad day"), ("9", "a", None, "good day")], "post_id string, author_id string, created_at timestamp, text string", f"{scratch}/posts")
         if n == "1":
-            timeline()
             scoring()
-    interrupted(monkeypatch, k, timeline)
     interrupted(monkeypatch, k, scoring)
-    assert rows(J.stored_posts(spark, f"{scratch}/out").select("post_id", "text")) == [("1", "1"), ("2", "2"), ("9", "2")]
-    assert rows(J.stored_post_scores(spark, f"{scratch}/out2").select("post_id")) == [("1",), ("2",), ("9",)]
+    assert rows(J.stored_post_scores(spark, f"{scratch}/out").select("post_id")) == [("1",), ("2",), ("9",)]
+    author = J.stored_author_scores(spark, f"{scratch}/out").collect()
+    assert [(r.author_id, r.n_posts, [e.post_id for e in r.evidence]) for r in author] == [("a", 3, ["1", "2", "9"])]
+
 
+def test_snapshots_keep_untouched_buckets_and_ignore_repeats(spark, scratch):
+    path, schema = f"{scratch}/table", "id int, n int"
+    for version, new in enumerate([[(1, 1), (2, 1)], [(2, 5), (3, 1)], [(3, 9)]]):
+        for _ in range(2):
+            snapshots.merge_rows(spark.createDataFrame(new, schema), path, version, ["id"], lambda both: both.groupBy("id").agg(F.sum("n").cast("int").alias("n")), 3)
+    assert rows(snapshots.read_snapshot(spark, path)) == [(1, 1), (2, 6), (3, 10)]
+    assert rows(snapshots.read_snapshot(spark, path, before=1)) == [(1, 1), (2, 1)]
+    snapshots.replace_rows(spark.createDataFrame([(7, 7)], schema), path, 3, ["id"], 3, whole=True)
+    assert rows(snapshots.read_snapshot(spark, path)) == [(7, 7)]
+    assert snapshots.read_snapshot(spark, path, before=0) is snapshots.read_snapshot(spark, f"{path}-none") is None
 
-def test_export_rows_survive_a_failed_batch(spark, scratch, monkeypatch):
+
+@pytest.mark.parametrize("k", [1, 2])
+def test_export_rows_survive_a_failed_batch(spark, scratch, monkeypatch, k):
     # Made-up export rows.
     schema = ", ".join(f"{c} string" for c in J.EXPORT_COLUMNS)
 
@@ -211,7 +230,7 @@ def test_export_rows_survive_a_failed_batch(spark, scratch, monkeypatch):
     land(spark, both[:1], schema, f"{scratch}/landing")
     update()
     land(spark, both[1:], schema, f"{scratch}/landing")
-    interrupted(monkeypatch, 1, update)
+    interrupted(monkeypatch, k, update)
     assert rows(J.stored_clean_exports(spark, f"{scratch}/out")) == rows(clean_exports(spark.createDataFrame(both, schema)))
 
 

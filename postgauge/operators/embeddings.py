@@ -55,7 +55,7 @@ def _dot(a, b):
 
 
 def infer_document_vectors(
-    tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id", steps: int = 8, rate: float = 1.0, noise_words: int = 20
+    tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id", steps: int = 4, rate: float = 2.0, noise_words: int = 20
 ) -> DataFrame:
     """Paragraph vectors for given word vectors: ``key, n_known, vector``.
 
@@ -71,20 +71,19 @@ def infer_document_vectors(
     words = cut_lineage(words.join(units.select("token"), "token", "left_semi"))
     common = words.groupBy("token").agg(F.sum("_n").alias("_n")).orderBy(F.desc("_n"), "token").limit(noise_words)
     noise = [[float(x) for x in r["_v"]] for r in common.join(units, "token").orderBy("token").collect()]
-    noise = F.array(*[F.array(*map(F.lit, v)) for v in noise]) if noise else F.array().cast("array<array<double>>")
+    by_word = F.array(*[F.array(*map(F.lit, v)) for v in noise]) if noise else F.array().cast("array<array<double>>")
+    by_component = F.array(*[F.array(*map(F.lit, v)) for v in zip(*noise)]) if noise else F.array_repeat(zeros(1, "double"), dim)
     joined = words.join(units, "token")
     found = joined.groupBy(key).agg(F.sum("_n").alias("_all"), _component_sums(F.col("_v"), dim, F.col("_n")).alias("_sum"))
     found = found.select(key, "_all", F.transform("_sum", lambda x: x / F.col("_all")).alias("vector"))
     for _ in range(steps):
-        surprise = F.col("_n") / (F.exp(_dot(F.col("vector"), F.col("_v"))) + 1)
-        pulls = joined.join(found, key).groupBy(key, "_all", "vector").agg(_component_sums(F.col("_v"), dim, surprise).alias("_pull"))
-        push = F.aggregate(
-            F.transform(noise, lambda v: F.transform(v, lambda x: x / (F.exp(-_dot(F.col("vector"), v)) + 1))),
-            zeros(dim, "double"),
-            lambda total, v: F.zip_with(total, v, lambda x, y: x + y),
-        )
-        gradient = F.zip_with("_pull", push, lambda x, y: x / F.col("_all") - y / max(noise_words, 1))
-        found = cut_lineage(pulls.select(key, "_all", F.zip_with("vector", gradient, lambda x, g: x + rate * g).alias("vector")))
+        # Weights are columns of their own, so that each dot product is computed once and not per component.
+        pulled = joined.join(found.select(key, "vector"), key).select(key, "_v", (F.col("_n") / (F.exp(_dot(F.col("vector"), F.col("_v"))) + 1)).alias("_pull"))
+        pulls = pulled.groupBy(key).agg(_component_sums(F.col("_v"), dim, F.col("_pull")).alias("_pull"))
+        pushed = found.withColumn("_push", F.transform(by_word, lambda v: 1 / (len(noise) * (F.exp(-_dot(F.col("vector"), v)) + 1))))
+        pushed = pushed.withColumn("_push", F.transform(by_component, lambda c: _dot(F.col("_push"), c)))
+        gradient = F.zip_with(F.transform("_pull", lambda x: x / F.col("_all")), "_push", lambda x, y: x - y)
+        found = cut_lineage(pushed.join(pulls, key).select(key, "_all", F.zip_with("vector", gradient, lambda x, g: x + rate * g).alias("vector")))
     known = tokens.select(key).join(found, key, "left")
     return known.select(key, F.coalesce("_all", F.lit(0)).cast("int").alias("n_known"), "vector")
 

@@ -19,29 +19,28 @@ def mention_counts(posts: DataFrame, profiles: DataFrame) -> DataFrame:
     return known.groupBy("author_id", "mentioned").agg(F.count("*").alias("n"))
 
 
-def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, error: float = 1e-7) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, error: float = 3e-7, rounds_at_once: int = 5) -> DataFrame:
     """``id, influence`` of every node (``id``, unique) for the weighted ``edges`` (``author_id, mentioned, n``).
 
-    Ranks sum to 1; what nodes without outgoing edges hold is shared by all. A round passes every node's
-    rank along its edges in proportion to their weights. Rounds end when no rank can be further than
-    the relative ``error`` from the solution: a change shrinks by ``damping`` each round, and no
-    rank is below its fixed share.
+    A round passes every node's rank along its edges in proportion to their weights. What nodes without
+    outgoing edges hold is shared by all alike, which is the same as scaling the ranks to a sum of 1
+    at the end. Rounds end when no rank can be further than the relative ``error`` from the solution:
+    changes shrink by ``damping`` each round, and no rank falls below its fixed share, here 1.
     """
-    total = nodes.count()
-    if not total:
-        return nodes.select("id", F.lit(None).cast("double").alias("influence"))
     outgoing = edges.groupBy("author_id").agg(F.sum("n").alias("all"))
-    shares = cut_lineage(edges.join(outgoing, "author_id").select("author_id", "mentioned", (F.col("n") / F.col("all")).alias("share")))
-    fixed = (1 - damping) / total
-    ranks = cut_lineage(nodes.join(outgoing, F.col("id") == F.col("author_id"), "left").select("id", F.col("all").isNull().alias("silent"), F.lit(1.0 / total).alias("influence"), F.lit(1.0).alias("change")))
+    shares = cut_lineage(edges.join(outgoing, "author_id").select("author_id", F.col("mentioned").alias("to"), (damping * F.col("n") / F.col("all")).alias("share")))
+    fixed = nodes.select("id", F.lit(1.0).alias("rank"))
+    # The mean rank without silent nodes: only differences between nodes are left to settle.
+    ranks, left = nodes.select("id", F.lit(1 / (1 - damping)).alias("rank")), damping**rounds_at_once
     while True:
-        state = ranks.agg(F.sum("change").alias("change"), F.coalesce(F.sum(F.when(F.col("silent"), F.col("influence"))), F.lit(0.0)).alias("held")).first()
-        if state.change * damping / (1 - damping) <= error * fixed:
-            return ranks.select("id", "influence")
-        passed = shares.join(ranks.select(F.col("id").alias("author_id"), "influence"), "author_id")
-        passed = passed.groupBy(F.col("mentioned").alias("id")).agg(F.sum(F.col("influence") * F.col("share")).alias("passed"))
-        rank = F.lit(fixed) + damping * (F.lit(state.held / total) + F.coalesce("passed", F.lit(0.0)))
-        ranks = cut_lineage(ranks.join(passed, "id", "left").select("id", "silent", rank.alias("influence"), F.abs(rank - F.col("influence")).alias("change")))
+        before = ranks.withColumnRenamed("rank", "before")
+        for _ in range(rounds_at_once):
+            passed = shares.join(ranks, F.col("author_id") == F.col("id")).select("to", F.col("rank") * F.col("share"))
+            ranks = fixed.union(passed).groupBy("id").agg(F.sum("rank").alias("rank"))
+        ranks = cut_lineage(ranks)
+        change, total = ranks.join(before, "id").agg(F.sum(F.abs(F.col("rank") - F.col("before"))), F.sum("rank")).first()
+        if (change or 0) * left / (1 - left) <= error:
+            return ranks.select("id", (F.col("rank") / F.lit(total)).alias("influence"))
 
 
 def influence_of(posts: DataFrame, profiles: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 import duckdb
 import pytest
 
-from postgauge.plans import analyst, authors, exports, posts, scores, scoring, tokens
+from postgauge.plans import analyst, authors, dashboard, exports, posts, scores, scoring, tokens
 from tests.helpers import duck_rows, rows
 
 CASES = {
@@ -71,6 +71,7 @@ CASES = {
     "sentiment_segments": (scoring.sentiment_segments, scoring.SENTIMENT_SEGMENTS_SQL),
     "post_composite_scores": (scoring.post_composite_scores, scoring.POST_COMPOSITE_SCORES_SQL),
     "human_model_gap": (scoring.human_model_gap, scoring.HUMAN_MODEL_GAP_SQL),
+    "reconcile_author_scores": (dashboard.reconcile_author_scores, dashboard.RECONCILE_AUTHOR_SCORES_SQL),
     "validate_sql_query": (analyst.validate_sql_query, analyst.AUTHOR_OVERVIEW_REFERENCE_SQL),
 }
 

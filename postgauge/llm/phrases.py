@@ -10,6 +10,7 @@ apart by 64-bit hashes until they are frequent. Scores are then computed with pl
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,20 +35,24 @@ _ENDS_PIECE = np.isin(np.arange(256), list(b".,;:!?\n\x0b\x0c\r"))
 _ENDS_WORD = _ENDS_PIECE | np.isin(np.arange(256), list(b" \t"))
 _STEP = np.uint64(0xD6E8FEB86659FD93)
 
-#: ``keys`` and ``word`` list a block's distinct words; ``at`` and ``codes`` its occurrences, words of a
-#: piece being one position apart and pieces two; ``starts`` and ``groups`` the phrases found so far.
-RELATION = {"lang": "array<string>", "word": "array<string>", "keys": "binary", "codes": "binary", "at": "binary", "starts": "binary", "groups": "binary"}
+#: A block's distinct words are listed by language, the most frequent first (``names``, of each of ``langs``
+#: so many as ``sizes`` says). ``codes`` are its occurrences and ``at`` their positions: one apart within a
+#: piece, two between pieces. ``starts`` tells where the phrases found so far begin.
+RELATION = {"langs": "array<string>", "sizes": "array<bigint>", "names": "binary", "codes": "binary", "at": "binary", "starts": "binary"}
 FOUND = "found array<struct<lang: string, phrase: string, total: bigint>>"
 COUNTS = "block long, bucket long, keys binary, totals binary, first binary"
 
 
 def _packed(x: np.ndarray, kind: str, rising: bool = False) -> bytes:
-    return zstandard.compress(np.ascontiguousarray(np.diff(x, prepend=0) if rising else x, kind).tobytes())
+    """Compressed numbers, byte by byte: first the lowest of all, then the next ones. Of ``rising`` ones the steps."""
+    values = np.ascontiguousarray(np.diff(x, prepend=x.dtype.type(0)) if rising else x, kind)
+    return zstandard.compress(values.view(np.uint8).reshape(-1, values.itemsize).T.tobytes())
 
 
 def _unpacked(x: bytes, kind: str, rising: bool = False) -> np.ndarray:
-    values = np.frombuffer(zstandard.decompress(x), kind)
-    return np.cumsum(values, dtype=np.int64) if rising else values
+    planes = np.frombuffer(zstandard.decompress(x), np.uint8).reshape(np.dtype(kind).itemsize, -1)
+    values = np.ascontiguousarray(planes.T).view(kind).ravel()
+    return np.cumsum(values, dtype=np.uint64 if kind == "<u8" else np.int64) if rising else values
 
 
 def portions(raw: bytes) -> Iterator[bytes]:
@@ -60,31 +65,40 @@ def portions(raw: bytes) -> Iterator[bytes]:
     yield raw
 
 
+def _keys(hashes: np.ndarray, langs: list[str], each: np.ndarray) -> np.ndarray:
+    """Hashes of words that tell languages apart, too; the words of each language follow each other."""
+    return mix(hashes ^ np.repeat(np.array([xxh64_intdigest(x) for x in langs], np.uint64), each), 5)
+
+
 def _relation(texts: list[tuple[str, bytes]]) -> dict:
     """The words of some texts (language, bytes) as one row, with the number of words per language."""
+    texts = sorted(texts, key=lambda x: x[0])
     data = b"\n".join(raw for _, raw in texts) + b"\n"
-    codes_of = np.frombuffer(data, np.uint8)
-    starts, hashes = word_hashes(codes_of, _ENDS_WORD)
-    names = sorted({lang for lang, _ in texts})
-    seeds = np.array([xxh64_intdigest(lang) for lang in names], np.uint64)
-    each = np.diff(np.searchsorted(starts, np.cumsum([0] + [len(raw) + 1 for _, raw in texts])))
-    lang = np.repeat([names.index(x) for x, _ in texts], each).astype(np.int64)
-    keys, firsts, codes = np.unique(mix(hashes ^ seeds[lang], 5), return_index=True, return_inverse=True)
-    stops = np.flatnonzero(_ENDS_WORD[codes_of])
-    begins = starts[firsts]
+    letters = np.frombuffer(data, np.uint8)
+    starts, hashes = word_hashes(letters, _ENDS_WORD)
+    words = Counter()
+    for (lang, _), n in zip(texts, np.diff(np.searchsorted(starts, np.cumsum([0] + [len(raw) + 1 for _, raw in texts]))).tolist()):
+        words[lang] += n
+    langs, n = list(words), np.array(list(words.values()))
+    _, firsts, codes, counts = np.unique(_keys(hashes, langs, n), return_index=True, return_inverse=True, return_counts=True)
+    lang = np.searchsorted(np.cumsum(n), firsts, "right")
+    order = np.lexsort((-counts, lang))
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    stops = np.flatnonzero(_ENDS_WORD[letters])
+    begins = starts[firsts[order]]
     ends = stops[np.searchsorted(stops, begins)]
     lower = data.lower()
-    pieces = np.searchsorted(np.flatnonzero(_ENDS_PIECE[codes_of]), starts)
-    at = np.arange(len(starts)) + np.cumsum(np.diff(pieces, prepend=0) > 0)
+    pieces = np.searchsorted(np.flatnonzero(_ENDS_PIECE[letters]), starts)
+    at = _packed(np.arange(len(starts)) + np.cumsum(np.diff(pieces, prepend=0) > 0), "<u4", rising=True)
     return {
-        "words": list(zip(names, np.bincount(lang, minlength=len(names)).tolist())),
-        "lang": [names[k] for k in lang[firsts]],
-        "word": [lower[a:b].decode() for a, b in zip(begins.tolist(), ends.tolist())],
-        "keys": _packed(keys, "<u8"),
-        "codes": _packed(codes, "<u4"),
-        "at": _packed(at, "<u4", rising=True),
-        "starts": _packed(at, "<u4", rising=True),
-        "groups": _packed(np.zeros(len(at)), "<u8"),
+        "words": list(words.items()),
+        "langs": langs,
+        "sizes": np.bincount(lang, minlength=len(langs)).tolist(),
+        "names": zstandard.compress(b"".join(lower[a : b] + b"\n" for a, b in zip(begins.tolist(), ends.tolist()))),
+        "codes": _packed(place[codes], "<u4"),
+        "at": at,
+        "starts": at,
     }
 
 
@@ -128,23 +142,20 @@ class Occurrences:
     """One row of a relation of phrases of ``length`` words, unpacked."""
 
     def __init__(self, row: dict, length: int):
-        self.row, self.length = row, length
-        self.keys, self.codes = _unpacked(row["keys"], "<u8"), _unpacked(row["codes"], "<u4")
-        self.at, self.starts = _unpacked(row["at"], "<u4", True), _unpacked(row["starts"], "<u4", True)
-        self.groups = _unpacked(row["groups"], "<u8")
+        self.length, self.langs, self.sizes = length, row["langs"], np.array(row["sizes"], np.int64)
+        self.names = zstandard.decompress(row["names"])
+        self.keys = _keys(word_hashes(np.frombuffer(self.names, np.uint8), _ENDS_WORD)[1], self.langs, self.sizes)
+        self.codes, self.at, self.starts = _unpacked(row["codes"], "<u4"), _unpacked(row["at"], "<u4", True), _unpacked(row["starts"], "<u4", True)
 
     def extended(self) -> tuple[np.ndarray, np.ndarray]:
-        """Merge join with the words at the next position: starts and hashes of phrases a word longer."""
+        """Merge join with the words at the next position: places and hashes of phrases a word longer."""
         nexts = self.starts + self.length
-        place = np.minimum(np.searchsorted(self.at, nexts), len(self.at) - 1)
-        follows = self.at[place] == nexts if len(self.at) else np.zeros(0, bool)
-        return self.starts[follows], mix(self.groups[follows] * _STEP + self.keys[self.codes[place[follows]]], 2)
-
-    def phrases(self, starts: np.ndarray, length: int) -> Iterator[tuple[str, str]]:
-        """Language and text of the phrases that begin at ``starts``."""
-        place = np.searchsorted(self.at, starts)
-        for codes in self.codes[place[:, None] + np.arange(length)].tolist():
-            yield self.row["lang"][codes[0]], " ".join(self.row["word"][c] for c in codes)
+        last = np.searchsorted(self.at, nexts)
+        last = last[self.at[np.minimum(last, len(self.at) - 1)] == nexts] if len(nexts) else last
+        groups = np.zeros(len(last), np.uint64)
+        for k in range(self.length, -1, -1):
+            groups = mix(groups * _STEP + self.keys[self.codes[last - k]], 2)
+        return last - self.length, groups
 
 
 def count_phrases(relation: DataFrame, length: int, least: int, buckets: int) -> DataFrame:
@@ -159,13 +170,13 @@ def count_phrases(relation: DataFrame, length: int, least: int, buckets: int) ->
                 keys, n = np.unique(Occurrences(row, length).extended()[1], return_counts=True)
                 cuts = [0, *np.searchsorted(keys, np.arange(1, buckets, dtype=np.uint64) * np.uint64(width)), len(keys)]
                 used = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-                parts = [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in used], pa.binary()) for x in (keys, n.astype("<u4"))]
+                parts = [pa.array([_packed(x[cuts[b] : cuts[b + 1]], kind, kind == "<u8") for b in used], pa.binary()) for x, kind in ((keys, "<u8"), (n, "<u4"))]
                 yield pa.RecordBatch.from_arrays([pa.array([row["block"]] * len(used), pa.int64()), pa.array(used, pa.int64()), *parts], ["block", "bucket", "keys", "n"])
 
     def add(found: pa.Table) -> pa.Table:
         found = found.sort_by("block")  # a repeated task must name the same first blocks
-        keys = [np.frombuffer(x, "<u8") for x in found["keys"].to_pylist()]
-        each = np.concatenate([np.frombuffer(x, "<u4") for x in found["n"].to_pylist()])
+        keys = [_unpacked(x, "<u8", rising=True) for x in found["keys"].to_pylist()]
+        each = np.concatenate([_unpacked(x, "<u4") for x in found["n"].to_pylist()])
         _, firsts, places = np.unique(np.concatenate(keys), return_index=True, return_inverse=True)
         totals = np.bincount(places, each).astype("<i8")[places]
         first = np.zeros(len(places), bool)
@@ -180,8 +191,7 @@ def count_phrases(relation: DataFrame, length: int, least: int, buckets: int) ->
         kinds = [pa.int64(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
         return pa.table([pa.array(c, t) for c, t in zip(list(zip(*rows)) or [[]] * 5, kinds)], ["block", "bucket", "keys", "totals", "first"])
 
-    needed = relation.select("block", "keys", "codes", "at", "starts", "groups")
-    return needed.mapInArrow(count, "block long, bucket long, keys binary, n binary").groupBy("bucket").applyInArrow(add, COUNTS)
+    return relation.select("block", *RELATION).mapInArrow(count, "block long, bucket long, keys binary, n binary").groupBy("bucket").applyInArrow(add, COUNTS)
 
 
 def frequent_phrases(relation: DataFrame, length: int, least: int, buckets: int) -> DataFrame:
@@ -196,24 +206,24 @@ def frequent_phrases(relation: DataFrame, length: int, least: int, buckets: int)
         row = block.to_pylist()[0]
         old, counts = Occurrences(row, length), counts.sort_by("bucket")
         known, totals, first = (np.frombuffer(b"".join(counts[c].to_pylist()), kind) for c, kind in (("keys", "<u8"), ("totals", "<i8"), ("first", "?")))
-        starts, groups = old.extended()
-        place = np.minimum(np.searchsorted(known, groups), len(known) - 1)
-        frequent = known[place] == groups
-        starts, groups = starts[frequent], groups[frequent]
-        used = np.isin(old.at, (starts[:, None] + np.arange(length + 1)).ravel())
+        places, groups = old.extended()
+        frequent = known[np.minimum(np.searchsorted(known, groups), len(known) - 1)] == groups
+        places, groups = places[frequent], groups[frequent]
+        used = np.zeros(len(old.at), bool)
+        for k in range(length + 1):
+            used[places + k] = True
         words, codes = np.unique(old.codes[used], return_inverse=True)
-        shown = np.unique(groups, return_index=True)[1][first]
-        texts = old.phrases(starts[shown], length + 1)
+        names, lang = old.names.decode().split("\n"), np.repeat(old.langs, old.sizes)
+        shown = old.codes[places[np.unique(groups, return_index=True)[1][first]][:, None] + np.arange(length + 1)].tolist()
         return pa.Table.from_batches([_rows([{
             "block": row["block"],
-            "lang": [row["lang"][k] for k in words],
-            "word": [row["word"][k] for k in words],
-            "keys": _packed(old.keys[words], "<u8"),
+            "langs": old.langs,
+            "sizes": np.diff(np.searchsorted(words, np.cumsum([0, *old.sizes]))).tolist(),
+            "names": zstandard.compress("".join(names[k] + "\n" for k in words).encode()),
             "codes": _packed(codes, "<u4"),
             "at": _packed(old.at[used], "<u4", rising=True),
-            "starts": _packed(starts, "<u4", rising=True),
-            "groups": _packed(groups, "<u8"),
-            "found": [{"lang": lang, "phrase": phrase, "total": n} for (lang, phrase), n in zip(texts, totals[first].tolist())],
+            "starts": _packed(old.at[places], "<u4", rising=True),
+            "found": [{"lang": lang[own[0]], "phrase": " ".join(names[k] for k in own), "total": n} for own, n in zip(shown, totals[first].tolist())],
         }], kinds)])
 
     counted = count_phrases(relation, length, least, buckets)

@@ -147,7 +147,7 @@ def nearest_neighbours(
 
     @F.pandas_udf("array<long>")
     def route(column: pd.Series) -> pd.Series:
-        return pd.Series(index.walk(_unit(np.stack(column)), share * total) if len(column) else [], dtype=object)
+        return pd.Series(index.walk(_unit(np.stack(column)), max(share * total, k + 1)) if len(column) else [], dtype=object)
 
     # Blocks bound what a task holds: a cell's vectors are split over blocks, all queries over parts.
     parts = -(-indexed.where(is_query).count() // block_rows) or 1

@@ -32,7 +32,7 @@ def load_encoder(path: str) -> Encoder:
         return _sentencepiece_encoder(path)
     with open(path, encoding="utf-8") as f:
         spec = json.load(f)
-    return _byte_level_encoder(spec) if _is_byte_level(spec) else _library_encoder(path)
+    return _byte_level_encoder(spec, path) if _is_byte_level(spec) else _library_encoder(path)
 
 
 def _character_bytes() -> dict[str, int]:
@@ -62,7 +62,7 @@ def _characters_at(text: str, places: np.ndarray) -> np.ndarray:
     return (np.cumsum((raw & 0xC0) != 0x80) - 1)[np.minimum(places, len(raw) - 1)]
 
 
-def _byte_level_encoder(spec: dict) -> Encoder:
+def _byte_level_encoder(spec: dict, path: str) -> Encoder:
     import tiktoken
 
     as_byte = _character_bytes()
@@ -74,13 +74,16 @@ def _byte_level_encoder(spec: dict) -> Encoder:
         widths[i] = len(token)
 
     def encode(text: str):
-        ids = encoding.encode_to_numpy(text, allowed_special="all")
-
+        try:
+            ids = encoding.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # the pattern's search gives up in very long runs of blanks
+            return _library_encoder(path)(text)
         return ids, lambda: _characters_at(text, np.cumsum(widths[ids]) - widths[ids])
 
     return encode
 
 
+@lru_cache(maxsize=4)
 def _library_encoder(path: str) -> Encoder:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer

@@ -89,6 +89,21 @@ def test_spliced_chunks_equal_one_call(name):
         assert np.concatenate(list(vocab.encode_spliced(encode, text, 40, 8))).tolist() == encode(text)[0].tolist()
 
 
+@pytest.mark.parametrize("run", [" ", "\n", "ab"])
+def test_very_long_runs_equal_the_library(run):
+    from tokenizers import Tokenizer
+
+    path = vocab.vocabulary_path("byte_bpe_50k.json")
+    text = "start" + run * 1_000_000 + "end."
+    assert vocab.encode_whole(vocab.load_encoder(path), text).tolist() == Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
+
+
+def test_small_tables_return_every_candidate(spark):
+    rows = [(k, [1.0, float(k), 1.0, -float(k)]) for k in range(6)]
+    table = neighbours.usable_vectors(spark.createDataFrame(rows, "id long, v array<double>"), "id", "v")
+    assert neighbours.nearest_neighbours(table, F.col("vec_id") == 0).count() == 5
+
+
 def test_curve_neighbours_are_adjacent():
     grid = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     keys = packing.hilbert_keys(grid, 3)

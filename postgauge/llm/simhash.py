@@ -10,8 +10,10 @@ other, so a large group of near copies never has to be compared pair by pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh64_digest
@@ -44,14 +46,16 @@ def fingerprint_of(text: str | None, width: int = 3) -> int:
     return int.from_bytes(np.packbits(2 * ones > len(ends)).tobytes(), "big", signed=True)
 
 
-def fingerprint(text: Column) -> Column:
-    """The fingerprint of each text."""
+def fingerprints(docs: DataFrame) -> DataFrame:
+    """``doc_id, fingerprint`` of every row; a task unpacks one text at a time."""
 
-    @F.pandas_udf("long")
-    def prints(texts: pd.Series) -> pd.Series:
-        return pd.Series([fingerprint_of(t) for t in texts], dtype="int64")
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            prints = pa.array([fingerprint_of(text.as_py()) for text in batch.column(1)], pa.int64())
+            yield pa.RecordBatch.from_arrays([batch.column(0), prints], ["doc_id", "fingerprint"])
 
-    return prints(text)
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(read, f"doc_id {kind}, fingerprint long")
 
 
 def _flipped(value: Column, bits: int) -> Column:
@@ -83,7 +87,7 @@ def fingerprint_groups(docs: DataFrame) -> DataFrame:
     included, have fingerprint 0 and are linked like any other. Rows without ``doc_id`` are grouped
     but never give a group its name. Repeated rows return each; further columns are ignored.
     """
-    members = cut_lineage(docs.select("doc_id", fingerprint(F.col("text")).alias("fingerprint")))
+    members = cut_lineage(fingerprints(docs))
     prints = cut_lineage(members.groupBy("fingerprint").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")))
     found = connected(close_fingerprints(prints.select("fingerprint")))
     groups = prints.join(found, F.col("fingerprint") == F.col("node"), "left").where("copies > 1 or node is not null")

@@ -69,12 +69,15 @@ def unmatched_handles(handles: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def resolve_roster_handles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Roster handles matched to current profiles ignoring case; unmatched handles are logged and drop out."""
+    """Roster handles matched to current profiles ignoring case; handles without a profile drop out and are
+    written to a report of their own."""
     handles = roster_handles(spark, data_dir)
     profiles = current_profiles(spark, data_dir)
-    missing = unmatched_handles(handles, profiles).select("handle").distinct().count()
+    report = f"{run_folder(spark, 'roster_handles')}/without_profile"
+    unmatched_handles(handles, profiles).select("handle").distinct().write.parquet(report)
+    missing = spark.read.parquet(report).count()
     if missing:
-        log.warning("%d roster handles match no profile", missing)
+        log.warning("%d roster handles match no profile; they are listed in %s", missing, report)
     return resolve_handles(handles, profiles)
 
 
@@ -133,7 +136,7 @@ def purge_job(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     opt_outs = read_table(spark, data_dir, "opt_outs")
     profiles = current_profiles(spark, data_dir)
     exports_clean = clean_exports(read_table(spark, data_dir, "post_exports"))
-    remove_opted_out(opt_outs, profiles, exports_clean, timeline_posts(spark, data_dir)).write.mode(
+    remove_opted_out(opt_outs, profiles, exports_clean, timeline_posts(spark, data_dir, "author_id", "created_at", "text")).write.mode(
         "overwrite"
     ).parquet(f"{out_dir}/posts")
     remove_from_scores(loaded_scores(spark, data_dir), opt_outs, profiles).write.mode("overwrite").parquet(

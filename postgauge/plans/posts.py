@@ -128,7 +128,7 @@ def newest_posts(posts: DataFrame, n: int = 100) -> DataFrame:
 
 def latest_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each author's newest 100 decoded posts, ranked."""
-    return newest_posts(timeline_posts(spark, data_dir), 100)
+    return newest_posts(timeline_posts(spark, data_dir, "author_id", "created_at"), 100)
 
 
 def first_posts(posts: DataFrame, n: int = 20) -> DataFrame:
@@ -142,7 +142,7 @@ def first_posts(posts: DataFrame, n: int = 20) -> DataFrame:
 
 def preview_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 20 decoded posts by creation time, then ID: a repeatable trial sample."""
-    return first_posts(timeline_posts(spark, data_dir), 20)
+    return first_posts(timeline_posts(spark, data_dir, "author_id", "created_at", "text"), 20)
 
 
 def time_slice(posts: DataFrame, start: str, end: str) -> DataFrame:
@@ -153,7 +153,7 @@ def time_slice(posts: DataFrame, start: str, end: str) -> DataFrame:
 
 def time_slice_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decoded posts created in the first half of 2023 (UTC, inclusive)."""
-    return time_slice(timeline_posts(spark, data_dir), "2023-01-01 00:00:00", "2023-06-30 23:59:59").select(
+    return time_slice(timeline_posts(spark, data_dir, "author_id", "created_at", "text"), "2023-01-01 00:00:00", "2023-06-30 23:59:59").select(
         "post_id", "author_id", "created_at", "text"
     )
 
@@ -166,7 +166,7 @@ def attach_authors(posts: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def posts_with_authors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every decoded post with its author's current profile fields."""
-    return attach_authors(timeline_posts(spark, data_dir), current_profiles(spark, data_dir)).select(
+    return attach_authors(timeline_posts(spark, data_dir, "author_id", "created_at"), current_profiles(spark, data_dir)).select(
         "post_id", "author_id", "created_at", "username", "name", "followers_count"
     )
 
@@ -211,7 +211,7 @@ def unified(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exports and API posts as one table, one row per post ID, the API copy preferred."""
     return unify_posts(
         clean_exports(read_table(spark, data_dir, "post_exports")),
-        timeline_posts(spark, data_dir),
+        timeline_posts(spark, data_dir, "author_id", "created_at", "text"),
         current_profiles(spark, data_dir),
     )
 

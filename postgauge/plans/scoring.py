@@ -263,7 +263,8 @@ def score_emotion_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ranked_labels(sentiment: DataFrame, labels: DataFrame) -> DataFrame:
     """Each post's sentiment classes by descending rounded probability, ties by class."""
-    names = labels.where(F.col("task") == "sentiment").groupBy().agg(
+    names = labels.where((F.col("task") == "sentiment") & F.col("label").isin(SENTIMENT_CLASSES))
+    names = names.groupBy("label").agg(F.min("class_id").alias("class_id")).groupBy().agg(
         F.map_from_entries(F.collect_list(F.struct("label", "class_id"))).alias("_ids")
     )
     rows = sentiment.where(F.col("negative").isNotNull() & F.col("neutral").isNotNull() & F.col("positive").isNotNull())
@@ -317,7 +318,8 @@ def author_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     profiles = current_profiles(spark, data_dir)
     keys = profiles.select(F.col("id").try_cast("bigint").alias("_key")).where(F.col("_key").isNotNull())
     with_profile = posts.join(keys, F.col("author_id").try_cast("bigint") == F.col("_key"), "left_semi")
-    return report_with_profiles(score_report(with_profile, weights, "hate"), profiles)
+    scores = scored_once(with_profile, weights, ["hate"]).withColumn("text", F.lit(None).cast("string"))
+    return report_with_profiles(author_report(scores, ["task", "author_id"]), profiles)
 
 
 def append_post_scores(spark: SparkSession, data_dir: str) -> DataFrame:

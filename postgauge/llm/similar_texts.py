@@ -1,9 +1,10 @@
 """Groups of texts that share most of their word shingles: an exact Jaccard self-join.
 
-Texts with equal shingle sets form a class, and classes are compared instead of texts. Two linked
-classes must share many of their first shingles whatever global order the shingles are put in.
-Prefixes under several orders are therefore built from each set's smallest hashes, candidates must
-share a shingle of the prefixes under every order, and whole sets are compared only then.
+Texts with equal shingle sets form a class, and classes are compared instead of texts. The range of
+shingle hashes is cut into parts, and each part opens one global order of the shingles: it comes first,
+the parts after it follow in a circle. There are more parts than shingles in which linked sets can
+differ, so under one of these orders at least both sets begin with the same whole part. Candidates
+must share such a beginning and then prefix shingles under further orders; whole sets are compared last.
 """
 
 from __future__ import annotations
@@ -21,9 +22,9 @@ from postgauge.llm.shingles import mix, shingle_sets
 from postgauge.session import cut_lineage
 from postgauge.tables import read_table
 
-#: Linked sets share at least this many of the shingles looked at, or all that short sets must share.
-#: Prefixes may leave out one less, the most frequent: passages that many texts quote.
-COMMON = 96
+#: Parts beyond those that linked sets need, as a share of the shingles they may differ in. More of them let
+#: each set leave out more of its most frequent parts: passages that many texts quote.
+SPARE = 0.1
 
 
 def _needed(n, percent: int):
@@ -54,81 +55,101 @@ def text_classes(docs: DataFrame, width: int) -> DataFrame:
     return docs.select("doc_id", _measured(F.col("text"), width).alias("found")).select("doc_id", "found.*")
 
 
-def first_shingles(docs: DataFrame, width: int, percent: int) -> DataFrame:
-    """``class, shingle``: the smallest hashes of every set, enough for linked sets to share
-    ``COMMON`` of them. A task gives a class once, however many copies of a text it reads."""
+def size_steps(percent: int, largest: int) -> np.ndarray:
+    """Set sizes that end the size ranges, up to one range beyond ``largest``. Linked sets lie in the same
+    range or in neighbouring ones."""
+    steps = [1]
+    while len(steps) < 3 or steps[-3] < largest:
+        steps.append(max(steps[-1] + 1, steps[-1] * 100 // percent))
+    return np.array(steps)
+
+
+def _beginnings(shingles: np.ndarray, percent: int, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the parts of a sorted set, and for each the number of parts of its kind that the set shares
+    with any linked set at least, times four, plus the kind.
+
+    A pair is compared by the parts of the larger set's size range, so each set is cut for its own range
+    and for the next. Linked sets have all parts but ``differing`` in common, some of them empty. A set with
+    too many empty parts gives its shortest sufficient prefix as well, which finds the others like it.
+    """
+    size, found, rules = len(shingles), [shingles[:0]], [np.empty(0, np.int32)]
+    ratio = percent / 100
+    empty = np.exp(-ratio * ratio * (1 + ratio) / (2 * (1 - ratio))) if percent < 100 else 0
+    own = int(np.searchsorted(steps, size))
+    for kind, k in enumerate((own, own + 1)):
+        differing = 2 * int(steps[k]) * (100 - percent) // (100 + percent)
+        if not differing:
+            continue  # only equal sets can be linked
+        parts = differing + int((2 * empty + SPARE) * differing) + 3
+        place = ((shingles >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
+        starts = np.flatnonzero(np.diff(place, prepend=np.uint64(parts)))
+        sums = np.add.reduceat(mix(shingles, 5), starts)
+        found.append(mix(sums + mix(place[starts], 6), k))
+        common = len(starts) - differing
+        rules.append(np.full(len(starts), 4 * max(1, common) + kind, np.int32))
+        if common < 1:
+            found.append(mix(shingles[: size - _needed(size, percent) + 1], k + 1000))
+            rules.append(np.full(len(found[-1]), 4 + 2 + kind, np.int32))
+    return np.concatenate(found), np.concatenate(rules)
+
+
+def set_beginnings(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """``class, part, rule``: the hashed parts of every set (see ``_beginnings``). A task gives a class once, however many copies of
+    a text it reads."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
+        steps = size_steps(percent, 1000)
         for batch in batches:
             for a in range(0, len(batch), 1000):
-                names, parts = [], [np.empty(0, np.uint64)]
+                names, parts, rules = [], [np.empty(0, np.uint64)], [np.empty(0, np.int32)]
                 for s in shingle_sets(batch.column(0)[a : a + 1000].to_pylist(), width):
                     if len(s) and (name := _class_of(s)) not in seen:
                         seen.add(name)
+                        if len(s) > steps[-3]:
+                            steps = size_steps(percent, len(s))
                         names.append(name)
-                        parts.append(s[: len(s) - _needed(len(s), percent) + COMMON])
-                columns = np.repeat(np.array(names, np.int64), [len(p) for p in parts[1:]]), np.concatenate(parts).view(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "shingle"])
+                        for found, values in zip((parts, rules), _beginnings(s, percent, steps)):
+                            found.append(values)
+                columns = np.repeat(np.array(names, np.int64), [len(p) for p in parts[1:]]), np.concatenate(parts).view(np.int64), np.concatenate(rules)
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["class", "part", "rule"])
 
-    return docs.select("text").mapInArrow(cut, "class long, shingle long")
+    return docs.select("text").mapInArrow(cut, "class long, part long, rule int")
 
 
-def prefixes(first: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
-    """``class, n, beyond, own, kept, shared, by_rarity`` of the classes that may have a link; ``sizes``
-    holds the set size ``n`` of every ``class``.
+def shared_beginnings(beginnings: DataFrame) -> DataFrame:
+    """``part, class, holders``: of the parts that a class shares with others, the rarest, enough for any
+    linked class to share one of them. Classes with too few shared parts for a link drop out."""
+    same = Window.partitionBy("part")
+    held = beginnings.select("*", F.count("*").over(same).alias("holders"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
+    # Several tasks may have read copies of one text: rows alone do not show that another class has a part.
+    ranked = held.where("low < high").groupBy("class", "rule").agg(F.sort_array(F.collect_set(F.struct("holders", "part"))).alias("ranked"))
+    kept = (F.size("ranked") - F.floor(F.col("rule") / 4) + 1).cast("int")
+    return ranked.where(kept > 0).select("class", F.inline(F.slice("ranked", F.lit(1), kept)))
 
-    ``shared`` are a class's first shingles that another class has, too, by hash; ``own`` is the number
-    of those that none has, and ``beyond`` of those not looked at. A link needs ``least`` shared ones, so under
-    any order the first ``kept``, all but the last ``least - 1``, are a prefix that holds one of them.
-    """
-    same = Window.partitionBy("shingle")
-    held = first.select("*", F.count("*").over(same).alias("rows"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
-    # Several tasks may have read copies of one text: rows alone do not show that another class has a shingle.
-    ranked = F.sort_array(F.collect_set(F.struct("rows", "shingle"))).alias("ranked")
-    per_class = held.where("low < high").groupBy("class").agg(ranked).join(sizes.select("class", "n"), "class")
-    needed = F.floor((F.col("n") * percent + 99) / 100)
-    least, looked_at = F.least(F.lit(COMMON), needed), F.least("n", F.col("n") - needed + COMMON)
-    kept = (F.size("ranked") - least + 1).cast("int")
-    return per_class.where(kept > 0).select(
-        "class",
-        "n",
-        (F.col("n") - looked_at).alias("beyond"),
-        (looked_at - F.size("ranked")).alias("own"),
-        kept.alias("kept"),
-        F.sort_array("ranked.shingle").alias("shared"),
-        F.slice("ranked.shingle", F.lit(1), kept).alias("by_rarity"),
-    )
-
-
-def _least_common(a: str, b: str, percent: int) -> Column:
-    """How many of their first shingles two linked classes share at least; the names are the suffixes
-    of both classes' columns. Of the shingles that all of a link must share, some may lie ``beyond``."""
-    overlap = F.floor((percent * (F.col(f"n{a}") + F.col(f"n{b}")) + 99 + percent) / (100 + percent))
-    return overlap - F.greatest(f"beyond{a}", f"beyond{b}")
-
-
-def _passing(pairs: DataFrame, keys: DataFrame, wholes: DataFrame, percent: int) -> DataFrame:
-    """Of distinct ``pairs`` (``a, b``) those that are links: sharing prefixes under the other orders
-    and enough of the first shingles, and then alike as whole sets."""
-    both = pairs
-    for side in "ab":
-        columns = [F.col(c).alias(f"{c}_{side}") for c in ("class", "n", "beyond", "kept", "shared")]
-        both = both.join(keys.select(*columns), F.col(side) == F.col(f"class_{side}"))
-    by_hash = [F.slice(f"shared_{x}", F.lit(1), F.col(f"kept_{x}")) for x in "ab"]
-    backwards = [F.slice(f"shared_{x}", F.size(f"shared_{x}") - F.col(f"kept_{x}") + 1, F.col(f"kept_{x}")) for x in "ab"]
-    both = both.where(F.arrays_overlap(*by_hash) & F.arrays_overlap(*backwards))
-    both = both.where(F.size(F.array_intersect("shared_a", "shared_b")) >= _least_common("_a", "_b", percent)).select("a", "b")
+
+def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets are linked. They must share a shingle of their prefixes under the rising and
+    the falling order of hashes before they are compared as a whole."""
+    if min(len(a), len(b)) * 100 < percent * max(len(a), len(b)):
+        return False
+    k, m = (len(s) - _needed(len(s), percent) + 1 for s in (a, b))
+    for first, second in ((a[:k], b[:m]), (a[-k:], b[-m:])):
+        if not len(np.intersect1d(first, second, assume_unique=True)):
+            return False
+    common = len(np.intersect1d(a, b, assume_unique=True))
+    return 100 * common >= percent * (len(a) + len(b) - common)
+
+
+def _links(pairs: DataFrame, wholes: DataFrame, percent: int) -> DataFrame:
+    """Those of the distinct ``pairs`` (``a, b``) whose whole sets are linked."""
 
     @F.pandas_udf("boolean")
     def alike(first: pd.Series, second: pd.Series) -> pd.Series:
-        found = []
-        for a, b in zip(first, second):
-            a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-            common = len(np.intersect1d(a, b, assume_unique=True))
-            found.append(100 * common >= percent * (len(a) + len(b) - common))
-        return pd.Series(found, dtype=bool)
+        sets = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(first, second))
+        return pd.Series([_alike(a, b, percent) for a, b in sets], dtype=bool)
 
+    both = pairs
     for side in "ab":
         both = both.join(wholes.select(F.col("class").alias(f"class_{side}"), F.col("whole").alias(f"whole_{side}")), F.col(side) == F.col(f"class_{side}"))
     return both.where(alike("whole_a", "whole_b")).select("a", "b")
@@ -155,28 +176,25 @@ def linked_classes(docs: DataFrame, members: DataFrame, width: int, percent: int
     """``class, group, component_id`` of every class that has several rows or a link; ``members`` are the
     stored classes of ``docs``. ``group`` names a group whose rows all lack a ``doc_id``, too."""
     named = cut_lineage(members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("n_shingles").alias("n")))
-    keys = cut_lineage(prefixes(first_shingles(docs, width, percent), named, percent))
-    wholes = cut_lineage(_whole_sets(docs, keys, named, width))
-    by_token = keys.select("class", "n", "own", F.explode("by_rarity").alias("shingle"))
+    shared = cut_lineage(shared_beginnings(set_beginnings(docs, width, percent)))
+    weights = shared.groupBy("class").agg(F.sum("holders").alias("weight"))
+    wholes = cut_lineage(_whole_sets(docs, weights, named, width))
 
     # Most members of a dense group are linked with its most central one: look there first.
-    hubs = by_token.groupBy("shingle").agg(F.min_by("class", F.struct(F.col("own") / F.col("n"), "class")).alias("hub"))
-    near = by_token.join(hubs, "shingle").where("class != hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-    links = cut_lineage(_passing(near.distinct(), keys, wholes, percent))
+    hubs = shared.join(weights, "class").groupBy("part").agg(F.max_by("class", F.struct("weight", "class")).alias("hub"))
+    near = shared.join(hubs, "part").where("class != hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
+    links = cut_lineage(_links(near.distinct(), wholes, percent))
     found = connected(links)
 
     # Then all candidates that are not yet known to be connected.
-    known = keys.join(found, F.col("class") == F.col("node"), "left").withColumn("component", F.coalesce("component", "class"))
-    placed = known.select("class", "n", "beyond", "component", F.size("shared").alias("held"), F.posexplode("by_rarity").alias("place", "shingle"))
-    mixed = placed.groupBy("shingle").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("shingle")
-    open_ = cut_lineage(placed.join(mixed, "shingle").select("shingle", "class", "n", "beyond", "held", "place", "component"))
-    other = open_.select("shingle", *[F.col(c).alias(f"{c}_b") for c in open_.columns if c != "shingle"])
-    least = _least_common("", "_b", percent)
-    # The first common shingle of a link has enough others behind it in both classes.
-    near_start = (F.col("place") + least <= F.col("held")) & (F.col("place_b") + least <= F.col("held_b"))
-    rest = open_.join(other, "shingle").where((F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b")) & near_start)
+    known = shared.join(found, F.col("class") == F.col("node"), "left").select("part", "class", F.coalesce("component", "class").alias("component"))
+    mixed = known.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part")
+    open_ = cut_lineage(known.join(mixed, "part").join(named.select("class", "n"), "class"))
+    other = open_.select("part", *[F.col(c).alias(f"{c}_b") for c in ("class", "component", "n")])
+    near_size = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
+    rest = open_.join(other, "part").where((F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b")) & near_size)
     rest = rest.select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
-    links = links.union(_passing(rest, keys, wholes, percent))
+    links = links.union(_links(rest, wholes, percent))
 
     found = connected(links)
     groups = named.join(found, F.col("class") == F.col("node"), "left").where("copies > 1 or node is not null")
@@ -212,18 +230,29 @@ def keep_one_of_each_group(docs: DataFrame, width: int = 5, percent: int = 80) -
     return rows.where("group is null").select("row.*").union(first.select("row.*"))
 
 
-def _whole_sets(docs: DataFrame, keys: DataFrame, named: DataFrame, width: int) -> DataFrame:
-    """``class, whole`` of the classes in ``keys``, read again from each one's first text."""
+def _whole_sets(docs: DataFrame, wanted: DataFrame, named: DataFrame, width: int) -> DataFrame:
+    """``class, whole`` of the classes in ``wanted``, read again from each one's first text."""
 
     def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
             for a in range(0, len(batch), 500):  # sets can be larger than their texts
-                sets = list(shingle_sets(batch.column(0)[a : a + 500].to_pylist(), width))
-                yield pa.RecordBatch.from_arrays([pa.array([_class_of(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], ["class", "whole"])
-
-    wanted = cut_lineage(keys.select("class").join(named, "class").select(F.col("first").alias("wanted")))
-    texts = docs.join(broadcast_small(wanted), F.col("doc_id") == F.col("wanted"), "left_semi")
-    return texts.select("text").mapInArrow(whole, "class long, whole binary").dropDuplicates(["class"])
+                new = {}
+                for s in shingle_sets(batch.column(0)[a : a + 500].to_pylist(), width):
+                    if (name := _class_of(s)) not in seen:
+                        seen.add(name)
+                        new[name] = s.tobytes()
+                yield pa.RecordBatch.from_arrays([pa.array(list(new), pa.int64()), pa.array(list(new.values()), pa.binary())], ["class", "whole"])
+
+    classes = cut_lineage(wanted.select("class").join(named, "class").select("class", F.col("first").alias("wanted")))
+    texts = docs.join(broadcast_small(classes.select("wanted")), F.col("doc_id") == F.col("wanted"), "left_semi")
+    sets = texts.select("text").mapInArrow(whole, "class long, whole binary")
+    unnamed = classes.where("wanted is null").select("class")
+    if unnamed.isEmpty():
+        return sets
+    # No row of these classes has an id to find it by.
+    others = docs.where("doc_id is null").select("text").mapInArrow(whole, "class long, whole binary")
+    return sets.union(others.join(unnamed, "class", "left_semi").dropDuplicates(["class"]))
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

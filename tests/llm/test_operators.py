@@ -54,6 +54,16 @@ def test_groups_equal_all_pairs(docs, width, percent):
     assert sorted((str(r[0]), r[1], str(r[2])) for r in got) == expected_groups(rows, width, percent)
 
 
+def test_texts_without_an_id_keep_their_links(spark):
+    text = prose(5, 260).split(" ")
+    rows = [(k if k != 1 else None, " ".join(text[12 * k : 12 * k + 200])) for k in range(3)]  # only the middle one links the others
+    docs = spark.createDataFrame([*rows, rows[1], (7, prose(6, 200))], "doc_id long, text string")
+    got = similar_texts.similar_groups(docs).collect()
+    assert sorted((str(r[0]), r[1], str(r[2])) for r in got) == expected_groups([*rows, rows[1], (7, prose(6, 200))], 5, 80)
+    assert {r["doc_id"]: r["component_id"] for r in got} == {0: 0, 2: 0, 7: 7, None: 0}
+    assert similar_texts.similar_groups(docs.limit(0)).count() == 0
+
+
 def test_one_text_of_each_group_stays(docs):
     kept = similar_texts.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns

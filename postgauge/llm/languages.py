@@ -51,17 +51,15 @@ def stretches(texts: list[str | None]) -> Iterator[tuple[list[int], bytes, list[
 
 
 class LanguageFilters:
-    """The bit-sliced filters of up to 64 languages, which are listed with the most common first."""
+    """The bit-sliced filters of any number of languages, which are listed with the most common first. Every
+    64 languages have a table of masks."""
 
     def __init__(self, languages: list[str], grams: np.ndarray, owners: np.ndarray, slots_log2: int = 19):
-        if len(languages) > 64:
-            raise ValueError("a mask holds 64 languages")
         self.languages, self.shift = languages, 64 - slots_log2
-        self.masks = np.zeros(1 << slots_log2, np.uint64)
+        self.masks = np.zeros((-(-len(languages) // 64), 1 << slots_log2), np.uint64)
         for slots in self._slots(grams):
-            np.bitwise_or.at(self.masks, slots, np.uint64(1) << owners.astype(np.uint64))
-        bits = np.arange(len(languages), dtype=np.uint64)
-        filled = np.array([((self.masks >> b) & np.uint64(1)).mean() for b in bits])
+            np.bitwise_or.at(self.masks, (owners // 64, slots), np.uint64(1) << (owners % 64).astype(np.uint64))
+        filled = np.array([((self.masks[k // 64] >> np.uint64(k % 64)) & np.uint64(1)).mean() for k in range(len(languages))])
         self.false_positives = filled ** len(_MULTIPLIERS)
 
     def _slots(self, grams: np.ndarray) -> Iterator[np.ndarray]:
@@ -73,11 +71,12 @@ class LanguageFilters:
         counts, seen = np.zeros((len(texts), len(self.languages))), np.zeros(len(texts))
         for owners, data, begins in stretches(texts):
             first, second = self._slots(ngrams(data))
-            found = self.masks[first] & self.masks[second]
-            begins = np.minimum(begins, len(found) - 1)
-            np.add.at(seen, owners, np.diff(np.append(begins, len(found))))
+            begins = np.minimum(begins, len(first) - 1)
+            np.add.at(seen, owners, np.diff(np.append(begins, len(first))))
             for k in range(len(self.languages)):
-                bits = ((found >> np.uint64(k)) & np.uint64(1)).astype(np.uint8)
+                if k % 64 == 0:
+                    found = self.masks[k // 64][first] & self.masks[k // 64][second]
+                bits = ((found >> np.uint64(k % 64)) & np.uint64(1)).astype(np.uint8)
                 np.add.at(counts[:, k], owners, np.add.reduceat(bits, begins, dtype=np.int64))
         wrong = self.false_positives
         return np.maximum((counts - seen[:, None] * wrong) / np.maximum(1 - wrong, 1e-9), 0)

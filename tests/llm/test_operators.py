@@ -155,6 +155,15 @@ def test_languages_of_held_out_texts(spark):
     assert languages.fit_filters(table.where("lang = 'none'")) is None
 
 
+def test_a_hundred_languages():
+    words = [f"{chr(97 + k // 10)}{chr(107 + k % 10)}" * 12 for k in range(100)]  # one repeated syllable for each
+    found = [np.unique(languages.ngrams(f" {w}   ".encode())) for w in words]
+    owners = np.repeat(np.arange(100), [len(f) for f in found])
+    filters = languages.LanguageFilters([f"l{k}" for k in range(100)], np.concatenate(found), owners)
+    names, scores = filters.decide([*words, None])
+    assert names[:100] == filters.languages and scores[:100].min() > 0.5 and scores[100] == 0
+
+
 def test_quality_counts_equal_a_plain_count(docs):
     extra = docs.sparkSession.createDataFrame([(50, "a b c d e f g h\n" * 3 + "#x$", None, None, None, None)], SCHEMA)
     table = docs.union(extra)

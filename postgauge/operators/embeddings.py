@@ -2,17 +2,30 @@
 
 Token arrays are exploded with their positions and joined to the vector table by word.
 Catalyst broadcasts the vector table when it is small and shuffles both sides by word
-otherwise; adaptive execution splits the very frequent words. Re-assembling a post groups
-at most that post's own tokens.
+otherwise; adaptive execution splits the very frequent words. Where a whole text needs its
+vectors at once, texts are taken in groups, and a group gets the vector of each of its words
+once, however often the word occurs.
 """
 
 from __future__ import annotations
 
+import sys
+from collections.abc import Callable
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from postgauge.session import cut_lineage
 
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+#: Tokens in a group of whole texts, on average.
+GROUP_TOKENS = 1 << 16
+
 
 def zeros(dim: int, dtype: str = "float"):
     return F.array_repeat(F.lit(0.0).cast(dtype), dim)
@@ -31,11 +44,10 @@ def token_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str
     )
 
 
-def _component_sums(vector, dim: int, weight=None) -> F.Column:
-    """An aggregate: the element-wise sum of many vectors, each times ``weight``. It keeps one running sum
-    per component, so vectors are added up before the shuffle and never gathered."""
-    parts = [F.get(vector, F.lit(k)).cast("double") for k in range(dim)]
-    return F.array(*[F.sum(x if weight is None else x * weight) for x in parts])
+def _component_sums(vector, dim: int) -> F.Column:
+    """An aggregate: the element-wise sum of many vectors. It keeps one running sum per component, so
+    vectors are added up before the shuffle and never gathered."""
+    return F.array(*[F.sum(F.get(vector, F.lit(k)).cast("double")) for k in range(dim)])
 
 
 def mean_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:
@@ -50,8 +62,53 @@ def mean_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str
     return sums.select(key, "n_known", F.when(F.col("n_known") > 0, mean).alias("vector"))
 
 
-def _dot(a, b):
-    return F.aggregate(F.zip_with(a, b, lambda x, y: x * y), F.lit(0.0), lambda total, x: total + x)
+def _by_text(tokens: DataFrame, vectors: DataFrame, compute: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    """``compute`` for groups of whole texts: it gets a group's stored ``tokens`` (``key, tokens``) and the
+    vectors of its words (``word, vector``)."""
+    total = tokens.agg(F.sum(F.greatest(F.size("tokens"), F.lit(0)))).first()[0] or 0
+    group = F.pmod(F.xxhash64("key"), F.lit(total // GROUP_TOKENS + 1)).alias("group")
+    texts = tokens.select(group, "key", "tokens").repartition("group")
+    words = texts.select("group", F.explode("tokens").alias("word")).distinct()
+    known = words.join(vectors.where("vector is not null").select("word", "vector"), "word").select(F.col("group").alias("of_group"), "word", "vector")
+    return texts.groupBy("group").cogroup(known.groupBy("of_group")).applyInArrow(compute, schema)
+
+
+def _vector_rows(texts: pa.Table, known: pa.Table, dim: int) -> tuple[pa.DictionaryArray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The keys of the texts, the vectors followed by zeros, and for every token its key's number, its
+    position and the row of its vector; -1, the zeros, for unknown words. A word with several vectors has them all."""
+    keys = texts["key"].combine_chunks().dictionary_encode("encode")
+    tokens = texts["tokens"].combine_chunks()
+    sizes = pc.fill_null(pc.list_value_length(tokens), 0).to_numpy()
+    words = tokens.flatten().dictionary_encode("encode")
+    table = np.zeros((len(known) + 1, dim))
+    if len(known):
+        table[:-1] = known["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(-1, dim)
+    word = pc.index_in(known["word"].combine_chunks().cast(pa.string()), words.dictionary).to_numpy()
+    rows = np.append(np.lexsort((*table[:-1].T, word)), -1)
+    copies = np.bincount(word, minlength=len(words.dictionary))
+    first = np.where(copies > 0, np.cumsum(copies) - copies, len(rows) - 1)
+    token = words.indices.to_numpy()
+    n = np.maximum(copies, 1)[token]
+    row = rows[np.repeat(first[token], n) + _places(n)]
+    return keys, table, np.repeat(np.repeat(keys.indices.to_numpy(), sizes), n), np.repeat(_places(sizes), n), row
+
+
+def _places(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... for each run of the given size."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+
+
+def _fitted(units: np.ndarray, noise: np.ndarray, sizes: np.ndarray, row: np.ndarray, n: np.ndarray, steps: int, rate: float) -> np.ndarray:
+    """Vectors of texts, given how many distinct words each has (``sizes``), the words' rows in ``units``
+    and how often they occur."""
+    text, starts, words = np.repeat(np.arange(len(sizes)), sizes), np.cumsum(sizes) - sizes, units[row]
+    total = np.add.reduceat(n, starts)[:, None]
+    found = np.add.reduceat(words * n[:, None], starts) / total
+    for _ in range(steps):
+        pull = n / (np.exp(np.einsum("ij,ij->i", found[text], words)) + 1)
+        push = 1 / (len(noise) * (np.exp(-found @ noise.T) + 1))
+        found = found + rate * (np.add.reduceat(words * pull[:, None], starts) / total - push @ noise)
+    return found
 
 
 def infer_document_vectors(
@@ -61,31 +118,34 @@ def infer_document_vectors(
 
     A document's vector is fitted so that it predicts the document's words and not ``noise_words``
     common ones: it climbs the log-likelihood of telling them apart by the dot product with the
-    word's unit vector. It starts at the mean of the words' vectors. Each of ``steps`` steps is one join and
-    one aggregate over distinct words per document. NULL for documents without a known word.
+    word's unit vector. It starts at the mean of the words' vectors and takes ``steps`` steps.
+    NULL for documents without a known word.
     """
-    length = F.sqrt(_dot(F.col("_v"), F.col("_v")))
-    units = vectors.select(F.col("word").alias("token"), F.col("vector").cast("array<double>").alias("_v"))
-    units = cut_lineage(units.where(length > 0).select("token", F.transform("_v", lambda x: x / length).alias("_v")))
-    words = tokens.select(key, F.explode("tokens").alias("token")).groupBy(key, "token").agg(F.count("*").alias("_n"))
-    words = cut_lineage(words.join(units.select("token"), "token", "left_semi"))
-    common = words.groupBy("token").agg(F.sum("_n").alias("_n")).orderBy(F.desc("_n"), "token").limit(noise_words)
-    noise = [[float(x) for x in r["_v"]] for r in common.join(units, "token").orderBy("token").collect()]
-    by_word = F.array(*[F.array(*map(F.lit, v)) for v in noise]) if noise else F.array().cast("array<array<double>>")
-    by_component = F.array(*[F.array(*map(F.lit, v)) for v in zip(*noise)]) if noise else F.array_repeat(zeros(1, "double"), dim)
-    joined = words.join(units, "token")
-    found = joined.groupBy(key).agg(F.sum("_n").alias("_all"), _component_sums(F.col("_v"), dim, F.col("_n")).alias("_sum"))
-    found = found.select(key, "_all", F.transform("_sum", lambda x: x / F.col("_all")).alias("vector"))
-    for _ in range(steps):
-        # Weights are columns of their own, so that each dot product is computed once and not per component.
-        pulled = joined.join(found.select(key, "vector"), key).select(key, "_v", (F.col("_n") / (F.exp(_dot(F.col("vector"), F.col("_v"))) + 1)).alias("_pull"))
-        pulls = pulled.groupBy(key).agg(_component_sums(F.col("_v"), dim, F.col("_pull")).alias("_pull"))
-        pushed = found.withColumn("_push", F.transform(by_word, lambda v: 1 / (len(noise) * (F.exp(-_dot(F.col("vector"), v)) + 1))))
-        pushed = pushed.withColumn("_push", F.transform(by_component, lambda c: _dot(F.col("_push"), c)))
-        gradient = F.zip_with(F.transform("_pull", lambda x: x / F.col("_all")), "_push", lambda x, y: x - y)
-        found = cut_lineage(pushed.join(pulls, key).select(key, "_all", F.zip_with("vector", gradient, lambda x, g: x + rate * g).alias("vector")))
-    known = tokens.select(key).join(found, key, "left")
-    return known.select(key, F.coalesce("_all", F.lit(0)).cast("int").alias("n_known"), "vector")
+    length = F.sqrt(F.aggregate("_v", F.lit(0.0), lambda total, x: total + x * x))
+    units = vectors.select("word", F.col("vector").cast("array<double>").alias("_v"))
+    units = cut_lineage(units.where(length > 0).select("word", F.transform("_v", lambda x: x / length).alias("vector")))
+    kind = tokens.schema[key].dataType.simpleString()
+    tokens = cut_lineage(tokens.select(F.col(key).alias("key"), "tokens"))
+    counts = tokens.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("_n"))
+    common = counts.join(units.select("word"), "word", "left_semi").orderBy(F.desc("_n"), "word").limit(noise_words)
+    noise = np.array([r["vector"] for r in common.join(units, "word").orderBy("word").collect()], float)
+
+    def fit(texts: pa.Table, known: pa.Table) -> pa.Table:
+        keys, table, text, _, row = _vector_rows(texts, known, dim)
+        used = (row >= 0) & keys.dictionary.is_valid().to_numpy(zero_copy_only=False)[text]
+        pairs, n = np.unique(text[used] * len(table) + row[used], return_counts=True)
+        text, row = np.divmod(pairs, len(table))
+        n_known = np.bincount(text, n, len(keys.dictionary)).astype(np.int32)
+        found = np.zeros((len(n_known), dim))
+        if len(pairs):
+            found[n_known > 0] = _fitted(table, noise, np.unique(text, return_counts=True)[1], row, n, steps, rate)
+        at = keys.indices.to_numpy()
+        flat = pa.array(found[at].ravel())
+        vector = pa.ListArray.from_arrays(pa.array(np.arange(len(at) + 1, dtype=np.int32) * dim), flat, mask=pa.array(n_known[at] == 0))
+        return pa.table([texts["key"], pa.array(n_known[at]), vector], ["key", "n_known", "vector"])
+
+    found = _by_text(tokens, units, fit, f"key {kind}, n_known int, vector array<double>")
+    return found.withColumnRenamed("key", key)
 
 
 def token_sequences(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:

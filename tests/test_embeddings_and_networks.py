@@ -113,3 +113,15 @@ def test_fitted_vectors_cover_the_frequent_words(spark):
     got = {r["word"]: r["vector"] for r in fit_vectors(df, dim=8, min_count=2, partitions=3).collect()}
     assert {"vote", "roads", "tax"} <= set(got) and not any(w.startswith("rare") for w in got)
     assert all(len(v) == 8 for v in got.values())
+
+
+def test_each_text_gets_its_own_vectors_in_many_groups(spark, monkeypatch):
+    # Made-up texts; a group holds about two of them.
+    monkeypatch.setattr(E, "GROUP_TOKENS", 8)
+    rows = [(f"p{i}", ["road", "vote", f"rare{i}", "roads"][i % 3 :]) for i in range(40)]
+    table = spark.createDataFrame([*rows, (None, ["vote"]), ("twice", ["road", None]), ("twice", None)], "post_id string, tokens array<string>")
+    known = {r["word"]: r["vector"] for r in vectors(spark).collect()}
+    fitted = E.infer_document_vectors(table, vectors(spark), 4).collect()
+    assert len(fitted) == 43 and [r.n_known for r in fitted if r.post_id == "twice"] == [1, 1]
+    assert all(r.n_known == sum(w in known for w in dict(rows)[r.post_id]) for r in fitted if r.post_id in dict(rows))
+    assert [r.vector for r in fitted if r.post_id is None] == [None]

@@ -149,11 +149,21 @@ def infer_document_vectors(
 
 
 def token_sequences(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:
-    """One row per post: its token vectors in order, as ``array<array<float>>``."""
-    per_token = token_vectors(tokens, vectors, dim, key)
-    return per_token.groupBy(key).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("position", "vector"))), lambda s: s["vector"]).alias("seq")
-    )
+    """One row per post with tokens: its token vectors in order, as an array of arrays; ``dim`` zeros for
+    unknown words."""
+    kind, vector = tokens.schema[key].dataType.simpleString(), vectors.schema["vector"].dataType.simpleString()
+    tokens = cut_lineage(tokens.where(F.size("tokens") > 0).select(F.col(key).alias("key"), "tokens"))
+    number = np.float32 if "float" in vector else np.float64
+
+    def line_up(texts: pa.Table, known: pa.Table) -> pa.Table:
+        keys, table, text, place, row = _vector_rows(texts, known, dim)
+        row = row[np.lexsort((place, text))]
+        values = pa.array(table.astype(number)[row].ravel())
+        each = pa.ListArray.from_arrays(pa.array(np.arange(len(row) + 1, dtype=np.int32) * dim), values)
+        ends = np.cumsum(np.bincount(text, minlength=len(keys.dictionary)), dtype=np.int32)
+        return pa.table([keys.dictionary, pa.ListArray.from_arrays(pa.array(np.append(np.int32(0), ends)), each)], ["key", "seq"])
+
+    return _by_text(tokens, vectors, line_up, f"key {kind}, seq array<{vector}>").withColumnRenamed("key", key)
 
 
 def suffix_lemmas(vocabulary: DataFrame, word: str = "word") -> DataFrame:

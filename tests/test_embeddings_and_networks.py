@@ -121,7 +121,16 @@ def test_each_text_gets_its_own_vectors_in_many_groups(spark, monkeypatch):
     rows = [(f"p{i}", ["road", "vote", f"rare{i}", "roads"][i % 3 :]) for i in range(40)]
     table = spark.createDataFrame([*rows, (None, ["vote"]), ("twice", ["road", None]), ("twice", None)], "post_id string, tokens array<string>")
     known = {r["word"]: r["vector"] for r in vectors(spark).collect()}
+    got = {r["post_id"]: r["seq"] for r in E.token_sequences(table, vectors(spark), 4).collect()}
+    assert got == {k: [known.get(w, [0.0] * 4) for w in words] for k, words in [*rows, (None, ["vote"]), ("twice", ["road", None])]}
     fitted = E.infer_document_vectors(table, vectors(spark), 4).collect()
     assert len(fitted) == 43 and [r.n_known for r in fitted if r.post_id == "twice"] == [1, 1]
     assert all(r.n_known == sum(w in known for w in dict(rows)[r.post_id]) for r in fitted if r.post_id in dict(rows))
     assert [r.vector for r in fitted if r.post_id is None] == [None]
+
+
+def test_word_vectors_are_not_shuffled_once_per_token(spark):
+    # A made-up text repeats one word: its vector is sent to the text's group once.
+    table = spark.createDataFrame([("p", ["vote"] * 1000)], "post_id string, tokens array<string>")
+    plan = E.token_sequences(table, vectors(spark), 4)._jdf.queryExecution().executedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan and "collect_list" not in plan

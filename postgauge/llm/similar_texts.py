@@ -4,7 +4,9 @@ Texts with equal shingle sets form a class, and classes are compared instead of
 shingle hashes is cut into parts, and each part opens one global order of the shingles: it comes first,
 the parts after it follow in a circle. There are more parts than shingles in which linked sets can
 differ, so under one of these orders at least both sets begin with the same whole part. Candidates
-must share such a beginning and then prefix shingles under further orders; whole sets are compared last.
+must share such a beginning, and their sketches must not differ in more bits than linked sets can; whole
+sets are compared last. A class is first compared with the one class it seems to be closest to, which
+connects most groups at once, and then only with candidates that it is not yet connected with.
 """
 
 from __future__ import annotations
@@ -38,20 +40,28 @@ def _class_of(shingles: np.ndarray) -> int:
     return int(mix(mix(folded, 4).sum(keepdims=True, dtype=np.uint64)).view(np.int64)[0])
 
 
+def _sketch(shingles: np.ndarray) -> np.ndarray:
+    """About as many bits as there are shingles, up to 4096, as 64-bit numbers; a bit is set if an odd number of
+    shingles fall on it. Two sketches of one length differ in no more bits than the sets do in shingles."""
+    bits = 64 << min(6, max(1, (len(shingles) // 64).bit_length()))
+    odd = np.bincount((shingles & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").view(np.int64)
+
+
 def _measured(text: Column, width: int) -> Column:
-    """A struct of ``n_shingles`` and ``class`` for each text; texts without words have 0 shingles."""
+    """A struct of ``n_shingles``, ``class`` and ``sketch`` for each text; texts without words have 0 shingles."""
 
-    @F.pandas_udf("n_shingles long, class long")
+    @F.pandas_udf("n_shingles long, class long, sketch array<long>")
     def measure(texts: pd.Series) -> pd.DataFrame:
-        found = [(len(s), _class_of(s)) for s in shingle_sets(list(texts), width)]
-        return pd.DataFrame(found, columns=["n_shingles", "class"], dtype="int64")
+        found = [(len(s), _class_of(s), _sketch(s)) for s in shingle_sets(list(texts), width)]
+        return pd.DataFrame(found, columns=["n_shingles", "class", "sketch"])
 
     # Marked so that a condition on the result does not make Spark hash every text twice.
     return measure.asNondeterministic()(text)
 
 
 def text_classes(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, n_shingles, class`` for every row."""
+    """``doc_id, n_shingles, class, sketch`` for every row."""
     return docs.select("doc_id", _measured(F.col("text"), width).alias("found")).select("doc_id", "found.*")
 
 
@@ -118,14 +128,55 @@ def set_beginnings(docs: DataFrame, width: int, percent: int) -> DataFrame:
 
 
 def shared_beginnings(beginnings: DataFrame) -> DataFrame:
-    """``part, class, holders``: of the parts that a class shares with others, the rarest, enough for any
-    linked class to share one of them. Classes with too few shared parts for a link drop out."""
+    """``class, weight, parts``: of the parts that a class shares with others, the rarest, enough for any
+    linked class to share one of them, and how many classes hold them in all. A class has a row for each
+    kind of parts; classes with too few shared parts for a link drop out."""
     same = Window.partitionBy("part")
     held = beginnings.select("*", F.count("*").over(same).alias("holders"), F.min("class").over(same).alias("low"), F.max("class").over(same).alias("high"))
     # Several tasks may have read copies of one text: rows alone do not show that another class has a part.
     ranked = held.where("low < high").groupBy("class", "rule").agg(F.sort_array(F.collect_set(F.struct("holders", "part"))).alias("ranked"))
     kept = (F.size("ranked") - F.floor(F.col("rule") / 4) + 1).cast("int")
-    return ranked.where(kept > 0).select("class", F.inline(F.slice("ranked", F.lit(1), kept)))
+    rarest = ranked.where(kept > 0).select("class", F.slice("ranked", F.lit(1), kept).alias("rarest"))
+    weight = F.aggregate("rarest", F.lit(0).cast("long"), lambda total, x: total + x["holders"])
+    return rarest.select("class", weight.alias("weight"), F.col("rarest.part").alias("parts"))
+
+
+def _closest(shared: DataFrame) -> DataFrame:
+    """``a, b``: each class with one other. Every part has a most central class, whose parts are the most
+    common; a class goes with the one that is central to most of its parts."""
+    central = F.max(F.struct("weight", "class")).over(Window.partitionBy("part"))["class"]
+    rows = shared.select("class", "weight", F.explode("parts").alias("part")).select("class", central.alias("hub"))
+    best = rows.where("class != hub").groupBy("class", "hub").count().groupBy("class").agg(F.max_by("hub", F.struct("count", "hub")).alias("hub"))
+    return best.select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b")).distinct()
+
+
+def _may_link(percent: int) -> Column:
+    """Whether sizes (``n, n_b``) and sketches (``sketch, sketch_b``, and ``half, half_b``, the same in half as many
+    bits) allow a link."""
+
+    def apart(a: str, b: str) -> Column:
+        return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda total, x: total + x)
+
+    size, size_b = F.size("sketch"), F.size("sketch_b")
+    least = F.when(size == size_b, apart("sketch", "sketch_b")).when(size == 2 * size_b, apart("half", "sketch_b"))
+    least = least.when(2 * size == size_b, apart("sketch", "half_b")).otherwise(0)
+    near_size = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
+    return near_size & (least * (100 + percent) <= (F.col("n") + F.col("n_b")) * (100 - percent))
+
+
+def _candidates(shared: DataFrame, found: DataFrame, named: DataFrame, percent: int) -> DataFrame:
+    """``a, b``: the pairs of classes that may be linked and that ``found`` (``node, component``) does not connect."""
+    same = Window.partitionBy("part")
+    known = shared.join(found, F.col("class") == F.col("node"), "left").select("class", F.coalesce("component", "class").alias("component"), F.explode("parts").alias("part"))
+    mixed = known.select("*", F.min("component").over(same).alias("low"), F.max("component").over(same).alias("high")).where("low < high")
+    parts = mixed.groupBy("class", "component").agg(F.collect_set("part").alias("parts"))
+    middle = (F.size("sketch") / 2).cast("int")
+    half = F.zip_with(F.slice("sketch", F.lit(1), middle), F.slice("sketch", middle + 1, middle), lambda x, y: x.bitwiseXOR(y))
+    open_ = cut_lineage(parts.join(named.select("class", "n", "sketch", half.alias("half")), "class"))
+    rows = open_.select("class", "component", "n", "sketch", "half", F.explode("parts").alias("part"))
+    other = rows.select("part", *[F.col(c).alias(f"{c}_b") for c in rows.columns if c != "part"])
+    pairs = rows.join(other, "part").where((F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b")) & _may_link(percent))
+    return pairs.select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
 
 
 def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -141,7 +192,7 @@ def _alike(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     return 100 * common >= percent * (len(a) + len(b) - common)
 
 
-def _links(pairs: DataFrame, wholes: DataFrame, percent: int) -> DataFrame:
+def _links(pairs: DataFrame, docs: DataFrame, named: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``a, b``) whose whole sets are linked."""
 
     @F.pandas_udf("boolean")
@@ -149,10 +200,11 @@ def _links(pairs: DataFrame, wholes: DataFrame, percent: int) -> DataFrame:
         sets = ((np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in zip(first, second))
         return pd.Series([_alike(a, b, percent) for a, b in sets], dtype=bool)
 
-    both = pairs
+    both = pairs = cut_lineage(pairs)
+    wholes = cut_lineage(_whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct(), named, width))
     for side in "ab":
         both = both.join(wholes.select(F.col("class").alias(f"class_{side}"), F.col("whole").alias(f"whole_{side}")), F.col(side) == F.col(f"class_{side}"))
-    return both.where(alike("whole_a", "whole_b")).select("a", "b")
+    return cut_lineage(both.where(alike("whole_a", "whole_b")).select("a", "b"))
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -175,26 +227,11 @@ def connected(links: DataFrame) -> DataFrame:
 def linked_classes(docs: DataFrame, members: DataFrame, width: int, percent: int) -> DataFrame:
     """``class, group, component_id`` of every class that has several rows or a link; ``members`` are the
     stored classes of ``docs``. ``group`` names a group whose rows all lack a ``doc_id``, too."""
-    named = cut_lineage(members.where("n_shingles > 0").groupBy("class").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("n_shingles").alias("n")))
+    named = members.where("n_shingles > 0").groupBy("class")
+    named = cut_lineage(named.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"), F.min("n_shingles").alias("n"), F.any_value("sketch").alias("sketch")))
     shared = cut_lineage(shared_beginnings(set_beginnings(docs, width, percent)))
-    weights = shared.groupBy("class").agg(F.sum("holders").alias("weight"))
-    wholes = cut_lineage(_whole_sets(docs, weights, named, width))
-
-    # Most members of a dense group are linked with its most central one: look there first.
-    hubs = shared.join(weights, "class").groupBy("part").agg(F.max_by("class", F.struct("weight", "class")).alias("hub"))
-    near = shared.join(hubs, "part").where("class != hub").select(F.least("class", "hub").alias("a"), F.greatest("class", "hub").alias("b"))
-    links = cut_lineage(_links(near.distinct(), wholes, percent))
-    found = connected(links)
-
-    # Then all candidates that are not yet known to be connected.
-    known = shared.join(found, F.col("class") == F.col("node"), "left").select("part", "class", F.coalesce("component", "class").alias("component"))
-    mixed = known.groupBy("part").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("part")
-    open_ = cut_lineage(known.join(mixed, "part").join(named.select("class", "n"), "class"))
-    other = open_.select("part", *[F.col(c).alias(f"{c}_b") for c in ("class", "component", "n")])
-    near_size = F.least("n", "n_b") * 100 >= F.greatest("n", "n_b") * percent
-    rest = open_.join(other, "part").where((F.col("class") < F.col("class_b")) & (F.col("component") != F.col("component_b")) & near_size)
-    rest = rest.select(F.col("class").alias("a"), F.col("class_b").alias("b")).distinct()
-    links = links.union(_links(rest, wholes, percent))
+    links = _links(_closest(shared), docs, named, width, percent)
+    links = links.union(_links(_candidates(shared, connected(links), named, percent), docs, named, width, percent))
 
     found = connected(links)
     groups = named.join(found, F.col("class") == F.col("node"), "left").where("copies > 1 or node is not null")

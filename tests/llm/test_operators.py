@@ -64,6 +64,26 @@ def test_texts_without_an_id_keep_their_links(spark):
     assert similar_texts.similar_groups(docs.limit(0)).count() == 0
 
 
+def test_near_copies_are_not_compared_with_each_other(spark, monkeypatch):
+    base, given, links = prose(11, 200).split(" "), [], similar_texts._links
+    copies = [" ".join([*base[: 4 * k], f"changed{k}", *base[4 * k + 1 :]]) for k in range(40)]
+    quotes = [" ".join(base[:100]) + " " + prose(100 + k, 100) for k in range(40)]  # alike, but not enough
+    monkeypatch.setattr(similar_texts, "_links", lambda pairs, *rest: given.append(pairs.count()) or links(pairs, *rest))
+    docs = spark.createDataFrame(list(enumerate([*copies, *quotes])), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in similar_texts.similar_groups(docs).collect()}
+    assert got == {k: 0 if k < 40 else k for k in range(80)}
+    assert sum(given) <= 120
+
+
+def test_sketches_differ_no_more_than_sets():
+    r = np.random.default_rng(3)
+    for size in (1, 60, 130, 700, 9000):
+        a = r.integers(0, 2**63, size).astype(np.uint64)
+        b = np.append(a[size // 10 :], r.integers(0, 2**63, size // 10).astype(np.uint64))
+        bits = np.unpackbits((similar_texts._sketch(a) ^ similar_texts._sketch(b)).view(np.uint8)).sum()
+        assert bits <= 2 * (size // 10) and (size < 60 or bits > 0)
+
+
 def test_one_text_of_each_group_stays(docs):
     kept = similar_texts.keep_one_of_each_group(docs)
     assert kept.columns == docs.columns

@@ -245,7 +245,7 @@ def stream_timeline(
     quarantine, posts = f"{out_dir}/quarantine", f"{out_dir}/posts"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        classified = D.classify_dumps(batch).persist()
+        classified = D.classify_dumps(batch).drop("body").persist()
         rejected = classified.where(F.col("reject_reason").isNotNull()).select(
             "path", "fetched_at", F.col("reject_reason").alias("reason")
         )

@@ -82,6 +82,21 @@ def test_timeline_stream_keeps_newest_copy(spark, scratch):
     assert [r["path"] for r in spark.read.parquet(f"{scratch}/out/quarantine").collect()] == ["bad.json"]
 
 
+def test_decoded_dumps_are_kept_without_their_bodies(spark, scratch, monkeypatch):
+    # One made-up dump; its text is kept decoded, not a second time as it came.
+    kept, pages_of = [], D.pages_of
+
+    def pages(classified, schema):
+        kept.append((classified.is_cached, classified.columns))
+        return pages_of(classified, schema)
+
+    monkeypatch.setattr(D, "pages_of", pages)
+    land(spark, [("a.json", T(2024, 1, 1), dump([{"id": "1", "text": "one"}], None))], "path string, fetched_at timestamp, body string", f"{scratch}/landing")
+    J.stream_timeline(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+    assert kept == [(True, ["path", "fetched_at", "reject_reason", "pages"])]
+    assert rows(J.stored_posts(spark, f"{scratch}/out").select("post_id", "text")) == [("1", "one")]
+
+
 def test_export_stream_equals_batch_clean_up(spark, scratch):
     # Made-up export rows, with a repeated header line and a NULL source.
     cols = ["source", "organization_name", "username", "address", "created", "hashtags", "homepage", "text",

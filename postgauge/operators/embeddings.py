@@ -25,6 +25,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Tokens in a group of whole texts, on average.
 GROUP_TOKENS = 1 << 16
+#: Tokens in a group of texts that train word vectors together, on average.
+TRAINING_TOKENS = 1 << 18
+#: Fewest and most tokens whose vectors move at once in training, and random words that they are told from.
+BATCH_TOKENS, NOISE_WORDS = (128, 2048), 64
 
 
 def zeros(dim: int, dtype: str = "float"):
@@ -148,6 +152,90 @@ def infer_document_vectors(
     return found.withColumnRenamed("key", key)
 
 
+def _step(table: np.ndarray, squares: np.ndarray, rows: np.ndarray, pulls: np.ndarray, rate: float) -> None:
+    """Move the given rows of ``table`` by their summed pulls, less far the more they were pulled before."""
+    order = np.argsort(rows, kind="stable")
+    rows, starts = np.unique(rows[order], return_index=True)
+    pulls = np.add.reduceat(pulls[order], starts)
+    squares[rows] += (pulls**2).mean(1)
+    table[rows] += rate * pulls / np.sqrt(squares[rows])[:, None]
+
+
+def _train(text: np.ndarray, word: np.ndarray, table: np.ndarray, context: np.ndarray, window: int, noise: int, rate: float, seed: int) -> None:
+    """One pass of skip-gram with negative sampling over tokens, given by the number of their text and the row of
+    their word: each word's vector learns to tell the words around it from words drawn at random."""
+    rng = np.random.default_rng(seed)
+    drawable = np.cumsum(np.bincount(word, minlength=len(table)) ** 0.75)
+    reach = rng.integers(1, window + 1, len(word))
+    squares = np.full((2, len(table)), 1e-8, np.float32)
+    size = int(np.clip(len(word) // 64, *BATCH_TOKENS))
+    for start in range(0, len(word), size):
+        batch = slice(start, start + size + window)  # the last tokens only end pairs that begin before them
+        of, at, far = text[batch], word[batch], reach[batch]
+        own, near = table[at], context[at]
+        own_pull, near_pull, pairs = np.zeros_like(own), np.zeros_like(near), np.zeros(len(at), np.float32)
+        for k in range(1, min(window, len(at) - 1) + 1):
+            together = (of[:-k] == of[k:]) & (np.arange(len(at) - k) < size)
+            for a, b in ((slice(None, -k), slice(k, None)), (slice(k, None), slice(None, -k))):
+                seen = (together & (far[a] >= k)).astype(np.float32)
+                pull = (seen / (1 + np.exp(np.einsum("ij,ij->i", own[a], near[b]))))[:, None]
+                own_pull[a] += pull * near[b]
+                near_pull[b] += pull * own[a]
+                pairs[a] += seen
+        drawn = np.searchsorted(drawable, rng.random(NOISE_WORDS) * drawable[-1], side="right")
+        push = (noise / NOISE_WORDS * pairs)[:, None] / (1 + np.exp(-own @ context[drawn].T))
+        own_pull -= push @ context[drawn]
+        _step(context, squares[1], np.append(at, drawn), np.concatenate([near_pull, -push.T @ own]), rate)
+        _step(table, squares[0], at, own_pull, rate)
+
+
+def fit_word_vectors(
+    tokens: DataFrame, dim: int = 50, min_count: int = 1, seed: int = 42, groups: int | None = None,
+    passes: int = 3, window: int = 5, noise: int = 5, rate: float = 0.05,
+) -> DataFrame:
+    """Learn word vectors from token arrays (``tokens``) with Word2Vec's skip-gram model: ``word, vector``, for every
+    word seen at least ``min_count`` times.
+
+    Texts are dealt into groups. In each pass a group gets the vectors of its own words, trains them on its
+    texts against ``noise`` random words of the group for each pair of neighbours, and a word's vector becomes
+    the mean of what its groups made of it. So no process holds the whole vocabulary.
+    """
+    texts = cut_lineage(tokens.select("tokens").where(F.size("tokens") > 0).withColumn("place", F.rand(seed)))
+    total = texts.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    n = groups or total // TRAINING_TOKENS + 1
+    texts = texts.select((F.col("place") * n).cast("int").alias("group"), "tokens")
+    words = texts.select("group", F.explode("tokens").alias("word")).groupBy("group", "word").agg(F.count("*").alias("_n"))
+    words = cut_lineage(words)
+    known = words.groupBy("word").agg(F.sum("_n").alias("_n")).where((F.col("_n") >= min_count) & F.col("word").isNotNull())
+    start = F.array(*[((F.pmod(F.xxhash64("word", F.lit(seed), F.lit(k)), F.lit(1 << 20)) / (1 << 20) - 0.5) / dim).cast("float") for k in range(dim)])
+    vectors = known.select("word", start.alias("vector"), zeros(dim).alias("context"))
+
+    def trainer(number: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+        def train(texts: pa.Table, known: pa.Table) -> pa.Table:
+            lists, names = texts["tokens"].combine_chunks(), known["word"].combine_chunks()
+            row = pc.fill_null(pc.index_in(lists.flatten(), names), -1).to_numpy()
+            text = np.repeat(np.arange(len(lists)), pc.list_value_length(lists).to_numpy())[row >= 0]
+            table, context = (known[c].combine_chunks().flatten().to_numpy().reshape(-1, dim).copy() for c in ("vector", "context"))
+            if len(text):
+                _train(text, row[row >= 0], table, context, window, noise, rate / number, seed + number)
+            ends = pa.array(np.arange(len(names) + 1, dtype=np.int32) * dim)
+            return pa.table([names, *(pa.ListArray.from_arrays(ends, pa.array(x.ravel())) for x in (table, context))], ["word", "vector", "context"])
+
+        return train
+
+    for number in range(1, passes + 1):
+        given = words.select("group", "word").join(vectors, "word").withColumnRenamed("group", "of_group")
+        trained = texts.groupBy("group").cogroup(given.groupBy("of_group")).applyInArrow(
+            trainer(number), "word string, vector array<float>, context array<float>"
+        )
+        sums = trained.groupBy("word").agg(
+            F.count("*").alias("_n"), *[_component_sums(F.col(c), dim).alias(c) for c in ("vector", "context")]
+        )
+        means = [F.transform(c, lambda x: (x / F.col("_n")).cast("float")).alias(c) for c in ("vector", "context")]
+        vectors = cut_lineage(sums.select("word", *means))
+    return vectors.select("word", "vector")
+
+
 def token_sequences(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:
     """One row per post with tokens: its token vectors in order, as an array of arrays; ``dim`` zeros for
     unknown words."""

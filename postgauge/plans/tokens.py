@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import StopWordsRemover, Word2Vec
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +10,6 @@ from postgauge.functions import text as TX
 from postgauge.operators import embeddings as E
 from postgauge.operators import neural as N
 from postgauge.plans.posts import DECODED_POSTS_CTE, timeline_posts
-from postgauge.session import default_splits
 from postgauge.tables import read_table
 
 VECTOR_DIM = 50
@@ -127,18 +125,15 @@ def score_dense_truth(spark: SparkSession, data_dir: str, weights=None) -> DataF
 def fit_vectors(
     tokens: DataFrame, dim: int = VECTOR_DIM, min_count: int = 1, seed: int = 42, partitions: int | None = None
 ) -> DataFrame:
-    """Learn word vectors from token arrays with MLlib's Word2Vec: ``(word, vector)``.
+    """Learn word vectors from token arrays with Word2Vec: ``(word, vector)``, for every word seen
+    at least ``min_count`` times.
 
-    MLlib trains in one partition unless told otherwise; here it trains in one per core
-    (``default_splits``), which spreads the work at a small cost in accuracy. The
-    vocabulary (words seen at least ``min_count`` times) is held by the driver, as MLlib
-    requires.
+    Texts train in ``partitions`` groups, by default as many as their tokens ask for. MLlib's
+    Word2Vec is not used: it gathers the vocabulary and all vectors in the driver, and every new
+    link or handle in the posts is a new word.
     """
-    data = tokens.select(F.filter("tokens", lambda t: t != "").alias("tokens")).where(F.size("tokens") > 0)
-    n = partitions or default_splits(tokens.sparkSession)
-    model = Word2Vec(vectorSize=dim, minCount=min_count, seed=seed, numPartitions=n, inputCol="tokens",
-                     outputCol="_v").fit(data)
-    return model.getVectors().select("word", vector_to_array("vector", "float32").alias("vector"))
+    data = tokens.select(F.filter("tokens", lambda t: t != "").alias("tokens"))
+    return E.fit_word_vectors(data, dim, min_count, seed, partitions)
 
 
 def fit_word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:

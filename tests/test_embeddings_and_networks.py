@@ -115,6 +115,22 @@ def test_fitted_vectors_cover_the_frequent_words(spark):
     assert all(len(v) == 8 for v in got.values())
 
 
+def test_fitted_vectors_tell_topics_apart_and_stay_distributed(spark):
+    from postgauge.plans.tokens import fit_vectors
+
+    # Made-up texts: each mixes words of one of two topics with a few common ones.
+    draw = np.random.default_rng(3)
+    rows = [([f"{'ab'[i % 2]}{draw.integers(8)}" if draw.random() < 0.7 else f"the{draw.integers(4)}" for _ in range(12)],) for i in range(800)]
+    rows += [(["alone", ""],), ([""],), (None,)]
+    fitted = fit_vectors(spark.createDataFrame(rows, "tokens array<string>"), dim=16, partitions=3)
+    assert "LocalRelation" not in fitted._jdf.queryExecution().optimizedPlan().toString()
+    got = {r["word"]: np.array(r["vector"]) / np.linalg.norm(r["vector"]) for r in fitted.collect()}
+    assert set(got) == {f"{t}{i}" for t in "ab" for i in range(8)} | {f"the{i}" for i in range(4)} | {"alone"}
+    topical = [w for w in got if w[0] in "ab" and w != "alone"]
+    for w in topical:
+        assert max((v for v in topical if v != w), key=lambda v: got[w] @ got[v])[0] == w[0]
+
+
 def test_each_text_gets_its_own_vectors_in_many_groups(spark, monkeypatch):
     # Made-up texts; a group holds about two of them.
     monkeypatch.setattr(E, "GROUP_TOKENS", 8)

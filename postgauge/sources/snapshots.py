@@ -8,6 +8,7 @@ repeating it replaces what it had written. Folders that no manifest in use names
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
@@ -30,9 +31,9 @@ def write_parquet(df: DataFrame, path: str, partition_cols: tuple[str, ...] = ()
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partition_cols).parquet(path)
 
 
-def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
+def read_if_exists(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -41,21 +42,21 @@ def read_if_exists(spark: SparkSession, path: str) -> DataFrame | None:
 
 def bucket_versions(spark: SparkSession, path: str, before: int | None = None) -> tuple[int, dict[int, int]]:
     """The newest version of a table (older than ``before``, if given), and which version wrote each of its
-    buckets; -1 and nothing if there is none."""
-    manifests = read_if_exists(spark, f"{path}/manifests")
-    if manifests is None:
-        return -1, {}
-    if before is not None:
-        manifests = manifests.where(F.col("version") < before)
-    newest = manifests.agg(F.max("version")).first()[0]
-    if newest is None:
+    buckets; -1 and nothing if there is none. Folder names tell the versions, so only one manifest is read."""
+    manifests = read_if_exists(spark, f"{path}/manifests", "bucket int, written long, version long")
+    versions = [int(re.search(r"/version=(\d+)/[^/]*$", f)[1]) for f in manifests.inputFiles()] if manifests is not None else []
+    newest = max((v for v in versions if before is None or v < before), default=-1)
+    if newest < 0:
         return -1, {}
     return newest, {r.bucket: r.written for r in manifests.where(F.col("version") == newest).collect()}
 
 
 def read_snapshot(spark: SparkSession, path: str, before: int | None = None, buckets: list[int] | None = None) -> DataFrame | None:
     """The rows of the newest version (older than ``before``), of all buckets or those named; None without any."""
-    written = bucket_versions(spark, path, before)[1]
+    return _read_buckets(spark, path, bucket_versions(spark, path, before)[1], buckets)
+
+
+def _read_buckets(spark: SparkSession, path: str, written: dict[int, int], buckets: list[int] | None) -> DataFrame | None:
     folders = [f"{path}/rows/written={v}/bucket={b}" for b, v in written.items() if buckets is None or b in buckets]
     return spark.read.option("basePath", f"{path}/rows").parquet(*folders).drop("written", "bucket") if folders else None
 
@@ -67,14 +68,15 @@ def merge_rows(
     and the new ones, and must keep some row of every bucket; without it, all are kept. Repeating a
     version that readers see already changes nothing."""
     spark = rows.sparkSession
-    if bucket_versions(spark, path)[0] >= version:
+    newest, written = bucket_versions(spark, path)
+    if newest >= version:
         return
     rows = rows.persist()
     touched = [r.bucket for r in rows.select(bucket_of(key, n_buckets).alias("bucket")).distinct().collect()]
-    stored = read_snapshot(spark, path, buckets=touched)
+    stored = _read_buckets(spark, path, written, touched)
     both = rows if stored is None else stored.unionByName(rows)
     if touched:
-        _write_version(merge(both) if merge else both, path, version, key, n_buckets, touched, bucket_versions(spark, path)[1])
+        _write_version(merge(both) if merge else both, path, version, key, n_buckets, touched, written)
     rows.unpersist()
 
 

@@ -280,8 +280,7 @@ def stream_exports(
     clean-up order, so arrival order does not matter."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = _keep_smallest(bind_export_columns(batch))
-        merge_rows(rows, f"{out_dir}/kept_by_source", batch_id, ["source"], _keep_smallest, n_buckets)
+        merge_rows(bind_export_columns(batch), f"{out_dir}/kept_by_source", batch_id, ["source"], _keep_smallest, n_buckets)
 
     run_available(arrivals(spark, landing, EXPORT_SCHEMA, files_per_batch), handle, checkpoint)
 

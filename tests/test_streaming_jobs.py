@@ -1,7 +1,9 @@
 """Streaming jobs fed with invented arrivals: restarts and replays give the batch result."""
 
 import datetime
+import glob
 import json
+import os
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,6 +116,24 @@ def test_export_stream_equals_batch_clean_up(spark, scratch):
     assert rows(J.stored_clean_exports(spark, f"{scratch}/out")) == rows(expected)
 
 
+def test_a_batch_of_export_rows_is_merged_once(spark, scratch, monkeypatch):
+    # Made-up export rows: a source and a missing source that repeat within a batch and in the next one.
+    schema, merged, keep = ", ".join(f"{c} string" for c in J.EXPORT_COLUMNS), [], J._keep_smallest
+
+    def counted(both):
+        merged.append(both)
+        return keep(both)
+
+    monkeypatch.setattr(J, "_keep_smallest", counted)
+    batches = [[("s/1", "b"), ("s/1", "a"), (None, "d"), (None, None)], [("s/1", "0"), ("s/1", "c"), (None, "a"), ("s/2", None)]]
+    batches = [[tuple({"source": s, "text": t}.get(c) for c in J.EXPORT_COLUMNS) for s, t in batch] for batch in batches]
+    for k, batch in enumerate(batches, 1):
+        land(spark, batch, schema, f"{scratch}/landing")
+        J.stream_exports(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/cp", n_buckets=4)
+        assert len(merged) == k
+    assert rows(J.stored_clean_exports(spark, f"{scratch}/out")) == rows(clean_exports(spark.createDataFrame(sum(batches, []), schema)))
+
+
 def test_resumed_scoring_has_each_post_once(spark, scratch):
     # A made-up model and made-up posts.
     weights = spark.createDataFrame([("hate", 0, None, 0.2), ("hate", 1, "bad", 1.0), ("irony", 0, None, 0.0),
@@ -233,6 +253,18 @@ def test_snapshots_keep_untouched_buckets_and_ignore_repeats(spark, scratch):
     assert snapshots.read_snapshot(spark, path, before=0) is snapshots.read_snapshot(spark, f"{path}-none") is None
 
 
+def test_only_the_newest_manifest_is_read(spark, scratch):
+    path = f"{scratch}/table"
+    for version in (9, 10):
+        snapshots.merge_rows(spark.createDataFrame([(version,)], "id int"), path, version, ["id"], n_buckets=3)
+    for name in glob.glob(f"{path}/manifests/version=9/*.parquet"):
+        write_file(name, "deliberately damaged for this test")
+    for name in glob.glob(f"{path}/manifests/version=9/.*.crc"):
+        os.remove(name)
+    assert snapshots.bucket_versions(spark, path)[0] == 10
+    assert {r.id for r in snapshots.read_snapshot(spark, path).collect()} == {9, 10}
+
+
 @pytest.mark.parametrize("k", [1, 2])
 def test_export_rows_survive_a_failed_batch(spark, scratch, monkeypatch, k):
     # Made-up export rows.
@@ -250,8 +282,6 @@ def test_export_rows_survive_a_failed_batch(spark, scratch, monkeypatch, k):
 
 
 def write_file(path, text):
-    import os
-
     os.makedirs(os.path.dirname(path), exist_ok=True)
     with open(path, "w", encoding="utf-8", newline="") as f:
         f.write(text)

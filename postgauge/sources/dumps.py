stream_timeline_ingest: decode the literals of a dump once

Symptom: Decoding arriving dumps took about half of the stream's CPU time, though each dump is read once per batch.
Evidence: The plan parsed a dump's JSON literals in four places, once for each condition on them and once for the result.
Fix: The literals are a column of their own, which the conditions and the result share. Every job that decodes dumps gains from it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 588 -> 481 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.74 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 143 -> 143 MB; at 6 GB of input CPU 2518 -> 1631 s, shuffle 17.40 -> 17.40 GB, spill 0.00 -> 0.00 GB, read 40.84 -> 40.84 GB, longest task 30 -> 14 s, peak JVM execution memory of a task 453 -> 453 MB; with hot keys, at 1 GB of input CPU 578 -> 454 s, shuffle 2.90 -> 2.90 GB, spill 0.00 -> 0.00 GB, read 6.74 -> 6.74 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 143 -> 143 MB.

@@ -39,20 +39,25 @@ def classify_dumps(dumps: DataFrame, body: str = "body") -> DataFrame:
     A body is accepted when it is one or more JSON string literals with nothing between
     them and each literal holds a JSON object.
     """
-    quoted = _bare_quotes(F.col(body))
-    lits = F.from_json(F.concat(F.lit("["), F.replace(quoted, F.lit('""'), F.lit('","')), F.lit("]")), "array<string>")
+    quoted, literals = F.col("_quoted"), F.col("_literals")
     only_literals = F.regexp_replace(quoted, '"[^"]*+"', "") == ""
     n_literals = (F.length(quoted) - F.length(F.replace(quoted, F.lit('"'), F.lit("")))) / 2
     reason = (
         F.when(F.col(body).isNull() | (F.col(body) == ""), F.lit("empty body"))
         .when(
-            ~only_literals | lits.isNull() | (F.size(lits) != n_literals),
+            ~only_literals | literals.isNull() | (F.size(literals) != n_literals),
             F.lit("not a run of JSON string literals"),
         )
-        .when(~F.forall(lits, _is_object), F.lit("a literal does not hold a JSON object"))
+        .when(~F.forall(literals, _is_object), F.lit("a literal does not hold a JSON object"))
     )
-    return spread(dumps).withColumn("reject_reason", reason).withColumn(
-        "pages", F.when(F.col("reject_reason").isNull(), lits)
+    # Columns of their own: a text used in several conditions would be decoded anew for each.
+    in_array = F.concat(F.lit("["), F.replace(quoted, F.lit('""'), F.lit('","')), F.lit("]"))
+    decoded = spread(dumps).withColumn("_quoted", _bare_quotes(F.col(body)))
+    decoded = decoded.withColumn("_literals", F.from_json(in_array, "array<string>"))
+    return (
+        decoded.withColumn("reject_reason", reason)
+        .withColumn("pages", F.when(F.col("reject_reason").isNull(), literals))
+        .drop("_quoted", "_literals")
     )
 
 

@@ -1,4 +1,6 @@
+import contextlib
 import datetime
+import io
 import math
 
 
@@ -26,6 +28,13 @@ def rows(df):
     return sorted((tuple(norm(x) for x in r) for r in df.collect()), key=repr)
 
 
+def physical_plan(df) -> str:
+    text = io.StringIO()
+    with contextlib.redirect_stdout(text):
+        df.explain()
+    return text.getvalue()
+
+
 def duck_rows(con, sql):
     rel = con.sql(sql)
     return rel.columns, sorted((tuple(norm(x) for x in r) for r in rel.fetchall()), key=repr)

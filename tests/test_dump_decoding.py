@@ -6,6 +6,7 @@ import os
 
 
 from postgauge.sources import dumps as D
+from tests.helpers import physical_plan
 
 T0 = datetime.datetime(2024, 1, 1, 12, 0, 0)
 T1 = datetime.datetime(2024, 2, 1, 12, 0, 0)
@@ -71,6 +72,13 @@ def test_only_whole_runs_of_objects_are_accepted(spark):
     assert [None if r["pages"] is None else len(r["pages"]) for r in found.collect()] == [None] * len(bad) + [1, 2, 2]
 
 
+def test_literals_are_decoded_once(spark):
+    found = D.classify_dumps(dumps_df(spark, [("a.json", T0, None), ("a.json", T0, None)]))
+    assert [(r["reject_reason"], r["pages"]) for r in found.collect()] == [("empty body", None)] * 2
+    assert found.columns == ["path", "fetched_at", "body", "reject_reason", "pages"]
+    assert physical_plan(found).count("from_json(") == 1
+
+
 def test_latest_fetch_wins_then_smallest_path(spark):
     # Made-up copies of one post.
     old = literal({"data": [{"id": "5", "text": "old"}]})

embed_post_words: make the tokens of a post once

Symptom: Splitting posts into tokens took a quarter of the job's CPU time.
Evidence: Catalyst derives two filters from an inner posexplode, and the plan made all tokens anew for each, with one regex call per token.
Fix: An outer posexplode, whose empty rows are dropped by their position, brings no such filters; characters are removed from the whole text before it is split.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 562 -> 390 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 28 -> 21 s, peak JVM execution memory of a task 105 -> 105 MB; at 6 GB of input CPU 2950 -> 1901 s, shuffle 1.60 -> 1.60 GB, spill 0.00 -> 0.00 GB, read 1.23 -> 1.23 GB, longest task 86 -> 64 s, peak JVM execution memory of a task 285 -> 285 MB; with hot keys, at 1 GB of input CPU 569 -> 402 s, shuffle 0.27 -> 0.27 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 105 -> 105 MB.

@@ -68,7 +68,7 @@ def mask_mentions_links(text: Column, flatten_lines: bool = False) -> Column:
 
 def alnum_tokens(text: Column) -> Column:
     """Space-split pieces with everything but ASCII letters and digits removed."""
-    return F.transform(split_spaces(text), lambda p: F.regexp_replace(p, F.lit("[^A-Za-z0-9]"), F.lit("")))
+    return split_spaces(F.regexp_replace(text, F.lit("[^A-Za-z0-9 ]+"), F.lit("")))
 
 
 def normalize_tokens(text: Column) -> Column:

@@ -38,9 +38,8 @@ def zeros(dim: int, dtype: str = "float"):
 def token_vectors(tokens: DataFrame, vectors: DataFrame, dim: int = 50, key: str = "post_id") -> DataFrame:
     """One row per token position (0-based) of each post with non-NULL tokens: the vector
     of the word equal to the token (case-sensitive), else ``dim`` zeros."""
-    exploded = tokens.where(F.col("tokens").isNotNull()).select(
-        key, F.posexplode("tokens").alias("position", "token")
-    )
+    # Catalyst filters on the array below an inner posexplode, which would make the tokens anew for each condition.
+    exploded = tokens.select(key, F.posexplode_outer("tokens").alias("position", "token")).where(F.col("position").isNotNull())
     v = vectors.select(F.col("word").alias("token"), F.col("vector").alias("_v"))
     joined = exploded.join(v, "token", "left")
     return joined.select(

@@ -2,9 +2,12 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from postgauge.functions.text import alnum_tokens
 from postgauge.operators import embeddings as E
 from postgauge.operators import neural as N
+from tests.helpers import physical_plan, rows
 
 
 def vectors(spark, dim=4):
@@ -26,6 +29,18 @@ def test_token_vectors_in_order_with_zeros(spark):
     assert [r["post_id"] for r in out].count("p2") == 0 and [r["post_id"] for r in out].count("p4") == 1
 
 
+def test_tokens_are_made_once_for_their_vectors(spark):
+    # Made-up texts; a post ID that repeats, and one that is missing.
+    posts = spark.createDataFrame([("p1", "vote, no!"), ("p1", "vote"), (None, "vote"), ("p2", None), ("p3", "")], "post_id string, text string")
+    made = E.token_vectors(posts.select("post_id", alnum_tokens(F.col("text")).alias("tokens")), vectors(spark), 4)
+    assert rows(made.select("post_id", "position", "token")) == sorted(
+        [("p1", 0, "vote"), ("p1", 1, "no"), ("p1", 0, "vote"), (None, 0, "vote"), ("p3", 0, "")], key=repr
+    )
+    assert physical_plan(made).count("[^A-Za-z0-9") == 1
+    missing = spark.createDataFrame([("p1", ["vote", None])], "post_id string, tokens array<string>")
+    assert rows(E.token_vectors(missing, vectors(spark), 4)) == [("p1", 0, "vote", (1.0, 0.0, 0.0, 0.0)), ("p1", 1, None, (0.0,) * 4)]
+
+
 def test_mean_vectors_weight_repeats(spark):
     got = {r["post_id"]: r for r in E.mean_vectors(tokens(spark), vectors(spark), 4).collect()}
     assert got["p1"]["n_known"] == 3
